@@ -48,9 +48,16 @@ def clean_text(raw: Column) -> Column:
     return strip_section_tags(flatten_lines(drop_header_line(raw)))
 
 
+# Runs of white space, the complement of a word.
+SPACE_RUN = r"[\s\p{Z}\x0B\x1C-\x1F\x85]+"
+
+
 def words(c: Column) -> Column:
-    """Array of the words of ``c`` in text order (empty array for no words)."""
-    return F.regexp_extract_all(c, F.lit(WORD_PATTERN), 0)
+    """Array of the words of ``c`` in text order (empty array for no words).
+
+    Splitting on white-space runs and dropping the empty edge pieces gives
+    the maximal runs of WORD_PATTERN, faster than extracting them."""
+    return F.array_remove(F.split(c, SPACE_RUN), "")
 
 
 def is_upper(c: Column) -> Column:

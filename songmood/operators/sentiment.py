@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 
 from songmood.functions.numeric import MICRO, round_half_up, to_micro
 from songmood.functions.text import count_char, is_upper
-from songmood.operators.common import broadcast_if_small
-from songmood.operators.tokens import token_array, token_of_word
+from songmood.operators.tokens import lower_token_array, token_array, token_of_word
 
 # Rule constants of the method.
 CAPS_INCREMENT = 0.733   # an upper-case word among mixed-case text
@@ -112,8 +111,12 @@ def _isin(c: Column, values) -> Column:
 
 
 def lexicon_side(lexicon: DataFrame) -> DataFrame:
-    """The (token, valence) lexicon, broadcast when its size is within bounds."""
-    return broadcast_if_small(lexicon.select("token", "valence"))
+    """The (token, valence) columns of the lexicon.
+
+    Pass a lexicon prepared with ``broadcast_if_small`` (as ``Inputs.lexicon``
+    does) to broadcast it after one size check; otherwise Spark decides from
+    its size statistics, falling back to a shuffle join for a large one."""
+    return lexicon.select("token", "valence")
 
 
 def emphasis(text: Column) -> Column:
@@ -136,48 +139,58 @@ def compound_of(s: Column) -> Column:
     return s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA))
 
 
+def _shifted(arr: Column, n: Column, d: int) -> Column:
+    """``arr`` shifted by ``d`` places (d > 0: element k is arr[k-d]; d < 0:
+    arr[k-d]), padded with nulls, same length ``n``."""
+    pad = F.array_repeat(F.lit(None).cast("string"), abs(d))
+    if d > 0:
+        return F.slice(F.concat(pad, arr), 1, n)
+    return F.slice(F.concat(arr, pad), 1 - d, n)
+
+
 def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
-    """Per song: token array, caps differential, first 'but', emphasis; then one
+    """Per song: tokens, caps differential, first 'but', emphasis; then one
     row per token with its neighbours at distance 1-3 before and 1-2 after.
 
-    A song without tokens (or with null text) keeps one row with a null token,
-    so that its scores can be produced without joining back to the songs.
+    The neighbour arrays are shifted copies of the token array zipped
+    together, so no per-element lambda runs.  A song without tokens (or with
+    null text) keeps one row with a null token, so that its scores can be
+    produced without joining back to the songs.
     """
-    toks = F.col("_toks")
+    toks, n = F.col("tok"), F.size(F.col("tok"))
     n_upper = F.size(F.filter(toks, is_upper))
     per_song = df.select(
         *key,
-        token_array(F.col(text)).alias("_toks"),
+        token_array(F.col(text)).alias("tok"),
+        lower_token_array(F.col(text)).alias("_l0"),
         emphasis(F.col(text)).alias("_e"),
         F.col(text).isNull().alias("_null"),
     ).select(
-        *key, "_toks", "_e", "_null",
-        ((n_upper > 0) & (n_upper < F.size(toks))).alias("cap_diff"),
-        F.coalesce(F.array_position(F.transform(toks, F.lower), BUT).cast("int"), F.lit(0)).alias("but_i"),
+        *key, "tok", "_l0", "_e", "_null",
+        ((n_upper > 0) & (n_upper < n)).alias("cap_diff"),
+        F.coalesce(F.array_position(F.col("_l0"), BUT).cast("int"), F.lit(0)).alias("but_i"),
+        _shifted(toks, n, 1).alias("p1"), _shifted(toks, n, 2).alias("p2"), _shifted(toks, n, 3).alias("p3"),
+        _shifted(toks, n, -1).alias("n1"), _shifted(toks, n, -2).alias("n2"),
     )
-    ctx = F.transform(
-        toks,
-        lambda t, k: F.struct(
-            (k + 1).alias("i"),
-            t.alias("tok"),
-            F.get(toks, k - 1).alias("p1"),
-            F.get(toks, k - 2).alias("p2"),
-            F.get(toks, k - 3).alias("p3"),
-            F.get(toks, k + 1).alias("n1"),
-            F.get(toks, k + 2).alias("n2"),
-        ),
+    zipped = F.arrays_zip(*[F.col(c) for c in ("tok", "_l0", "p1", "p2", "p3", "n1", "n2")])
+    rows = per_song.select(*key, "_e", "_null", "cap_diff", "but_i", F.posexplode_outer(zipped).alias("_k", "z"))
+    return rows.select(
+        *key, "_e", "_null", "cap_diff", "but_i", (F.col("_k") + 1).cast("int").alias("i"),
+        *[F.col(f"z.{c}").alias(c) for c in ("tok", "_l0", "p1", "p2", "p3", "n1", "n2")],
     )
-    return per_song.select(*key, "_e", "_null", "cap_diff", "but_i", F.inline_outer(ctx))
 
 
 def _with_lexicon(tokens: DataFrame, lex: DataFrame) -> DataFrame:
-    """Valence of each token and lexicon membership of its three predecessors."""
-    out = tokens.withColumn("_l0", F.lower("tok"))
-    out = out.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
+    """Valence of each token and lexicon membership of its three predecessors.
+
+    The four lookups probe the same broadcast (token, valence) relation."""
+    out = tokens.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
     for d in (1, 2, 3):
         lk = f"_l{d}"
         out = out.withColumn(lk, F.lower(f"p{d}"))
-        out = out.join(lex.select(F.col("token").alias(lk), F.lit(True).alias(f"in{d}")), lk, "left")
+        found = lex.select(F.col("token").alias(lk), F.col("valence").alias(f"_v{d}"))
+        out = (out.join(found, lk, "left")
+               .withColumn(f"in{d}", F.when(F.col(f"_v{d}").isNotNull(), F.lit(True))).drop(f"_v{d}"))
     return out
 
 
@@ -407,13 +420,15 @@ def score_plain(
     """
     base = df.select(key, text).repartition(key)
     lex = lexicon_side(lexicon)
-    toks = base.select(
+    per_song = base.select(
         key,
         emphasis(F.col(text)).alias("_e"),
         F.col(text).isNull().alias("_null"),
-        F.lit(0).alias("but_i"),
-        F.posexplode_outer(token_array(F.col(text))).alias("i", "tok"),
-    ).withColumn("_l0", F.lower("tok"))
+        lower_token_array(F.col(text)).alias("_toks"),
+    )
+    toks = per_song.select(
+        key, "_e", "_null", F.lit(0).alias("but_i"), F.posexplode_outer("_toks").alias("i", "_l0"),
+    ).withColumn("tok", F.col("_l0"))
     toks = toks.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
     v = F.when(_isin(F.col("_l0"), rules.boosters.keys()), F.lit(0.0)).otherwise(F.coalesce("val0", F.lit(0.0)))
     return _aggregate_scores(toks.withColumn("v", v), [key], [key, "tok"])

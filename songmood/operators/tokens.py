@@ -18,18 +18,37 @@ def _marks_alternation() -> str:
     return "|".join("".join("\\" + ch for ch in m) for m in ordered)
 
 
-# What remains after removing the mark must have at least two characters and
-# no ASCII punctuation (\p{Punct} is exactly the 32 ASCII punctuation marks).
-_TRAILING = rf"^(\P{{Punct}}{{2,}})(?:{_marks_alternation()})$"
-_LEADING = rf"^(?:{_marks_alternation()})(\P{{Punct}}{{2,}})$"
+# White space as the word splitter defines it, as a character-class body.
+_SPACE = r"\s\p{Z}\x0B\x1C-\x1F\x85"
+# What remains after removing the mark: two or more characters, none of them
+# ASCII punctuation (\p{Punct} is exactly the 32 ASCII marks) or white space.
+# The quantifier is possessive: marks are punctuation, which the core cannot
+# take, so giving characters back could never help a match.
+_CORE = rf"([^\p{{Punct}}{_SPACE}]{{2,}}+)"
+_MARKS = rf"(?:{_marks_alternation()})"
+# A whole word (bounded by white space or the text's ends) that is a core
+# followed by one mark, or else one mark followed by a core.  The two forms
+# cannot both match one word, since the first starts with a non-mark.
+_EDGE_MARK_WORD = rf"(?<![^{_SPACE}])(?:{_CORE}{_MARKS}|{_MARKS}{_CORE})(?![^{_SPACE}])"
+# The same, plus a word of one character, which is removed.
+_TOKEN_REWRITE = rf"(?<![^{_SPACE}])(?:{_CORE}{_MARKS}|{_MARKS}{_CORE}|[^{_SPACE}])(?![^{_SPACE}])"
+SPACE_RUN = rf"[{_SPACE}]+"
+
+
+def strip_edge_marks(text: Column) -> Column:
+    """``text`` with one edge mark removed from every word that qualifies
+    and every one-character word removed: one regex pass over the text."""
+    return F.regexp_replace(text, _TOKEN_REWRITE, "$1$2")
 
 
 def strip_edge_mark(word: Column) -> Column:
-    """The token of a word of two or more characters: one trailing mark
-    removed, failing that one leading mark, otherwise the word itself."""
-    trailing = F.regexp_extract(word, _TRAILING, 1)
-    leading = F.regexp_extract(word, _LEADING, 1)
-    return F.when(trailing != "", trailing).when(leading != "", leading).otherwise(word)
+    """The token of a single word of two or more characters."""
+    return F.regexp_replace(word, _EDGE_MARK_WORD, "$1$2")
+
+
+def split_on_space(text: Column) -> Column:
+    """Maximal runs of non-white-space characters of ``text``, in order."""
+    return F.array_remove(F.split(text, SPACE_RUN), "")
 
 
 def token_of_word(word: Column) -> Column:
@@ -38,9 +57,17 @@ def token_of_word(word: Column) -> Column:
 
 
 def token_array(text: Column) -> Column:
-    """Array of the sentiment tokens of ``text`` in order (empty for no tokens)."""
-    kept = F.filter(words(text), lambda w: F.char_length(w) > 1)
-    return F.transform(kept, strip_edge_mark)
+    """Array of the sentiment tokens of ``text`` in order (empty for no tokens).
+
+    Words of one character are dropped and one edge mark is stripped from
+    each remaining word; both are done by regexes over the whole text, so no
+    per-element lambda runs."""
+    return split_on_space(strip_edge_marks(text))
+
+
+def lower_token_array(text: Column) -> Column:
+    """``token_array`` of the lower-cased text: element k is token k lower-cased."""
+    return split_on_space(F.lower(strip_edge_marks(text)))
 
 
 def split_words(df: DataFrame, key: str = "lyric_id", text: str = "lyrics") -> DataFrame:
