@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from songmood.functions.text import clean_text, has_text
 from songmood.operators import trends, vocabulary
 from songmood.operators.catalog import KEYS, dedupe_catalog, with_keys
-from songmood.operators.chart import accepted_rows, rejected_rows, repeat_chart_songs as repeats, split_bad_rows
+from songmood.operators.chart import accepted_rows, rejected_rows, repeat_chart_songs as repeats
+from songmood.operators.chart import split_bad_rows as flag_bad_rows
 from songmood.operators.sentiment import SCORE_COLUMNS, score_texts
 from songmood.plans.inputs import Inputs
 from songmood.session import output_dir, source_tag
-from songmood.sources.chart import read_chart
+from songmood.sources.chart import read_chart as typed_chart
 
 
 def usable_pages(inp: Inputs) -> DataFrame:
@@ -36,7 +37,7 @@ def scored_pages(inp: Inputs) -> DataFrame:
 
 
 def accepted_chart(inp: Inputs) -> DataFrame:
-    return with_keys(accepted_rows(read_chart(inp.table("chart_entries"))))
+    return with_keys(accepted_rows(typed_chart(inp.table("chart_entries"))))
 
 
 def chart_rows_with_lyrics(inp: Inputs) -> DataFrame:
@@ -65,36 +66,36 @@ def yearly_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
     """
     inp = Inputs(spark, root)
     tag = source_tag(root)
-    rejected = rejected_rows(read_chart(inp.table("chart_entries")))
+    rejected = rejected_rows(typed_chart(inp.table("chart_entries")))
     rejected.write.mode("overwrite").parquet(output_dir(spark, "quarantine", "chart_entries", tag))
     report = trends.sentiment_summary(chart_songs(inp), "year")
     return _write_table(report, output_dir(spark, "reports", "yearly_sentiment", tag))
 
 
-def split_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:
+def split_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every chart row with accepted and reason; rejected rows also go to quarantine."""
     inp = Inputs(spark, root)
-    rows = split_bad_rows(read_chart(inp.table("chart_entries"))).select(
+    rows = flag_bad_rows(typed_chart(inp.table("chart_entries"))).select(
         "entry_id", "year", "title", "artist", "accepted", "reason")
     path = output_dir(spark, "quarantine", "chart_entries", source_tag(root))
     rows.filter(~F.col("accepted")).write.mode("overwrite").parquet(path)
     return rows
 
 
-def read_chart_job(spark: SparkSession, root: str) -> DataFrame:
+def read_chart(spark: SparkSession, root: str) -> DataFrame:
     """Typed chart rows."""
-    return read_chart(Inputs(spark, root).table("chart_entries"))
+    return typed_chart(Inputs(spark, root).table("chart_entries"))
 
 
 def repeat_chart_songs(spark: SparkSession, root: str) -> DataFrame:
     """Songs charting in more than one year."""
-    return repeats(accepted_rows(read_chart(Inputs(spark, root).table("chart_entries"))))
+    return repeats(accepted_rows(typed_chart(Inputs(spark, root).table("chart_entries"))))
 
 
 def lyrics_lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per chart year: rows, rejected, matched a page, matched with usable text."""
     inp = Inputs(spark, root)
-    rows = with_keys(split_bad_rows(read_chart(inp.table("chart_entries"))))
+    rows = with_keys(flag_bad_rows(typed_chart(inp.table("chart_entries"))))
     pages = dedupe_catalog(inp.table("lyrics_catalog")).select(
         *KEYS, F.lit(True).alias("_found"), has_text(F.col("raw_lyrics")).alias("_usable"))
     j = rows.join(pages, KEYS, "left")

@@ -20,7 +20,8 @@ from songmood.sources.chart import read_chart
 from songmood.sources.corpus import HISTORICAL_YEARS, read_corpus_json, write_corpus_json
 from songmood.sources.corpus import read_corpus as wide_corpus
 from songmood.sources.playlist import distinct_snapshots
-from songmood.sources.search_index import read_bulk_documents, write_search_index
+from songmood.sources.search_index import read_bulk_documents
+from songmood.sources.search_index import write_search_index as write_documents
 
 CORPUS_INDEX = "lyrics_sentiment"
 
@@ -99,7 +100,7 @@ def _documents(scored: DataFrame) -> DataFrame:
 
 def _publish(spark: SparkSession, docs: DataFrame, id_col: str, folder: str, tag: str) -> str:
     bulk = output_dir(spark, "search_index", folder, tag)
-    write_search_index(docs, id_col, CORPUS_INDEX, bulk)
+    write_documents(docs, id_col, CORPUS_INDEX, bulk)
     return bulk
 
 
@@ -116,7 +117,7 @@ def analyze_corpus(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def write_search_index_job(spark: SparkSession, root: str) -> DataFrame:
+def write_search_index(spark: SparkSession, root: str) -> DataFrame:
     """The scored corpus as search documents with stable ids, read back."""
     inp = Inputs(spark, root)
     bulk = _publish(spark, _documents(scored_corpus(inp)), "doc_key", "corpus_docs", source_tag(root))
