@@ -289,7 +289,8 @@ def token_valence(
         t = t.withColumn("v", F.first("v").over(w))
     elif repeats != "own":
         raise ValueError("repeats must be 'first' or 'own'")
-    return t.select(*keys, "i", F.col("tok").alias("token"), (F.col("v") * _but_factor()).alias("valence"))
+    return t.filter(F.col("tok").isNotNull()).select(
+        *keys, "i", F.col("tok").alias("token"), (F.col("v") * _but_factor()).alias("valence"))
 
 
 def _but_factor() -> Column:
