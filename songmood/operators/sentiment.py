@@ -171,12 +171,15 @@ def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
         F.coalesce(F.array_position(F.col("_l0"), BUT).cast("int"), F.lit(0)).alias("but_i"),
         _shifted(toks, n, 1).alias("p1"), _shifted(toks, n, 2).alias("p2"), _shifted(toks, n, 3).alias("p3"),
         _shifted(toks, n, -1).alias("n1"), _shifted(toks, n, -2).alias("n2"),
+        _shifted(F.col("_l0"), n, 1).alias("_l1"), _shifted(F.col("_l0"), n, 2).alias("_l2"),
+        _shifted(F.col("_l0"), n, 3).alias("_l3"), _shifted(F.col("_l0"), n, -1).alias("_ln1"),
     )
-    zipped = F.arrays_zip(*[F.col(c) for c in ("tok", "_l0", "p1", "p2", "p3", "n1", "n2")])
+    fields = ("tok", "_l0", "p1", "p2", "p3", "n1", "n2", "_l1", "_l2", "_l3", "_ln1")
+    zipped = F.arrays_zip(*[F.col(c) for c in fields])
     rows = per_song.select(*key, "_e", "_null", "cap_diff", "but_i", F.posexplode_outer(zipped).alias("_k", "z"))
     return rows.select(
         *key, "_e", "_null", "cap_diff", "but_i", (F.col("_k") + 1).cast("int").alias("i"),
-        *[F.col(f"z.{c}").alias(c) for c in ("tok", "_l0", "p1", "p2", "p3", "n1", "n2")],
+        *[F.col(f"z.{c}").alias(c) for c in fields],
     )
 
 
@@ -187,11 +190,9 @@ def _with_lexicon(tokens: DataFrame, lex: DataFrame) -> DataFrame:
     out = tokens.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
     for d in (1, 2, 3):
         lk = f"_l{d}"
-        out = out.withColumn(lk, F.lower(f"p{d}"))
-        found = lex.select(F.col("token").alias(lk), F.col("valence").alias(f"_v{d}"))
-        out = (out.join(found, lk, "left")
-               .withColumn(f"in{d}", F.when(F.col(f"_v{d}").isNotNull(), F.lit(True))).drop(f"_v{d}"))
-    return out
+        out = out.join(lex.select(F.col("token").alias(lk), F.col("valence").alias(f"_v{d}")), lk, "left")
+    flags = [F.when(F.col(f"_v{d}").isNotNull(), F.lit(True)).alias(f"in{d}") for d in (1, 2, 3)]
+    return out.select(*[c for c in out.columns if not c.startswith("_v")], *flags)
 
 
 def _negated(word: Column, rules: RuleVocabulary) -> Column:
@@ -200,50 +201,72 @@ def _negated(word: Column, rules: RuleVocabulary) -> Column:
 
 
 def _rule_valence(t: DataFrame, rules: RuleVocabulary) -> DataFrame:
-    """Apply the context rules to each token row, giving ``v`` (rules 2-6)."""
+    """Apply the context rules to each token row, giving ``v`` (rules 2-6).
+
+    One projection computes every fact about the token and its neighbours;
+    the order-dependent steps (distance 1, 2, 3, then 'least') follow as
+    small projections, because each step reads the running valence's sign.
+    """
     tok, cap = F.col("tok"), F.col("cap_diff")
     p = {d: F.col(f"p{d}") for d in (1, 2, 3)}
+    low = {d: F.col(f"_l{d}") for d in (1, 2, 3)}
     skip = (
         F.col("val0").isNull()
         | _isin(F.col("_l0"), rules.boosters.keys())
-        | ((F.col("_l0") == KIND) & (F.lower(F.col("n1")) == OF))
+        | ((F.col("_l0") == KIND) & (F.col("_ln1") == OF))
     )
-    v = F.col("val0")
-    v = F.when(is_upper(tok) & cap, F.when(v > 0, v + CAPS_INCREMENT).otherwise(v - CAPS_INCREMENT)).otherwise(v)
-    t = t.withColumn("v", F.when(skip, F.lit(0.0)).otherwise(v)).withColumn("_skip", skip)
+    never2 = (p[2] == NEVER) & p[1].isin(*SO_THIS)
+    never3 = ((p[3] == NEVER) & p[2].isin(*SO_THIS)) | p[1].isin(*SO_THIS)
+    # Most tokens are not in the lexicon; the lookups below run only for
+    # tokens that score (``live``) and for neighbours that can act (``open``).
+    live = ~skip
+    open_ = {d: live & p[d].isNotNull() & F.col(f"in{d}").isNull() for d in (1, 2, 3)}
+    facts = [
+        skip.alias("_skip"),
+        *[open_[d].alias(f"_open{d}") for d in (1, 2, 3)],
+        *[F.when(open_[d], _lookup(low[d], rules.boosters)).alias(f"_w{d}") for d in (1, 2, 3)],
+        *[F.when(open_[d], is_upper(p[d]) & cap).alias(f"_up{d}") for d in (1, 2, 3)],
+        *[F.when(open_[d], _isin(low[d], rules.negators) | low[d].contains("n't")).alias(f"_neg{d}")
+          for d in (1, 2, 3)],
+        F.when(open_[2] & never2, F.lit(1.5)).alias("_never2"),
+        F.when(open_[3] & never3, F.lit(1.25)).alias("_never3"),
+        F.when(open_[3], _idiom_value(rules)).alias("_idiom"),
+        F.when(open_[3], _phrase_before(rules)).alias("_phrase"),
+        (open_[1] & (low[1] == LEAST)
+         & F.when(p[2].isNotNull(), ~low[2].isin(*LEAST_EXCEPTIONS)).otherwise(F.lit(True))).alias("_least"),
+        (live & is_upper(tok) & cap).alias("_up0"),
+    ]
+    keep = [c for c in t.columns if c not in ("p1", "p2", "p3", "n1", "n2", "_l1", "_l2", "_l3", "_ln1", "_l0")]
+    t = t.select(*keep, *facts)
 
+    v0 = F.col("val0")
+    v0 = F.when(F.col("_up0"), F.when(v0 > 0, v0 + CAPS_INCREMENT).otherwise(v0 - CAPS_INCREMENT)).otherwise(v0)
+    t = t.withColumn("v", F.when(F.col("_skip"), F.lit(0.0)).otherwise(v0))
     for d in (1, 2, 3):
-        v = F.col("v")
-        applies = (~F.col("_skip")) & p[d].isNotNull() & F.col(f"in{d}").isNull()
-        weight = _lookup(F.col(f"_l{d}"), rules.boosters)
-        b = F.when(v < 0, -weight).otherwise(weight)
-        b = F.when(is_upper(p[d]) & cap, F.when(v > 0, b + CAPS_INCREMENT).otherwise(b - CAPS_INCREMENT)).otherwise(b)
-        v_boost = v + F.coalesce(b, F.lit(0.0)) * F.lit(DISTANCE_DECAY[d])
-        if d == 1:
-            v_new = F.when(_negated(p[1], rules), v_boost * NEGATION_SCALAR).otherwise(v_boost)
-        elif d == 2:
-            never_pair = (p[2] == NEVER) & p[1].isin(*SO_THIS)
-            v_new = (F.when(never_pair, v_boost * 1.5)
-                     .when(_negated(p[2], rules), v_boost * NEGATION_SCALAR)
-                     .otherwise(v_boost))
+        v, w = F.col("v"), F.col(f"_w{d}")
+        b = F.when(v < 0, -w).otherwise(w)
+        b = F.when(F.col(f"_up{d}"), F.when(v > 0, b + CAPS_INCREMENT).otherwise(b - CAPS_INCREMENT)).otherwise(b)
+        boosted = v + F.coalesce(b, F.lit(0.0)) * F.lit(DISTANCE_DECAY[d])
+        negated = F.when(F.col(f"_neg{d}"), boosted * NEGATION_SCALAR).otherwise(boosted)
+        if d in (2, 3):
+            stepped = F.when(F.col(f"_never{d}").isNotNull(), boosted * F.col(f"_never{d}")).otherwise(negated)
         else:
-            never_near = ((p[3] == NEVER) & p[2].isin(*SO_THIS)) | p[1].isin(*SO_THIS)
-            v_new = (F.when(never_near, v_boost * 1.25)
-                     .when(_negated(p[3], rules), v_boost * NEGATION_SCALAR)
-                     .otherwise(v_boost))
-        t = t.withColumn("v", F.when(applies, v_new).otherwise(F.col("v")))
+            stepped = negated
         if d == 3:
-            t = _idioms(t, applies, rules)
+            replaced = F.coalesce(F.col("_idiom"), stepped)
+            stepped = F.when(F.coalesce(F.col("_phrase"), F.lit(False)), replaced + PHRASE_DAMPENER).otherwise(replaced)
+        t = t.withColumn("v", F.when(F.col(f"_open{d}"), stepped).otherwise(v))
 
     # 'least' before the word negates it, unless preceded by 'at' or 'very'.
-    l1, l2 = F.col("_l1"), F.col("_l2")
-    least1 = (~F.col("_skip")) & p[1].isNotNull() & F.col("in1").isNull() & (l1 == LEAST)
-    negate_least = F.when(p[2].isNotNull(), ~l2.isin(*LEAST_EXCEPTIONS)).otherwise(F.lit(True))
-    return t.withColumn("v", F.when(least1 & negate_least, F.col("v") * NEGATION_SCALAR).otherwise(F.col("v")))
+    least = F.col("_least")
+    v = F.col("v")
+    return t.select(*keep, F.when(least, v * NEGATION_SCALAR).otherwise(v).alias("v"))
 
 
-def _idioms(t: DataFrame, applies: Column, rules: RuleVocabulary) -> DataFrame:
-    """Idiom replacement and two-word phrase damping, checked at distance 3."""
+def _idiom_value(rules: RuleVocabulary) -> Column:
+    """Valence of an idiom around the token, the later checks overriding the
+    earlier: ending at the token or lying before it (first match of five),
+    then starting at it (two words, then three)."""
     tok, p1, p2, p3, n1, n2 = (F.col(c) for c in ("tok", "p1", "p2", "p3", "n1", "n2"))
     sp = F.lit(" ")
     before = [
@@ -253,15 +276,17 @@ def _idioms(t: DataFrame, applies: Column, rules: RuleVocabulary) -> DataFrame:
         F.concat(p3, sp, p2, sp, p1),
         F.concat(p3, sp, p2),
     ]
-    v = F.col("v")
-    found = F.coalesce(*[_lookup(s, rules.idioms) for s in before], v)
     after1 = F.when(n1.isNotNull(), _lookup(F.concat(tok, sp, n1), rules.idioms))
-    found = F.coalesce(after1, found)
     after2 = F.when(n2.isNotNull(), _lookup(F.concat(tok, sp, n1, sp, n2), rules.idioms))
-    found = F.coalesce(after2, found)
-    phrase = _isin(F.concat(p3, sp, p2), rules.phrases) | _isin(F.concat(p2, sp, p1), rules.phrases)
-    found = F.when(phrase, found + PHRASE_DAMPENER).otherwise(found)
-    return t.withColumn("v", F.when(applies, found).otherwise(v))
+    return F.coalesce(after2, after1, *[_lookup(x, rules.idioms) for x in before])
+
+
+def _phrase_before(rules: RuleVocabulary) -> Column:
+    """A two-word booster or dampener phrase in the three tokens before."""
+    p1, p2, p3 = F.col("p1"), F.col("p2"), F.col("p3")
+    sp = F.lit(" ")
+    return F.coalesce(_isin(F.concat(p3, sp, p2), rules.phrases) | _isin(F.concat(p2, sp, p1), rules.phrases),
+                      F.lit(False))
 
 
 def token_valence(
@@ -299,10 +324,22 @@ def _but_factor() -> Column:
             .when(i > b, F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
 
 
+def song_partitions(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition songs by ``keys`` into ``spark.sql.shuffle.partitions``
+    partitions.
+
+    Scoring costs CPU per character, not per shuffled byte, so the count is
+    fixed rather than left to adaptive coalescing, which would pack a small
+    but expensive input into a few tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def _token_rows(df, lexicon, rules, keys, text, partition) -> DataFrame:
     base = df.select(*keys, text)
     if partition:
-        base = base.repartition(*keys)
+        base = song_partitions(base, keys)
     toks = _song_context(base, keys, text)
     return _rule_valence(_with_lexicon(toks, lexicon_side(lexicon)), rules)
 
@@ -402,7 +439,7 @@ def with_scores(
     same way, so the join back to the songs adds no exchange.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    base = df.repartition(*keys)
+    base = song_partitions(df, keys)
     scores = score_texts(base, lexicon, rules, keys, text, repeats, partition=False)
     return base.join(scores.hint("shuffle_hash"), keys, "left")
 
@@ -419,7 +456,7 @@ def score_plain(
     Each token's valence is that of its lower-cased form (0 when absent or a
     booster/dampener word); emphasis and totals as in ``score_texts``.
     """
-    base = df.select(key, text).repartition(key)
+    base = song_partitions(df.select(key, text), [key])
     lex = lexicon_side(lexicon)
     per_song = base.select(
         key,
