@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from songmood.functions.numeric import MICRO, round_half_up, to_micro
 from songmood.functions.text import count_char, is_upper
-from songmood.operators.tokens import lower_token_array, token_array, token_of_word
+from songmood.operators.tokens import lower_token_array, split_on_space, strip_edge_marks, token_of_word
 
 # Rule constants of the method.
 CAPS_INCREMENT = 0.733   # an upper-case word among mixed-case text
@@ -159,12 +159,17 @@ def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
     """
     toks, n = F.col("tok"), F.size(F.col("tok"))
     n_upper = F.size(F.filter(toks, is_upper))
-    per_song = df.select(
+    stripped = df.select(
         *key,
-        token_array(F.col(text)).alias("tok"),
-        lower_token_array(F.col(text)).alias("_l0"),
+        strip_edge_marks(F.col(text)).alias("_s"),
         emphasis(F.col(text)).alias("_e"),
         F.col(text).isNull().alias("_null"),
+    )
+    per_song = stripped.select(
+        *key,
+        split_on_space(F.col("_s")).alias("tok"),
+        split_on_space(F.lower(F.col("_s"))).alias("_l0"),
+        "_e", "_null",
     ).select(
         *key, "tok", "_l0", "_e", "_null",
         ((n_upper > 0) & (n_upper < n)).alias("cap_diff"),

@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from songmood import __version__
+
 OUTPUT_DIR_CONF = "songmood.output.dir"
 
 
@@ -53,7 +55,9 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     ``songmood`` folder beside the shared checkpoint folder's contents."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/songmood"
+        # Versioned, so that outputs and stream checkpoints written by another
+        # version of the library are never resumed.
+        root = checkpoint_dir(spark).rstrip("/") + f"/songmood-{__version__}"
     return "/".join([root.rstrip("/"), *parts])
 
 
