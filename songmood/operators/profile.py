@@ -82,3 +82,23 @@ def section_sentiment(pages: DataFrame, lexicon: DataFrame, rules: RuleVocabular
             .select(key, "section_no", "tag", F.size(words(F.col("text"))).cast("int").alias("n_words"),
                     "sentiment_compound")
             .withColumnRenamed("sentiment_compound", "compound"))
+
+
+def section_kind(tag):
+    """A section tag reduced to its kind: lower case, trailing numbers and
+    names dropped ('Verse 2' and 'verse 1' give 'verse'); null stays null."""
+    return F.trim(F.regexp_replace(F.lower(tag), r"[\s\p{Z}]*[0-9]+.*$", ""))
+
+
+def section_tag_sentiment(sections: DataFrame) -> DataFrame:
+    """(kind, n_sections, n_pages, avg_compound, avg_words) per section kind;
+    untagged opening sections form the null kind."""
+    from songmood.operators.trends import mean_of
+
+    kinds = sections.withColumn("kind", section_kind(F.col("tag")))
+    return kinds.groupBy("kind").agg(
+        F.count("*").alias("n_sections"),
+        F.countDistinct("lyric_id").alias("n_pages"),
+        mean_of("compound", 4).alias("avg_compound"),
+        F.avg("n_words").alias("avg_words"),
+    )

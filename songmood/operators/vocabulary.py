@@ -136,3 +136,27 @@ def approx_top_words(pages: DataFrame, k: int = 20, max_items: int = 100_000) ->
     return top.select(F.posexplode("top").alias("p", "e")).select(
         (F.col("p") + 1).cast("int").alias("rank"),
         F.col("e.item").alias("token"), F.col("e.count").cast("long").alias("est_count"))
+
+
+def word_sentiment_contribution_by_year(chart_songs: DataFrame, pages: DataFrame, key: list[str],
+                                        lexicon: DataFrame, rules) -> DataFrame:
+    """Per chart year and lower-cased token, the summed valence it adds to the
+    year's songs after the context rules (repeats, negation, 'but' ...).
+
+    Valences are summed per page once (clustered by page, no shuffle), in
+    integer millionths, then weighted by the page's chart rows per year.
+    Rows with a zero contribution are left out.
+    """
+    from songmood.functions.numeric import MICRO, to_micro
+    from songmood.operators.sentiment import token_valence
+
+    vals = token_valence(pages, lexicon, rules, key, "lyrics", partition=False)
+    per_page = vals.groupBy(*key, F.lower("token").alias("word")).agg(
+        F.sum(to_micro(F.col("valence"))).alias("m"), F.count("*").alias("n"))
+    weights = rows_per_page_year(chart_songs, key)
+    out = (weights.join(per_page, key)
+           .groupBy("year", "word")
+           .agg(F.sum(F.col("m") * F.col("n_rows")).alias("m"),
+                F.sum(F.col("n") * F.col("n_rows")).alias("occurrences")))
+    return out.filter(F.col("m") != 0).select(
+        "year", "word", "occurrences", (F.col("m") / F.lit(float(MICRO))).alias("contribution"))

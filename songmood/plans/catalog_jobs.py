@@ -139,3 +139,8 @@ def lexicon_conflicts(spark: SparkSession, root: str) -> DataFrame:
     from songmood.sources.lexicon import lexicon_conflicts as conflicts
 
     return conflicts(Inputs(spark, root).table("valence_lexicon"))
+
+
+def section_tag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean compound per section kind (chorus, verse, bridge ...) over all found pages."""
+    return profile.section_tag_sentiment(section_sentiment(spark, root))

@@ -184,3 +184,28 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     from songmood.operators.cleaning import clean_lyrics
 
     return vocabulary.approx_top_words(clean_lyrics(Inputs(spark, root).table("lyrics_catalog")))
+
+
+def word_sentiment_contribution_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per chart year, how much each word adds to or takes from the songs' valence."""
+    inp = Inputs(spark, root)
+    return vocabulary.word_sentiment_contribution_by_year(
+        chart_rows_with_lyrics(inp), usable_pages(inp), KEYS, inp.lexicon, inp.rules)
+
+
+def release_vs_chart_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist credit key: new releases from the release stream next to the
+    artist's charted songs (counts and mean compounds); artists in either."""
+    from songmood.functions.text import match_key
+    from songmood.streaming.releases import score_stream
+
+    releases = (score_stream(spark, root).filter(F.col("sentiment_compound").isNotNull())
+                .withColumn("artist_key", match_key(F.col("artist")))
+                .groupBy("artist_key").agg(F.count("*").alias("n_releases"),
+                                           trends.mean_of("sentiment_compound", 4).alias("release_avg_compound")))
+    charted = (chart_songs(Inputs(spark, root)).withColumn("artist_key", match_key(F.col("artist")))
+               .groupBy("artist_key").agg(F.count("*").alias("n_chart_songs"),
+                                          trends.mean_of("sentiment_compound", 4).alias("chart_avg_compound")))
+    return (releases.join(charted, "artist_key", "full")
+            .select("artist_key", F.coalesce("n_releases", F.lit(0)).alias("n_releases"), "release_avg_compound",
+                    F.coalesce("n_chart_songs", F.lit(0)).alias("n_chart_songs"), "chart_avg_compound"))

@@ -155,3 +155,22 @@ def test_playlist_churn_first_snapshot(spark, tables):
     churn = playlist_jobs.playlist_churn(spark, tables).collect()
     firsts = [r for r in churn if r.prev_snapshot_id is None]
     assert firsts and all(r.removed == 0 for r in firsts)
+
+
+def test_section_kinds_cover_all_sections(spark, tables):
+    sections = catalog_jobs.section_sentiment(spark, tables)
+    kinds = catalog_jobs.section_tag_sentiment(spark, tables).collect()
+    assert sum(r.n_sections for r in kinds) == sections.count()
+    names = {r.kind for r in kinds}
+    assert "chorus" in names and "verse" in names
+
+
+def test_release_vs_chart_counts(spark, tables):
+    from songmood.streaming.releases import score_stream
+
+    rows = chart_jobs.release_vs_chart_sentiment(spark, tables).collect()
+    scored = score_stream(spark, tables).filter(F.col("sentiment_compound").isNotNull()).count()
+    assert sum(r.n_releases for r in rows) == scored
+    report = chart_jobs.yearly_sentiment_report(spark, tables).agg(F.sum("n_songs")).first()[0]
+    assert sum(r.n_chart_songs for r in rows) == report
+    assert len(rows) == len({r.artist_key for r in rows})
