@@ -223,14 +223,18 @@ def _rule_valence(t: DataFrame, rules: RuleVocabulary) -> DataFrame:
     never2 = (p[2] == NEVER) & p[1].isin(*SO_THIS)
     never3 = ((p[3] == NEVER) & p[2].isin(*SO_THIS)) | p[1].isin(*SO_THIS)
     # Most tokens are not in the lexicon; the lookups below run only for
-    # tokens that score (``live``) and for neighbours that can act (``open``).
-    live = ~skip
-    open_ = {d: live & p[d].isNotNull() & F.col(f"in{d}").isNull() for d in (1, 2, 3)}
+    # tokens that score and for neighbours that can act.  Those two tests are
+    # materialized first, so each gated fact reads a column instead of
+    # repeating the test.
+    t = t.withColumn("_skip", skip)
+    t = t.select(*t.columns, *[(~F.col("_skip") & p[d].isNotNull() & F.col(f"in{d}").isNull()).alias(f"_open{d}")
+                               for d in (1, 2, 3)])
+    open_ = {d: F.col(f"_open{d}") for d in (1, 2, 3)}
     facts = [
-        skip.alias("_skip"),
-        *[open_[d].alias(f"_open{d}") for d in (1, 2, 3)],
-        *[F.when(open_[d], _lookup(low[d], rules.boosters)).alias(f"_w{d}") for d in (1, 2, 3)],
-        *[F.when(open_[d], is_upper(p[d]) & cap).alias(f"_up{d}") for d in (1, 2, 3)],
+        *[F.when(open_[d] & _isin(low[d], rules.boosters.keys()), _lookup(low[d], rules.boosters)).alias(f"_w{d}")
+          for d in (1, 2, 3)],
+        *[F.when(open_[d] & _isin(low[d], rules.boosters.keys()), cap & is_upper(p[d])).alias(f"_up{d}")
+          for d in (1, 2, 3)],
         *[F.when(open_[d], _isin(low[d], rules.negators) | low[d].contains("n't")).alias(f"_neg{d}")
           for d in (1, 2, 3)],
         F.when(open_[2] & never2, F.lit(1.5)).alias("_never2"),
@@ -239,10 +243,11 @@ def _rule_valence(t: DataFrame, rules: RuleVocabulary) -> DataFrame:
         F.when(open_[3], _phrase_before(rules)).alias("_phrase"),
         (open_[1] & (low[1] == LEAST)
          & F.when(p[2].isNotNull(), ~low[2].isin(*LEAST_EXCEPTIONS)).otherwise(F.lit(True))).alias("_least"),
-        (live & is_upper(tok) & cap).alias("_up0"),
+        (~F.col("_skip") & cap & is_upper(tok)).alias("_up0"),
     ]
     keep = [c for c in t.columns if c not in ("p1", "p2", "p3", "n1", "n2", "_l1", "_l2", "_l3", "_ln1", "_l0")]
     t = t.select(*keep, *facts)
+    keep = [c for c in keep if not c.startswith("_open") and c != "_skip"] + ["_skip", "_open1", "_open2", "_open3"]
 
     v0 = F.col("val0")
     v0 = F.when(F.col("_up0"), F.when(v0 > 0, v0 + CAPS_INCREMENT).otherwise(v0 - CAPS_INCREMENT)).otherwise(v0)
@@ -268,30 +273,39 @@ def _rule_valence(t: DataFrame, rules: RuleVocabulary) -> DataFrame:
     return t.select(*keep, F.when(least, v * NEGATION_SCALAR).otherwise(v).alias("v"))
 
 
+def _phrase_lookup(parts: list[Column], table: dict[str, float]) -> Column:
+    """Value in ``table`` of the phrase made of ``parts`` joined by spaces, or
+    null.  A hash-set test on the first and last word runs before the words
+    are concatenated, so most tokens skip the concatenation."""
+    n = len(parts)
+    same_len = [k.split(" ") for k in table if len(k.split(" ")) == n]
+    if not same_len:
+        return F.lit(None).cast("double")
+    gate = _isin(parts[0], {w[0] for w in same_len}) & _isin(parts[-1], {w[-1] for w in same_len})
+    pieces = [parts[0]]
+    for part in parts[1:]:
+        pieces += [F.lit(" "), part]
+    phrase = F.concat(*pieces)
+    return F.when(gate, _lookup(phrase, {k: v for k, v in table.items() if len(k.split(" ")) == n}))
+
+
 def _idiom_value(rules: RuleVocabulary) -> Column:
     """Valence of an idiom around the token, the later checks overriding the
     earlier: ending at the token or lying before it (first match of five),
     then starting at it (two words, then three)."""
     tok, p1, p2, p3, n1, n2 = (F.col(c) for c in ("tok", "p1", "p2", "p3", "n1", "n2"))
-    sp = F.lit(" ")
-    before = [
-        F.concat(p1, sp, tok),
-        F.concat(p2, sp, p1, sp, tok),
-        F.concat(p2, sp, p1),
-        F.concat(p3, sp, p2, sp, p1),
-        F.concat(p3, sp, p2),
-    ]
-    after1 = F.when(n1.isNotNull(), _lookup(F.concat(tok, sp, n1), rules.idioms))
-    after2 = F.when(n2.isNotNull(), _lookup(F.concat(tok, sp, n1, sp, n2), rules.idioms))
-    return F.coalesce(after2, after1, *[_lookup(x, rules.idioms) for x in before])
+    before = [[p1, tok], [p2, p1, tok], [p2, p1], [p3, p2, p1], [p3, p2]]
+    after1 = F.when(n1.isNotNull(), _phrase_lookup([tok, n1], rules.idioms))
+    after2 = F.when(n2.isNotNull(), _phrase_lookup([tok, n1, n2], rules.idioms))
+    return F.coalesce(after2, after1, *[_phrase_lookup(x, rules.idioms) for x in before])
 
 
 def _phrase_before(rules: RuleVocabulary) -> Column:
     """A two-word booster or dampener phrase in the three tokens before."""
     p1, p2, p3 = F.col("p1"), F.col("p2"), F.col("p3")
-    sp = F.lit(" ")
-    return F.coalesce(_isin(F.concat(p3, sp, p2), rules.phrases) | _isin(F.concat(p2, sp, p1), rules.phrases),
-                      F.lit(False))
+    table = {k: 1.0 for k in rules.phrases}
+    found = F.coalesce(_phrase_lookup([p3, p2], table), _phrase_lookup([p2, p1], table))
+    return found.isNotNull()
 
 
 def token_valence(
