@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Upper bound on the rows of a side that we broadcast to every executor.  A
 # valence lexicon has a few thousand entries; anything far beyond this bound
 # is joined by shuffle instead.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
