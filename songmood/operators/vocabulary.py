@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songmood.operators.common import broadcast_if_small
-from songmood.operators.sentiment import RuleVocabulary
 from songmood.operators.tokens import token_array
 from songmood.functions.text import words
 

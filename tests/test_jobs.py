@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songmood.plans import catalog_jobs, chart_jobs, corpus_jobs, graph_jobs, playlist_jobs
+from songmood.plans.inputs import Inputs
 from songmood.operators.corpus import explode_songs, nest_by_year
 from songmood.sources.corpus import read_corpus_json, write_corpus_json
 
@@ -108,7 +109,6 @@ def test_components_match_union_find(spark, tables):
 def test_approx_distinct_within_five_percent(spark, tables):
     from songmood.operators import vocabulary
     from songmood.plans.chart_jobs import chart_rows_with_lyrics, usable_pages
-    from songmood.plans.inputs import Inputs
     from songmood.operators.catalog import KEYS
 
     inp = Inputs(spark, tables)
@@ -138,7 +138,7 @@ def test_approx_top_words_within_bounds(spark, tables):
 
 def test_quantiles_are_song_compounds(spark, tables):
     q = chart_jobs.approx_compound_quantiles_by_year(spark, tables).collect()
-    songs = chart_jobs.chart_songs(__import__("songmood.plans.inputs", fromlist=["Inputs"]).Inputs(spark, tables))
+    songs = chart_jobs.chart_songs(Inputs(spark, tables))
     by_year = {}
     for r in songs.select("year", "sentiment_compound").collect():
         by_year.setdefault(r.year, []).append(r.sentiment_compound)

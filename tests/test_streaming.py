@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from songmood.functions.text import clean_text, has_text
@@ -14,8 +15,8 @@ from songmood.streaming.releases import ReleasePipeline
 
 def _split_source(spark, tables, folder, parts):
     """Write the release table as ``parts`` files in file order, to feed the stream."""
-    events = read_table(spark, tables, "release_events").withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("arrived_at", "event_id")))
+    events = read_table(spark, tables, "release_events").withColumn(
+        "_part", F.ntile(parts).over(Window.orderBy("arrived_at", "event_id")))
     paths = []
     for k in range(1, parts + 1):
         p = f"{folder}/part{k}"
