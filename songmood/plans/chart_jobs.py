@@ -29,11 +29,17 @@ def usable_pages(inp: Inputs) -> DataFrame:
     return pages.select(*KEYS, "lyric_id", clean_text(F.col("raw_lyrics")).alias("lyrics"))
 
 
+def page_scores(inp: Inputs) -> DataFrame:
+    """KEYS, lyric_id and the four scores of each usable page.
+
+    The pages are scored where the dedupe left them (clustered by match
+    key); lyric_id rides along in the key, as one key has one page."""
+    return score_texts(usable_pages(inp), inp.lexicon, inp.rules, [*KEYS, "lyric_id"], "lyrics", partition=False)
+
+
 def scored_pages(inp: Inputs) -> DataFrame:
-    """Usable pages with their scores; scored where they are, clustered by key."""
-    pages = usable_pages(inp)
-    scores = score_texts(pages, inp.lexicon, inp.rules, KEYS, "lyrics", partition=False)
-    return pages.join(scores, KEYS)
+    """Usable pages with their lyrics and scores (for jobs that keep the text)."""
+    return usable_pages(inp).join(page_scores(inp).drop("lyric_id"), KEYS)
 
 
 def accepted_chart(inp: Inputs) -> DataFrame:
@@ -48,7 +54,7 @@ def chart_rows_with_lyrics(inp: Inputs) -> DataFrame:
 def chart_songs(inp: Inputs) -> DataFrame:
     """Chart songs with their page's scores: entry_id, region, year, title,
     artist, lyric_id and the four score columns (one row per chart row)."""
-    scored = scored_pages(inp).select(*KEYS, "lyric_id", *SCORE_COLUMNS)
+    scored = page_scores(inp)
     return accepted_chart(inp).join(scored, KEYS).select(
         "entry_id", "region", "year", "title", "artist", "lyric_id", *SCORE_COLUMNS)
 

@@ -9,7 +9,7 @@ from songmood.operators import playlist as pl
 from songmood.operators.catalog import KEYS
 from songmood.operators.chart import accepted_rows
 from songmood.operators.trends import mean_of
-from songmood.plans.chart_jobs import scored_pages
+from songmood.plans.chart_jobs import page_scores
 from songmood.plans.inputs import Inputs
 from songmood.sources.chart import read_chart
 from songmood.sources.playlist import distinct_snapshots
@@ -46,7 +46,7 @@ def playlist_sentiment_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct snapshot: items, scored items and their mean compound."""
     inp = Inputs(spark, root)
     snaps = _snapshots(spark, root)
-    pages = scored_pages(inp).select(*KEYS, "sentiment_compound")
+    pages = page_scores(inp).select(*KEYS, "sentiment_compound")
     scored = (pl.keyed_tracks(snaps).join(pages, KEYS)
               .groupBy("snapshot_id").agg(F.count("*").alias("n_scored"),
                                           mean_of("sentiment_compound", 4).alias("avg_compound")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from songmood.plans.chart_jobs import chart_songs, scored_pages
+from songmood.plans.chart_jobs import chart_songs, page_scores, scored_pages
 from songmood.plans.inputs import Inputs
 
 
@@ -39,4 +39,6 @@ def test_chart_rows_meet_scored_pages_with_one_more_shuffle(spark, data_dir, lar
     plan = _plan(chart_songs(Inputs(spark, f"{data_dir}/sf0.01")))
     assert _shuffles_on_match_key(plan) == 2
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # The page scores need no join back to the pages.
+    assert "SortMergeJoin" not in _plan(page_scores(Inputs(spark, f"{data_dir}/sf0.01")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
