@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from songmood.functions.text import match_key
 
 CREDIT_SEPARATORS = r" featuring | & "
-MAX_ROUNDS = 64
 
 
 def credit_names(credits: DataFrame, artist: str = "artist") -> DataFrame:
@@ -40,14 +39,16 @@ def collaboration_edges(names: DataFrame) -> DataFrame:
     return one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the least node of each node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` in
-    both directions.
+    both directions.  Labels only ever decrease, so the rounds end when none
+    changes.
     """
+    edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nl")))
         step = (labels.join(from_neighbours, "node", "left")
@@ -61,7 +62,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = new_labels
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def artist_collaboration_components(catalog: DataFrame) -> DataFrame:
