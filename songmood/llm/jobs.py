@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmood.llm import near_duplicates, repetition
+from songmood.llm import near_duplicates, passages, repetition
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +28,11 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near duplicates."""
     found = near_duplicates.near_duplicates(table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document keeps once passages of 50 words that an earlier one has are cut."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    kept = passages.without_repeated_passages(docs)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
