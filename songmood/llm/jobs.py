@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmood.llm import near_duplicates, passages, repetition
+from songmood.llm import near_duplicates, packing, passages, repetition
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     kept = passages.without_repeated_passages(docs)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every tokenized document in training sequences of 1024 tokens."""
+    return packing.pack_documents(table(spark, root, "documents"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmood.llm.words import text_slices
+from songmood.llm.words import ranges, text_slices
 from songmood.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -45,18 +45,12 @@ def shingle_hashes(texts: pa.Array, shingle: int) -> Iterator[tuple[np.ndarray,
         start = np.concatenate([[0], end[:-1] + 1])
         words = np.array([len(x) for x in split])
         runs = np.where(words > 0, np.maximum(words - shingle + 1, 1), 0)
-        first = _ranges(np.cumsum(words) - words, runs)
+        first = ranges(np.cumsum(words) - words, runs)
         last = np.minimum(first + shingle, np.repeat(np.cumsum(words), runs)) - 1
         yield (np.fromiter((digest(line[a:b], SEED) for a, b in zip(start[first].tolist(), end[last].tolist())), np.uint64, len(first)),
                np.concatenate([[0], np.cumsum(runs)]))
 
 
-def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """start[0], start[0]+1, ... for length[0] entries, then the next range."""
-    before = np.cumsum(length) - length
-    return np.arange(int(length.sum())) + np.repeat(start - before, length)
-
-
 def majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per group, the bits that are set in more than half of its hashes; 0 for none."""
     out = np.zeros(len(bounds) - 1, np.uint64)
@@ -65,7 +59,7 @@ def majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if len(filled):
         # Eight one-byte counters in a number hold for up to 255 hashes at a time.
         parts = -(-sizes[filled] // 255)
-        starts = np.repeat(bounds[filled], parts) + 255 * _ranges(np.zeros(len(filled), np.int64), parts)
+        starts = np.repeat(bounds[filled], parts) + 255 * ranges(np.zeros(len(filled), np.int64), parts)
         groups = np.cumsum(parts) - parts
         for bit in range(8):
             eight = np.add.reduceat((hashes >> np.uint64(bit)) & np.uint64(0x0101010101010101), starts)

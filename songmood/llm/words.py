@@ -71,6 +71,12 @@ def words_of(texts: pa.Array, lower: bool = False, limit: int = SLICE_BYTES) ->
         yield Words(row, data, start, np.flatnonzero(last) + 1, np.searchsorted(start, offsets))
 
 
+def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """start[0], start[0]+1, ... for length[0] entries, then the next range."""
+    before = np.cumsum(length) - length
+    return np.arange(int(length.sum())) + np.repeat(start - before, length)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit numbers that spreads every bit."""
     x = (x ^ (x >> np.uint64(32))) * _ODD
@@ -80,9 +86,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
-    padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
-    eight = np.ndarray((len(words.data) + 1,), "<u8", padded, strides=(1,))
-    at, left = words.start, words.end - words.start
+    return span_hashes(words.data, words.start, words.end)
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+    at, left = start, end - start
     out = mix(left.astype(np.uint64) * _ODD)
     live = np.arange(len(at))
     while len(live):
