@@ -54,7 +54,10 @@ class Vocabulary:
         return np.array(self.encode(text.decode()), np.uint32)
 
 
-_vocabulary = lru_cache(Vocabulary)
+@lru_cache
+def vocabulary_of(ranks_path: str) -> Vocabulary:
+    """Read once in each worker."""
+    return Vocabulary(ranks_path)
 
 
 def token_ids(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,7 +102,7 @@ def token_pieces(text: Column, length: int = SEQUENCE_TOKENS, end: int = END_TOK
 
     @F.arrow_udf(PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+        vocabulary = vocabulary_of(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
         stop, offsets, rows = np.array([end], "<u4").tobytes(), [0], []
         for ids, bounds in token_ids(texts, vocabulary):
             for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
