@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmood.llm import near_duplicates, packing, passages, repetition
+from songmood.llm import language_model, near_duplicates, packing, passages, repetition, sharding
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +41,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every tokenized document in training sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(table(spark, root, "documents"), held_out)
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A place for every document in 40 shards with nearly equal bytes; equal texts lie side by side."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    records = table(spark, root, "documents").select(
+        F.xxhash64(text).alias("key"), F.col("doc_id").alias("tie"),
+        (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shard_by_size(records, 40).select(
+        F.col("tie").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
