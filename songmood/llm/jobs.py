@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmood.llm import language_model, near_duplicates, packing, passages, repetition, sharding
+from songmood.llm import language_model, main_text, near_duplicates, packing, passages, repetition, sharding
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +58,9 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_by_size(records, 40).select(
         F.col("tie").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    found = main_text.extract_main_text(table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
