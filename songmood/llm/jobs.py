@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmood.llm import language_model, main_text, near_duplicates, packing, passages, repetition, sharding
+from songmood.llm import language_model, licenses, main_text, near_duplicates, packing, passages, repetition, sharding
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page as plain text."""
     found = main_text.extract_main_text(table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices of every document."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
