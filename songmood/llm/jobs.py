@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmood.llm import language_model, licenses, main_text, near_duplicates, packing, passages, repetition, sharding
+from songmood.llm import (
+    decontamination, language_model, licenses, main_text, near_duplicates, packing, passages, repetition, sharding, url_rules,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,3 +71,27 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The license notices of every document."""
     return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark passages that documents contain, edited ones included."""
+    return decontamination.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+URL_RULES = [
+    url_rules.UrlRule("block", "net", "/"),
+    url_rules.UrlRule("allow", "example.net", "/en/"),
+    url_rules.UrlRule("block", "example.com", "/de/"),
+    url_rules.UrlRule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to crawl each page. The document that a page shows is named in its
+    address; pages of toxic or poor documents teach what to block."""
+    pages = table(spark, root, "pages").select("page_id", "url")
+    labels = table(spark, root, "labels")
+    shown = pages.withColumn("doc_id", F.regexp_extract("url", r"://[^/?#]*/\w+/(\d{1,18})\b", 1).try_cast("long"))
+    bad = F.coalesce((F.col("toxic") == 1) | (F.col("quality") == 0), F.lit(False))
+    labelled = shown.join(labels, "doc_id").select("url", F.when(bad, "block").otherwise("allow").alias("verdict"))
+    return url_rules.judge_urls(pages, labelled, URL_RULES)
