@@ -28,7 +28,7 @@ from songmood.llm.shared_files import delete_folder, map_arrays, write_arrays
 from songmood.llm.words import Words, mix, shard_of, sharded, unpacked, word_hashes, words_of
 from songmood.session import checkpoint_dir
 
-COUNTED_BYTES = 12 << 20
+COUNTED_BYTES = 8 << 20
 BEGIN, END = np.uint64(0x1D872B41F3C59A67), np.uint64(0x6A09E667F3BCC908)
 PAIR_KINDS = [np.uint64, np.uint32]
 #: Hash; times seen; distinct words before it; distinct words seen once, twice and more often after it.

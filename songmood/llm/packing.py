@@ -32,7 +32,7 @@ GROUP_PIECES = 50_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Cuts a text into the units that are merged on their own, as published with the vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 8 << 20
 #: First bytes of characters that are surely no white space.
 VISIBLE = np.ones(256, bool)
 VISIBLE[[*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3]] = False
