@@ -28,17 +28,17 @@ def count_words(text: Column) -> Column:
 
 
 def _spans(text: Column, rule: Column) -> Column:
-    """All matches of a rule as (start, last, rank, label, confidence): the
+    """All matches of a rule as (start, last, rank, detail, label, confidence): the
     texts between and the matches themselves add up to their places."""
     steps = F.zip_with(F.split(text, rule["regex"], -1), F.regexp_extract_all(text, rule["regex"], F.lit(0)),
                        lambda between, match: F.struct(F.length(between).alias("between"), F.length(match).alias("match")))
-    kind = "array<struct<start:int,last:int,rank:int,label:string,confidence:double>>"
+    kind = "array<struct<start:int,last:int,rank:int,detail:int,label:string,confidence:double>>"
 
     def step(done: Column, s: Column) -> Column:
         start = done["at"] + s["between"]
         end = start + s["match"]
-        # Negative ends and ranks sort longer and higher-ranked matches first.
-        match = F.struct(start.alias("start"), (-end).alias("last"), (-rule["priority"]).alias("rank"),
+        # Negative numbers sort longer and higher-ranked matches first, and "gpl-2.0" before "gpl".
+        match = F.struct(start.alias("start"), (-end).alias("last"), (-rule["priority"]).alias("rank"), (-F.length(rule["label"])).alias("detail"),
                          rule["label"].alias("label"), rule["confidence"].alias("confidence"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(match).cast(kind)).alias("found"))
 
