@@ -173,6 +173,7 @@ def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
     ).select(
         *key, "tok", "_l0", "_e", "_null",
         ((n_upper > 0) & (n_upper < n)).alias("cap_diff"),
+        n.alias("_n"),
         F.coalesce(F.array_position(F.col("_l0"), BUT).cast("int"), F.lit(0)).alias("but_i"),
         _shifted(toks, n, 1).alias("p1"), _shifted(toks, n, 2).alias("p2"), _shifted(toks, n, 3).alias("p3"),
         _shifted(toks, n, -1).alias("n1"), _shifted(toks, n, -2).alias("n2"),
@@ -181,18 +182,22 @@ def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
     )
     fields = ("tok", "_l0", "p1", "p2", "p3", "n1", "n2", "_l1", "_l2", "_l3", "_ln1")
     zipped = F.arrays_zip(*[F.col(c) for c in fields])
-    rows = per_song.select(*key, "_e", "_null", "cap_diff", "but_i", F.posexplode_outer(zipped).alias("_k", "z"))
+    rows = per_song.select(*key, "_e", "_null", "_n", "cap_diff", "but_i", F.posexplode_outer(zipped).alias("_k", "z"))
     return rows.select(
-        *key, "_e", "_null", "cap_diff", "but_i", (F.col("_k") + 1).cast("int").alias("i"),
+        *key, "_e", "_null", "_n", "cap_diff", "but_i", (F.col("_k") + 1).cast("int").alias("i"),
         *[F.col(f"z.{c}").alias(c) for c in fields],
     )
 
 
-def _with_lexicon(tokens: DataFrame, lex: DataFrame) -> DataFrame:
+def _with_lexicon(tokens: DataFrame, lex: DataFrame, known_only: bool) -> DataFrame:
     """Valence of each token and lexicon membership of its three predecessors.
 
-    The four lookups probe the same broadcast (token, valence) relation."""
+    The four lookups probe the same broadcast (token, valence) relation.
+    ``known_only`` keeps only tokens of the lexicon, and each song's first row
+    so that no song is lost: the others score 0 whatever stands around them."""
     out = tokens.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
+    if known_only:
+        out = out.filter(F.col("val0").isNotNull() | (F.coalesce("i", F.lit(1)) == 1))
     for d in (1, 2, 3):
         lk = f"_l{d}"
         out = out.join(lex.select(F.col("token").alias(lk), F.col("valence").alias(f"_v{d}")), lk, "left")
@@ -325,7 +330,7 @@ def token_valence(
     tokens before the first 'but' by 0.5 and those after it by 1.5.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    t = _token_rows(df, lexicon, rules, keys, text, partition)
+    t = _token_rows(df, lexicon, rules, keys, text, partition, known_only=False)
     if repeats == "first":
         from pyspark.sql import Window
 
@@ -355,18 +360,19 @@ def song_partitions(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def _token_rows(df, lexicon, rules, keys, text, partition) -> DataFrame:
+def _token_rows(df, lexicon, rules, keys, text, partition, known_only) -> DataFrame:
     base = df.select(*keys, text)
     if partition:
         base = song_partitions(base, keys)
     toks = _song_context(base, keys, text)
-    return _rule_valence(_with_lexicon(toks, lexicon_side(lexicon)), rules)
+    return _rule_valence(_with_lexicon(toks, lexicon_side(lexicon), known_only), rules)
 
 
 def _aggregate_scores(t: DataFrame, keys: list[str], group: list[str]) -> DataFrame:
-    """Scores per key from token rows (key..., tok, i, v, but_i, _e, _null).
+    """Scores per key from token rows (key..., tok, i, v, but_i, _e, _null, _n).
 
-    The first aggregate groups copies of a token (``group``) and counts them
+    ``_n`` is the song's number of tokens; rows of tokens that score 0 may be
+    missing, as the neutral count is what the others leave of it.  The first aggregate groups copies of a token (``group``) and counts them
     per 'but' factor class; the second sums per key.  Both are clustered by
     ``key``, so they add no shuffle after the one on the songs.
     """
@@ -378,22 +384,23 @@ def _aggregate_scores(t: DataFrame, keys: list[str], group: list[str]) -> DataFr
         F.count(F.when(real & (b > 0) & (i > b), 1)).alias("c_after"),
         F.max("_e").alias("_e"),
         F.max("_null").alias("_null"),
+        F.max("_n").alias("_n"),
     )
-    s_m, p_m, n_m, z = [], [], [], []
+    s_m, p_m, n_m, scored = [], [], [], []
     for factor, cnt in ((BUT_BEFORE, "c_before"), (1.0, "c_plain"), (BUT_AFTER, "c_after")):
         vm = F.coalesce(to_micro(F.col("v") * F.lit(factor)), F.lit(0).cast("long"))
         n = F.col(cnt)
         s_m.append(n * vm)
         p_m.append(F.when(vm > 0, n * (vm + MICRO)).otherwise(F.lit(0).cast("long")))
         n_m.append(F.when(vm < 0, n * (F.lit(MICRO) - vm)).otherwise(F.lit(0).cast("long")))
-        z.append(F.when(vm == 0, n).otherwise(F.lit(0).cast("long")))
+        scored.append(F.when(vm != 0, n).otherwise(F.lit(0).cast("long")))
     sums = per_token.select(
-        *keys, "_e", "_null",
+        *keys, "_e", "_null", "_n",
         (s_m[0] + s_m[1] + s_m[2]).alias("s_m"), (p_m[0] + p_m[1] + p_m[2]).alias("p_m"),
-        (n_m[0] + n_m[1] + n_m[2]).alias("n_m"), (z[0] + z[1] + z[2]).alias("z"),
+        (n_m[0] + n_m[1] + n_m[2]).alias("n_m"), (scored[0] + scored[1] + scored[2]).alias("scored"),
     ).groupBy(*keys).agg(
         F.sum("s_m").alias("s_m"), F.sum("p_m").alias("p_m"),
-        F.sum("n_m").alias("n_m"), F.sum("z").alias("z"),
+        F.sum("n_m").alias("n_m"), (F.greatest(F.max("_n"), F.lit(0)) - F.sum("scored")).alias("z"),
         F.max("_e").alias("_e"), F.max("_null").alias("_null"),
     )
     return sums.select(*keys, *_final_scores())
@@ -439,7 +446,7 @@ def score_texts(
     if repeats not in ("first", "own"):
         raise ValueError("repeats must be 'first' or 'own'")
     keys = [key] if isinstance(key, str) else list(key)
-    t = _token_rows(df, lexicon, rules, keys, text, partition)
+    t = _token_rows(df, lexicon, rules, keys, text, partition, known_only=True)
     group = [*keys, "tok"] if repeats == "first" else [*keys, "i"]
     return _aggregate_scores(t, keys, group)
 
@@ -484,7 +491,7 @@ def score_plain(
         lower_token_array(F.col(text)).alias("_toks"),
     )
     toks = per_song.select(
-        key, "_e", "_null", F.lit(0).alias("but_i"), F.posexplode_outer("_toks").alias("i", "_l0"),
+        key, "_e", "_null", F.size("_toks").alias("_n"), F.lit(0).alias("but_i"), F.posexplode_outer("_toks").alias("i", "_l0"),
     ).withColumn("tok", F.col("_l0"))
     toks = toks.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
     v = F.when(_isin(F.col("_l0"), rules.boosters.keys()), F.lit(0.0)).otherwise(F.coalesce("val0", F.lit(0.0)))
