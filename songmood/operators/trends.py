@@ -49,7 +49,7 @@ def sentiment_change_by_year(report: DataFrame) -> DataFrame:
     """Each report year with the closest earlier report year and the change.
 
     The window runs over the report, which has one row per year."""
-    w = Window.orderBy(F.col("year").cast("int"), "year")
+    w = Window.orderBy(F.col("year").try_cast("int"), "year")
     return report.select(
         "year",
         F.lag("year").over(w).alias("prev_year"),
@@ -62,16 +62,17 @@ def rolling_sentiment_by_year(songs: DataFrame, span: int = 3) -> DataFrame:
     """Mean compound of the songs of years Y-span+1 .. Y for each song year Y.
 
     Per-year sums are fanned out to the ``span`` years whose window contains
-    them and summed again: no window over the song rows."""
+    them and summed again: no window over the song rows.  Each year's own row
+    carries its name, so the songs are read once."""
     per_year = (songs.filter(F.col("year").rlike(r"^[0-9]+$"))
                 .groupBy("year").agg(F.count("*").alias("n"),
                                      F.sum(scaled_long(F.col("sentiment_compound"), 4)).alias("s")))
     fanned = per_year.select(
-        F.explode(F.sequence(F.col("year").cast("int"), F.col("year").cast("int") + (span - 1))).alias("target"),
+        "year", F.explode(F.sequence(F.col("year").cast("int"), F.col("year").cast("int") + (span - 1))).alias("target"),
         "n", "s")
-    windows = fanned.groupBy("target").agg(F.sum("n").alias("n_songs"), F.sum("s").alias("s"))
-    present = per_year.select("year", F.col("year").cast("int").alias("target"))
-    return present.join(windows, "target").select(
+    own = F.when(F.col("year").cast("int") == F.col("target"), F.col("year"))
+    windows = fanned.groupBy("target").agg(F.sum("n").alias("n_songs"), F.sum("s").alias("s"), F.collect_set(own).alias("years"))
+    return windows.select(F.explode("years").alias("year"), "n_songs", "s").select(
         "year", "n_songs", (F.col("s") / F.col("n_songs") / F.lit(1e4)).alias("avg_compound"))
 
 
@@ -79,14 +80,16 @@ def top_songs_by_sentiment(songs: DataFrame, k: int = 10) -> DataFrame:
     """Per year the ``k`` songs with the greatest and the least compound
     (ties to the smaller entry_id).  ``row_number() <= k`` lets Spark keep
     only k rows per year and task before the shuffle."""
-    c = F.col("sentiment_compound")
-    out = []
-    for direction, order in (("positive", c.desc()), ("negative", c.asc())):
-        w = Window.partitionBy("year").orderBy(order, F.col("entry_id"))
-        out.append(songs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                   .select("year", F.lit(direction).alias("direction"), F.col("rank").cast("int").alias("rank"),
-                           "entry_id", "title", "artist", c.alias("compound")))
-    return out[0].unionByName(out[1])
+    c = scaled_long(F.col("sentiment_compound"), 4)
+    ways = F.array(F.struct(F.lit("positive").alias("direction"), (-c).alias("place")),
+                   F.struct(F.lit("negative").alias("direction"), c.alias("place")))
+    both = songs.select("year", "entry_id", "title", "artist", F.col("sentiment_compound").alias("compound"), F.explode(ways).alias("way"))
+    # A null compound comes last among the greatest and first among the least.
+    order = [F.when(F.col("way.direction") == "positive", F.col("way.place").isNull()).otherwise(F.col("way.place").isNotNull()),
+             F.col("way.place"), F.col("entry_id")]
+    w = Window.partitionBy("year", "way.direction").orderBy(*order)
+    return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("year", "way.direction", F.col("rank").cast("int").alias("rank"), "entry_id", "title", "artist", "compound"))
 
 
 def artist_sentiment_summary(songs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songmood.operators.common import broadcast_if_small
-from songmood.operators.tokens import token_array
+from songmood.operators.tokens import lower_token_array, token_array
 from songmood.functions.text import words
 
 MODIFIER_KINDS = ["booster", "dampener", "negator"]
@@ -104,9 +104,8 @@ def modifier_usage_by_year(chart_songs, pages, key, rule_terms: DataFrame) -> Da
 
 def lyrics_length_by_year(chart_songs, pages, key) -> DataFrame:
     """Per year: n_songs, mean and max words per song, mean distinct-word share."""
-    page_words = pages.select(*key, F.explode(words(F.col("lyrics"))).alias("w"))
-    stats = (page_words.groupBy(*key, "w").agg(F.count("*").alias("c"))
-             .groupBy(*key).agg(F.sum("c").alias("n_words"), F.count("*").alias("n_distinct")))
+    found = pages.select(*key, words(F.col("lyrics")).alias("w"))
+    stats = found.select(*key, F.size("w").alias("n_words"), F.size(F.array_distinct("w")).alias("n_distinct"))
     per_row = chart_songs.select(*key, "year").join(stats, key, "left").select(
         "year", F.coalesce("n_words", F.lit(0)).alias("n_words"), "n_distinct")
     share = F.when(F.col("n_words") > 0, F.col("n_distinct") / F.col("n_words"))
@@ -119,10 +118,14 @@ def lyrics_length_by_year(chart_songs, pages, key) -> DataFrame:
 
 def approx_distinct_words_by_year(chart_songs, pages, key, rsd: float = 0.01) -> DataFrame:
     """Exact token count and a HyperLogLog++ estimate of distinct lower-cased
-    tokens per year (relative standard deviation ``rsd``)."""
-    counts = year_token_counts(chart_songs, pages, key)
+    tokens per year (relative standard deviation ``rsd``).
+
+    The sketch reads each page's tokens and merges by year alone, so no exact
+    list of a year's words is ever made."""
+    toks = pages.select(*key, lower_token_array(F.col("lyrics")).alias("tokens"))
+    counts = rows_per_page_year(chart_songs, key).join(toks, key).select("year", "n_rows", F.explode("tokens").alias("token"))
     return (counts.groupBy("year")
-            .agg(F.sum("occurrences").alias("tokens"),
+            .agg(F.sum("n_rows").alias("tokens"),
                  F.approx_count_distinct("token", rsd).cast("double").alias("distinct_est"))
             .filter(F.col("tokens") > 0))
 

@@ -17,29 +17,36 @@ from songmood.operators import trends, vocabulary
 from songmood.operators.catalog import KEYS, dedupe_catalog, with_keys
 from songmood.operators.chart import accepted_rows, rejected_rows, repeat_chart_songs as repeats
 from songmood.operators.chart import split_bad_rows as flag_bad_rows
+from songmood.operators.common import broadcast_if_small
 from songmood.operators.sentiment import SCORE_COLUMNS, score_texts
 from songmood.plans.inputs import Inputs
 from songmood.session import output_dir, source_tag
 from songmood.sources.chart import read_chart as typed_chart
 
 
-def usable_pages(inp: Inputs) -> DataFrame:
-    """One page per match key with non-empty text, cleaned: KEYS, lyric_id, lyrics."""
-    pages = dedupe_catalog(inp.table("lyrics_catalog")).filter(has_text(F.col("raw_lyrics")))
+def usable_pages(inp: Inputs, wanted: DataFrame | None = None) -> DataFrame:
+    """One page per match key with non-empty text, cleaned: KEYS, lyric_id, lyrics.
+
+    ``wanted`` (with the columns KEYS) limits the catalog to its keys before
+    pages are compared, cleaned and scored."""
+    catalog = inp.table("lyrics_catalog")
+    if wanted is not None:
+        catalog = with_keys(catalog).join(broadcast_if_small(wanted.select(*KEYS).distinct()), KEYS, "left_semi")
+    pages = dedupe_catalog(catalog).filter(has_text(F.col("raw_lyrics")))
     return pages.select(*KEYS, "lyric_id", clean_text(F.col("raw_lyrics")).alias("lyrics"))
 
 
-def page_scores(inp: Inputs) -> DataFrame:
+def page_scores(inp: Inputs, wanted: DataFrame | None = None) -> DataFrame:
     """KEYS, lyric_id and the four scores of each usable page.
 
     The pages are scored where the dedupe left them (clustered by match
     key); lyric_id rides along in the key, as one key has one page."""
-    return score_texts(usable_pages(inp), inp.lexicon, inp.rules, [*KEYS, "lyric_id"], "lyrics", partition=False)
+    return score_texts(usable_pages(inp, wanted), inp.lexicon, inp.rules, [*KEYS, "lyric_id"], "lyrics", partition=False)
 
 
-def scored_pages(inp: Inputs) -> DataFrame:
+def scored_pages(inp: Inputs, wanted: DataFrame | None = None) -> DataFrame:
     """Usable pages with their lyrics and scores (for jobs that keep the text)."""
-    return usable_pages(inp).join(page_scores(inp).drop("lyric_id"), KEYS)
+    return usable_pages(inp, wanted).join(page_scores(inp, wanted).drop("lyric_id"), KEYS)
 
 
 def accepted_chart(inp: Inputs) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,27 +153,28 @@ def current_songs(inp: Inputs, year: str = "2023") -> DataFrame:
     """Scored tracks of each playlist's latest snapshot, stamped with ``year``."""
     tracks = playlist_tracks(latest_snapshots(inp.table("playlist_snapshots")))
     tracks = with_keys(tracks.filter(F.col("title").isNotNull() & F.col("artist").isNotNull()))
-    pages = scored_pages(inp).select(*KEYS, "lyrics", *SCORE_COLUMNS)
+    pages = scored_pages(inp, tracks).select(*KEYS, "lyrics", *SCORE_COLUMNS)
     return (tracks.join(pages, KEYS)
             .select(F.lit(year).alias("year"), "title", "artist", "lyrics", *SCORE_COLUMNS)
             .dropDuplicates(["year", "title", "artist"]))
 
 
-def refresh_current(spark: SparkSession, root: str, year: str = "2023") -> DataFrame:
+def refresh_current(spark: SparkSession, root: str, year: str = "2023", history: DataFrame | None = None) -> DataFrame:
     """History plus the current playlist songs it lacks, merged idempotently.
 
-    The merged table replaces the scored history table; the inserted songs
-    are published to the search index.  Rerunning, or feeding the output
-    back as history, inserts nothing.
+    ``history`` is what an earlier refresh returned; without it, the scored
+    corpus is the history.  The merged table is written as a new version, so
+    the one being read stays as it is; the inserted songs are published to the
+    search index.  Feeding the output back as history inserts nothing.
     """
     inp = Inputs(spark, root)
-    history = scored_history(inp).withColumn("source", F.lit("history"))
+    history = (scored_history(inp) if history is None else history.drop("source")).withColumn("source", F.lit("history"))
     new = current_songs(inp, year)
     inserted = new.join(history.select("year", "title", "artist"), ["year", "title", "artist"], "left_anti")
     merged = history.unionByName(inserted.withColumn("source", F.lit("playlist")))
     tag = source_tag(root)
-    path = output_dir(spark, "scored_history", tag)
-    merged.write.mode("overwrite").parquet(path)
+    path = output_dir(spark, "scored_history", tag, uuid.uuid4().hex)
+    merged.write.parquet(path)
     result = spark.read.parquet(path)
     key = F.sha2(F.to_json(F.struct("year", "title", "artist")), 256)
     added = result.filter(F.col("source") == "playlist").withColumn("doc_key", key)

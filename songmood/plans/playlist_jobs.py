@@ -46,8 +46,9 @@ def playlist_sentiment_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct snapshot: items, scored items and their mean compound."""
     inp = Inputs(spark, root)
     snaps = _snapshots(spark, root)
-    pages = page_scores(inp).select(*KEYS, "sentiment_compound")
-    scored = (pl.keyed_tracks(snaps).join(pages, KEYS)
+    tracks = pl.keyed_tracks(snaps)
+    pages = page_scores(inp, tracks).select(*KEYS, "sentiment_compound")
+    scored = (tracks.join(pages, KEYS)
               .groupBy("snapshot_id").agg(F.count("*").alias("n_scored"),
                                           mean_of("sentiment_compound", 4).alias("avg_compound")))
     items = F.col("items")

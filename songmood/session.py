@@ -55,9 +55,12 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     ``songmood`` folder beside the shared checkpoint folder's contents."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
+        # Spark checkpoints below the configured folder in one of its own for
+        # each session; outputs lie beside it, where the next session finds them.
         # Versioned, so that outputs and stream checkpoints written by another
         # version of the library are never resumed.
-        root = checkpoint_dir(spark).rstrip("/") + f"/songmood-{__version__}"
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        root = shared.rstrip("/") + f"/songmood-{__version__}"
     return "/".join([root.rstrip("/"), *parts])
 
 

@@ -174,3 +174,20 @@ def test_release_vs_chart_counts(spark, tables):
     report = chart_jobs.yearly_sentiment_report(spark, tables).agg(F.sum("n_songs")).first()[0]
     assert sum(r.n_chart_songs for r in rows) == report
     assert len(rows) == len({r.artist_key for r in rows})
+
+
+def test_refresh_keeps_songs_of_earlier_refreshes(spark, tables):
+    first = corpus_jobs.refresh_current(spark, tables)
+    gone = first.limit(1).selectExpr("year", "'left the playlists' AS title", "artist", "lyrics", "sentiment_neg", "sentiment_neu",
+                                     "sentiment_pos", "sentiment_compound", "source")
+    again = corpus_jobs.refresh_current(spark, tables, history=first.unionByName(gone))
+    key = ["year", "title", "artist"]
+    assert sorted(map(str, again.select(*key).collect())) == sorted(map(str, first.select(*key).union(gone.select(*key)).collect()))
+    assert again.filter("source = 'playlist'").count() == 0
+
+
+def test_outputs_lie_where_the_next_session_looks(spark):
+    from songmood.session import output_dir
+
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert output_dir(spark, "reports").startswith(shared.rstrip("/") + "/songmood-")
