@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from songmood.functions.numeric import scaled_long
 from songmood.functions.text import drop_header_line, words
 from songmood.operators.sentiment import RuleVocabulary, score_texts, score_words
 from songmood.operators.tokens import split_words
@@ -76,12 +77,10 @@ def section_rows(pages: DataFrame, key: str = "lyric_id") -> DataFrame:
 def section_sentiment(pages: DataFrame, lexicon: DataFrame, rules: RuleVocabulary,
                       key: str = "lyric_id") -> DataFrame:
     """(key, section_no, tag, n_words, compound) per section of each page."""
-    secs = section_rows(pages, key)
-    scores = score_texts(secs, lexicon, rules, [key, "section_no"], "text", partition=False)
-    return (secs.join(scores, [key, "section_no"])
-            .select(key, "section_no", "tag", F.size(words(F.col("text"))).cast("int").alias("n_words"),
-                    "sentiment_compound")
-            .withColumnRenamed("sentiment_compound", "compound"))
+    secs = section_rows(pages, key).withColumn("n_words", F.size(words(F.col("text"))).cast("int"))
+    # The tag and length ride along in the key, so the scores needn't be joined back.
+    scores = score_texts(secs, lexicon, rules, [key, "section_no", "tag", "n_words"], "text", partition=False)
+    return scores.select(key, "section_no", "tag", "n_words", F.col("sentiment_compound").alias("compound"))
 
 
 def section_kind(tag):
@@ -90,6 +89,18 @@ def section_kind(tag):
     return F.trim(F.regexp_replace(F.lower(tag), r"[\s\p{Z}]*[0-9]+.*$", ""))
 
 
+def section_sentiment_by_tag_and_year(songs: DataFrame, sections: DataFrame, kinds: tuple[str, ...] = ("chorus", "verse", "bridge")) -> DataFrame:
+    """(year, kind, n_songs, n_sections, avg_compound) of charted songs (year,
+    lyric_id): a tag's kind is its lower-case form without numbers at its end."""
+    kind = F.regexp_replace(F.lower("tag"), r"[0-9\s\p{Z}]+$", "")
+    per_page = (sections.withColumn("kind", kind).filter(F.col("kind").isin(*kinds)).groupBy("lyric_id", "kind")
+                .agg(F.count("*").alias("n"), F.sum(scaled_long(F.col("compound"), 4)).alias("s")))
+    rows = songs.groupBy("year", "lyric_id").agg(F.count("*").alias("rows"))
+    return (rows.join(per_page, "lyric_id").groupBy("year", "kind")
+            .agg(F.sum("rows").alias("n_songs"), F.sum(F.col("rows") * F.col("n")).alias("n_sections"), F.sum(F.col("rows") * F.col("s")).alias("s"))
+            .select("year", "kind", "n_songs", "n_sections", (F.col("s") / F.col("n_sections") / F.lit(1e4)).alias("avg_compound")))
+
+
 def section_tag_sentiment(sections: DataFrame) -> DataFrame:
     """(kind, n_sections, n_pages, avg_compound, avg_words) per section kind;
     untagged opening sections form the null kind."""

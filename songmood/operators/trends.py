@@ -92,6 +92,28 @@ def top_songs_by_sentiment(songs: DataFrame, k: int = 10) -> DataFrame:
             .select("year", "way.direction", F.col("rank").cast("int").alias("rank"), "entry_id", "title", "artist", "compound"))
 
 
+def sentiment_trend(songs: DataFrame) -> DataFrame:
+    """(region, n_songs, n_years, slope, std_error): the least-squares change of
+    compound per year, by region and over all (null region)."""
+    x, y = F.col("year").try_cast("int"), F.col("sentiment_compound")
+    dated = songs.filter(F.col("year").rlike(r"^[0-9]{4}$")).select("region", x.alias("x"), y.alias("y"))
+    fits = dated.rollup("region").agg(
+        F.count("*").alias("n_songs"), F.countDistinct("x").alias("n_years"), F.regr_slope("y", "x").alias("slope"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"))
+    left = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+    sloped = F.col("n_years") > 1
+    return fits.select("region", "n_songs", "n_years", F.when(sloped, F.col("slope")).alias("slope"),
+                       F.when(sloped & (F.col("n_songs") > 2), F.sqrt(left / (F.col("n_songs") - 2) / F.col("sxx"))).alias("std_error"))
+
+
+def sentiment_by_chart_rank(songs: DataFrame, chart: DataFrame) -> DataFrame:
+    """(year, band, n_songs, avg_compound): songs by their place among all rows
+    of their region and year in ``chart``, which lists the greatest hits first."""
+    place = F.row_number().over(Window.partitionBy("region", "year").orderBy("entry_id"))
+    band = F.when(place <= 10, "top 10").when(place <= 50, "top 50").otherwise("below")
+    return compound_summary(songs.join(chart.select("entry_id", band.alias("band")), "entry_id"), "year", "band")
+
+
 def artist_sentiment_summary(songs: DataFrame) -> DataFrame:
     return (songs.withColumn("artist_key", match_key(F.col("artist"))).groupBy("artist_key").agg(
         F.count("*").alias("n_songs"), F.countDistinct("year").alias("n_years"),

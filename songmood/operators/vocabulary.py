@@ -70,6 +70,19 @@ def top_words_by_year(word_freq: DataFrame, lexicon: DataFrame, k: int = 10) ->
         "year", F.col("rank").cast("int").alias("rank"), "word", "occurrences", "valence")
 
 
+def decade_top_words(chart_songs, pages, key, lexicon, k: int = 10) -> DataFrame:
+    """(decade, rank, word, occurrences, share): the ``k`` most frequent lexicon
+    words of each decade (ties: code-point order) and their share of all its tokens."""
+    dated = (chart_songs.filter(F.col("year").rlike(r"^[0-9]{4}$"))
+             .withColumn("year", F.concat(F.substring("year", 1, 3), F.lit("0s"))))
+    words = year_token_counts(dated, pages, key).join(broadcast_if_small(lexicon.select("token")), "token")
+    w = Window.partitionBy("year").orderBy(F.col("occurrences").desc(), F.col("token"))
+    top = words.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.join(year_token_totals(dated, pages, key), "year").select(
+        F.col("year").alias("decade"), F.col("rank").cast("int").alias("rank"), F.col("token").alias("word"), "occurrences",
+        (F.col("occurrences") / F.col("tokens")).alias("share"))
+
+
 def lexicon_coverage_by_year(chart_songs, pages, key, lexicon) -> DataFrame:
     lex = broadcast_if_small(lexicon.select(F.col("token"), F.lit(True).alias("_known")))
     known = (year_token_counts(chart_songs, pages, key).join(lex, "token")

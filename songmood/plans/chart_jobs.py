@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmood.functions.text import clean_text, has_text
-from songmood.operators import trends, vocabulary
+from songmood.operators import profile, trends, vocabulary
 from songmood.operators.catalog import KEYS, dedupe_catalog, with_keys
 from songmood.operators.chart import accepted_rows, rejected_rows, repeat_chart_songs as repeats
 from songmood.operators.chart import split_bad_rows as flag_bad_rows
@@ -124,6 +124,31 @@ def sentiment_by_decade(spark: SparkSession, root: str) -> DataFrame:
     return trends.sentiment_by_decade(chart_songs(Inputs(spark, root)))
 
 
+def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether charted songs turned more positive over the years, by region and overall."""
+    return trends.sentiment_trend(chart_songs(Inputs(spark, root)))
+
+
+def sentiment_by_chart_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment of each year's biggest hits next to that of lower-ranked songs."""
+    inp = Inputs(spark, root)
+    return trends.sentiment_by_chart_rank(chart_songs(inp), typed_chart(inp.table("chart_entries")))
+
+
+def decade_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent lexicon words in charted lyrics of each decade."""
+    inp = Inputs(spark, root)
+    return vocabulary.decade_top_words(chart_rows_with_lyrics(inp), usable_pages(inp), KEYS, inp.lexicon)
+
+
+def section_sentiment_by_tag_and_year(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sentiment of charted choruses, verses and bridges per chart year."""
+    inp = Inputs(spark, root)
+    songs = accepted_chart(inp).join(usable_pages(inp).select(*KEYS, "lyric_id"), KEYS).select("year", "lyric_id")
+    catalog = inp.table("lyrics_catalog").join(songs.select("lyric_id").distinct(), "lyric_id", "left_semi")
+    return profile.section_sentiment_by_tag_and_year(songs, profile.section_sentiment(catalog, inp.lexicon, inp.rules))
+
+
 def sentiment_change_by_year(spark: SparkSession, root: str) -> DataFrame:
     report = trends.sentiment_summary(chart_songs(Inputs(spark, root)), "year")
     return trends.sentiment_change_by_year(report)
