@@ -49,7 +49,9 @@ def tokens(url: Column, host: Column, path: Column) -> Column:
     marked = lambda mark, parts: F.transform(parts, lambda x: F.concat(F.lit(mark), x))
     parts = F.split(path, r"[/.]+")
     names = F.regexp_extract_all(F.coalesce(url, F.lit("")), F.lit(r"[?&]([^=&#]+)"), F.lit(1))
-    found = F.concat(marked("host:", F.split(host, r"\.")), marked("word:", F.split(host, r"[.-]")), marked("path:", parts), marked("query:", names))
+    # Hyphenated host names count as a whole and by their words.
+    hosts = F.concat(F.split(host, r"\."), F.split(host, r"[.-]"))
+    found = F.concat(marked("host:", hosts), marked("path:", parts), marked("query:", names))
     return F.array_sort(F.array_distinct(F.filter(found, lambda x: ~x.rlike(r":\d*$"))))
 
 
@@ -87,7 +89,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[UrlRule]) -> D
         return parsed.select(*columns, "host", "path", tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
 
     judged = with_tokens(pages, "page_id")
-    learnt = judge_tokens(judged, learn_rules(with_tokens(labelled, "verdict"))).withColumnRenamed("verdict", "learnt")
+    learnt = judge_tokens(judged, learn_rules(with_tokens(labelled, "verdict")).checkpoint()).withColumnRenamed("verdict", "learnt")
     explicit = explicit_rule(F.col("host"), F.col("path"), rules)
     return (judged.join(broadcast_if_small(learnt), "tokens", "left")
             .select("page_id", "host", "path", explicit["rule"].alias("rule"),
