@@ -7,9 +7,6 @@ pairs as a sorted hash array to the shared folder, and one more exchange does
 the same for what the model knows of each word. Scoring tasks map these files
 and look their words up in sorted order; nothing passes through the driver
 but file names and a few totals.
-
-Pairs seen once are not stored. Their share of probability goes to the lower
-order, so probabilities still sum to one.
 """
 
 from __future__ import annotations
@@ -80,8 +77,8 @@ def _store_pairs(folder: str, shards: int):
     def store(table: pa.Table) -> pa.Table:
         before, word = unpacked(table, "before", np.uint64), unpacked(table, "word", np.uint64)
         keys, at, n = _summed(_pair_hash(before, word), unpacked(table, "n", np.uint32).astype(np.int64))
-        before, word, often = before[at], word[at], n > 1
-        name = write_arrays(folder, [keys[often], np.minimum(n[often], 2**32 - 1).astype(np.uint32)])
+        before, word = before[at], word[at]
+        name = write_arrays(folder, [keys, np.minimum(n, 2**32 - 1).astype(np.uint32)])
         stats = np.zeros((2 * len(n), STATS), np.int64)
         stats[:len(n), 0], stats[:len(n), 1] = n, 1
         stats[len(n) + np.arange(len(n)), 1 + np.minimum(n, 3)] = 1
@@ -161,7 +158,7 @@ class BigramModel:
         lose = discounts(self.pair_times)
         total = seen.copy()
         total[of[-2]] = seen[of[-1]]  # texts begin as often as they end
-        rest = np.where(total > 0, (once + lose[2] * twice + lose[3] * often) / np.maximum(total, 1), 1.0)
+        rest = np.where(total > 0, (lose[1] * once + lose[2] * twice + lose[3] * often) / np.maximum(total, 1), 1.0)
         higher = (n - lose[np.minimum(n, 3)])[pair_of] / np.maximum(total, 1)[context]
         score = np.log10(higher + rest[context] * lower[word])
         base = np.log10((seen + 1) / (self.tokens + self.distinct + 1))[word]

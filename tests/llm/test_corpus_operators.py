@@ -149,9 +149,9 @@ def test_bigram_model_matches_plain_counts_and_sums_to_one(spark, docs, texts, n
         follow = {w: k for (v, w), k in pairs.items() if v == context}
         if not follow:
             return lower(word)
-        rest = sum(1 if k == 1 else of_pairs[min(k, 3)] for k in follow.values())
+        rest = sum(of_pairs[min(k, 3)] for k in follow.values())
         n = follow.get(word, 0)
-        return ((n - of_pairs[min(n, 3)] if n > 1 else 0) + rest * lower(word)) / sum(follow.values())
+        return (n - of_pairs[min(n, 3)] + rest * lower(word)) / sum(follow.values())
 
     assert sum(chance(b"w1", w) for w in [*words, "unseen"]) == pytest.approx(1)
     got = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 5 == 3).collect()}
