@@ -6,4 +6,4 @@ model expressed as DataFrame operations, and summarizes the scores over
 time, in batch or on a stream of new releases.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

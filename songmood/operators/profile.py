@@ -27,6 +27,24 @@ def sentiment_profile(pages: DataFrame, lexicon: DataFrame, rules: RuleVocabular
     return song.unionByName(per_word)
 
 
+def sentiment_arc_by_decade(songs: DataFrame, pages: DataFrame, key: list[str], lexicon: DataFrame, rules: RuleVocabulary,
+                            parts: int = 10) -> DataFrame:
+    """(decade, part, words, avg_compound): the words of charted ``songs`` in
+    ``parts`` equal stretches from beginning to end, each word scored alone.
+
+    Pages are summed up once, then weighted by their chart rows."""
+    listed = pages.select(*key, words(F.col("lyrics")).alias("w"))
+    each = listed.select(*key, F.size("w").alias("n"), F.posexplode("w").alias("pos", "word"))
+    part = (F.floor(F.lit(parts) * F.col("pos") / F.col("n")) + 1).cast("int")
+    per_page = (score_words(each, lexicon, rules, [*key, "n"]).groupBy(*key, part.alias("part"))
+                .agg(F.count("*").alias("n"), F.sum(scaled_long(F.col("compound"), 4)).alias("s")))
+    decade = F.concat(F.substring("year", 1, 3), F.lit("0s"))
+    rows = songs.filter(F.col("year").rlike(r"^[0-9]{4}$")).groupBy(*key, decade.alias("decade")).agg(F.count("*").alias("rows"))
+    return (rows.join(per_page, key).groupBy("decade", "part")
+            .agg(F.sum(F.col("rows") * F.col("n")).alias("words"), F.sum(F.col("rows") * F.col("s")).alias("s"))
+            .select("decade", "part", "words", (F.col("s") / F.col("words") / F.lit(1e4)).alias("avg_compound")))
+
+
 def profile_matrix(profile: DataFrame, width: int = 10, key: str = "lyric_id") -> DataFrame:
     """One row per song: p0 (whole song) and p1..p{width} (words by position,
     null past the song's end).  Pivots on position, so repeated words keep

@@ -502,7 +502,7 @@ def score_words(
     words: DataFrame,
     lexicon: DataFrame,
     rules: RuleVocabulary,
-    key: str = "lyric_id",
+    key: str | list[str] = "lyric_id",
 ) -> DataFrame:
     """Compound of each word scored on its own: (key, pos, word, compound).
 
@@ -514,4 +514,4 @@ def score_words(
     v = (F.when(F.col("_tok").isNull() | _isin(F.col("_l0"), rules.boosters.keys()), F.lit(0.0))
          .otherwise(F.coalesce(F.col("val0"), F.lit(0.0))))
     s = _away(v, emphasis(F.col("word")))
-    return w.select(key, "pos", "word", round_half_up(compound_of(s), 4).alias("compound"))
+    return w.select(*([key] if isinstance(key, str) else key), "pos", "word", round_half_up(compound_of(s), 4).alias("compound"))

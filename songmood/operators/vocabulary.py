@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from songmood.functions.numeric import MICRO, to_micro
 from songmood.operators.common import broadcast_if_small
 from songmood.operators.tokens import lower_token_array, token_array
 from songmood.functions.text import words
@@ -153,6 +154,34 @@ def approx_top_words(pages: DataFrame, k: int = 20, max_items: int = 100_000) ->
         F.col("e.item").alias("token"), F.col("e.count").cast("long").alias("est_count"))
 
 
+def lexicon_gap_words(pages: DataFrame, lexicon: DataFrame, rule_terms: DataFrame, reach: int = 3) -> DataFrame:
+    """(token, occurrences, pages, context_words, context_valence): each
+    lower-cased token that neither the lexicon nor the rules know, and the
+    known tokens at most ``reach`` places from it on the same page.
+
+    Known tokens, which are few, report their valence to the tokens around
+    them, so a page's tokens never need to be put in order after a shuffle."""
+    tokens = pages.select(lower_token_array(F.col("lyrics")).alias("t"))
+    nothing = F.lit(0).cast("long")
+
+    def row(token, n, on_page):
+        return F.struct(token.alias("token"), F.lit(n).cast("long").alias("n"), F.lit(on_page).cast("long").alias("p"))
+
+    counted = tokens.select(F.explode(F.concat(
+        F.transform("t", lambda x: row(x, 1, 0)), F.transform(F.array_distinct("t"), lambda x: row(x, 0, 1)))).alias("r")).select(
+        "r.*", nothing.alias("c"), nothing.alias("m"))
+    around = F.transform("t", lambda x, i: F.struct(x.alias("token"), F.array(
+        *(F.when(i + d >= 0, F.get(F.col("t"), i + d)) for d in range(-reach, reach + 1) if d)).alias("near")))
+    known = tokens.select(F.explode(around).alias("a")).select("a.*").join(lexicon.select("token", "valence"), "token")
+    context = known.select(F.explode("near").alias("token"), nothing.alias("n"), nothing.alias("p"), F.lit(1).cast("long").alias("c"),
+                           to_micro(F.col("valence")).alias("m")).filter(F.col("token").isNotNull())
+    sums = counted.unionByName(context).groupBy("token").agg(*(F.sum(x).alias(x) for x in "npcm"))
+    terms = broadcast_if_small(lexicon.select("token").union(rule_terms.select("term")).distinct())
+    return sums.join(terms, "token", "left_anti").select(
+        "token", F.col("n").alias("occurrences"), F.col("p").alias("pages"), F.col("c").alias("context_words"),
+        F.when(F.col("c") > 0, F.col("m") / F.col("c") / F.lit(float(MICRO))).alias("context_valence"))
+
+
 def word_sentiment_contribution_by_year(chart_songs: DataFrame, pages: DataFrame, key: list[str],
                                         lexicon: DataFrame, rules) -> DataFrame:
     """Per chart year and lower-cased token, the summed valence it adds to the
@@ -162,7 +191,6 @@ def word_sentiment_contribution_by_year(chart_songs: DataFrame, pages: DataFrame
     integer millionths, then weighted by the page's chart rows per year.
     Rows with a zero contribution are left out.
     """
-    from songmood.functions.numeric import MICRO, to_micro
     from songmood.operators.sentiment import token_valence
 
     vals = token_valence(pages, lexicon, rules, key, "lyrics", partition=False)

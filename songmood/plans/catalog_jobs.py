@@ -12,7 +12,7 @@ from songmood.functions.text import drop_header_line as header_dropped
 from songmood.functions.text import flatten_lines as flattened
 from songmood.functions.text import strip_section_tags as tags_stripped
 from songmood.operators import catalog as cat
-from songmood.operators import cleaning, profile, sentiment, tokens
+from songmood.operators import cleaning, profile, sentiment, tokens, vocabulary
 from songmood.operators.chart import accepted_rows, assign_song_ids as song_ids
 from songmood.plans.inputs import Inputs
 from songmood.sources.chart import read_chart
@@ -144,3 +144,9 @@ def lexicon_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def section_tag_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mean compound per section kind (chorus, verse, bridge ...) over all found pages."""
     return profile.section_tag_sentiment(section_sentiment(spark, root))
+
+
+def lexicon_gap_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the cleaned pages that the lexicon lacks, and how positive the words around them are."""
+    inp = Inputs(spark, root)
+    return vocabulary.lexicon_gap_words(clean_lyrics(spark, root), inp.lexicon, inp.table("rule_terms"))

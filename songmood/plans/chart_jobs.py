@@ -19,6 +19,7 @@ from songmood.operators.chart import accepted_rows, rejected_rows, repeat_chart_
 from songmood.operators.chart import split_bad_rows as flag_bad_rows
 from songmood.operators.common import broadcast_if_small
 from songmood.operators.sentiment import SCORE_COLUMNS, score_texts
+from songmood.operators.similarity import similar_pages
 from songmood.plans.inputs import Inputs
 from songmood.session import output_dir, source_tag
 from songmood.sources.chart import read_chart as typed_chart
@@ -71,6 +72,11 @@ def _write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def quarantine(chart: DataFrame, tag: str) -> None:
+    """Write the rejected rows of typed chart rows, with their reason, to the quarantine table."""
+    rejected_rows(chart).write.mode("overwrite").parquet(output_dir(chart.sparkSession, "quarantine", "chart_entries", tag))
+
+
 def yearly_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
     """Mean sentiment of charted songs per chart year, from the raw tables.
 
@@ -79,20 +85,16 @@ def yearly_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
     """
     inp = Inputs(spark, root)
     tag = source_tag(root)
-    rejected = rejected_rows(typed_chart(inp.table("chart_entries")))
-    rejected.write.mode("overwrite").parquet(output_dir(spark, "quarantine", "chart_entries", tag))
+    quarantine(typed_chart(inp.table("chart_entries")), tag)
     report = trends.sentiment_summary(chart_songs(inp), "year")
     return _write_table(report, output_dir(spark, "reports", "yearly_sentiment", tag))
 
 
 def split_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every chart row with accepted and reason; rejected rows also go to quarantine."""
-    inp = Inputs(spark, root)
-    rows = flag_bad_rows(typed_chart(inp.table("chart_entries"))).select(
-        "entry_id", "year", "title", "artist", "accepted", "reason")
-    path = output_dir(spark, "quarantine", "chart_entries", source_tag(root))
-    rows.filter(~F.col("accepted")).write.mode("overwrite").parquet(path)
-    return rows
+    chart = typed_chart(Inputs(spark, root).table("chart_entries"))
+    quarantine(chart, source_tag(root))
+    return flag_bad_rows(chart).select("entry_id", "year", "title", "artist", "accepted", "reason")
 
 
 def read_chart(spark: SparkSession, root: str) -> DataFrame:
@@ -141,6 +143,19 @@ def decade_top_words(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary.decade_top_words(chart_rows_with_lyrics(inp), usable_pages(inp), KEYS, inp.lexicon)
 
 
+def sentiment_arc_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """How sentiment moves from the beginning of charted songs to their end, by decade."""
+    inp = Inputs(spark, root)
+    songs = accepted_chart(inp)
+    return profile.sentiment_arc_by_decade(songs, usable_pages(inp, songs), KEYS, inp.lexicon, inp.rules)
+
+
+def recover_missing_lyrics(spark: SparkSession, root: str) -> DataFrame:
+    """The most similar lyrics page for charted songs that the exact lookup misses."""
+    inp = Inputs(spark, root)
+    return similar_pages(accepted_chart(inp), dedupe_catalog(inp.table("lyrics_catalog")))
+
+
 def section_sentiment_by_tag_and_year(spark: SparkSession, root: str) -> DataFrame:
     """Mean sentiment of charted choruses, verses and bridges per chart year."""
     inp = Inputs(spark, root)

@@ -11,18 +11,18 @@ from pyspark.sql import types as T
 from songmood.functions.text import clean_text, has_text
 from songmood.operators import corpus as corp
 from songmood.operators.catalog import KEYS, attach_lyrics, with_keys
-from songmood.operators.chart import accepted_rows, rejected_rows
+from songmood.operators.chart import accepted_rows
 from songmood.operators.playlist import playlist_tracks
 from songmood.operators.sentiment import SCORE_COLUMNS, with_scores
 from songmood.operators.trends import sentiment_summary
-from songmood.plans.chart_jobs import scored_pages
+from songmood.plans.chart_jobs import quarantine, scored_pages
 from songmood.plans.inputs import Inputs
 from songmood.session import output_dir, source_tag
 from songmood.sources.chart import read_chart
 from songmood.sources.corpus import HISTORICAL_YEARS, read_corpus_json, write_corpus_json
 from songmood.sources.corpus import read_corpus as wide_corpus
 from songmood.sources.playlist import distinct_snapshots
-from songmood.sources.search_index import read_bulk_documents
+from songmood.sources.search_index import index_name, index_options, read_bulk_documents
 from songmood.sources.search_index import write_search_index as write_documents
 
 CORPUS_INDEX = "lyrics_sentiment"
@@ -58,10 +58,9 @@ def corpus_duplicate_songs(spark: SparkSession, root: str) -> DataFrame:
     return corp.corpus_duplicate_songs(explode_songs(spark, root))
 
 
-def corpus_songs(inp: Inputs) -> DataFrame:
+def corpus_songs(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     """Surviving chart rows with cleaned lyrics: entry_id, year, title, artist, lyrics."""
-    chart = accepted_rows(read_chart(inp.table("chart_entries")))
-    attached = attach_lyrics(chart, inp.table("lyrics_catalog"))
+    attached = attach_lyrics(accepted_rows(chart), catalog)
     return attached.filter(has_text(F.col("raw_lyrics"))).select(
         "entry_id", "year", "title", "artist", clean_text(F.col("raw_lyrics")).alias("lyrics"))
 
@@ -69,9 +68,9 @@ def corpus_songs(inp: Inputs) -> DataFrame:
 def _built_corpus(spark: SparkSession, root: str, folder: str) -> DataFrame:
     inp = Inputs(spark, root)
     tag = source_tag(root)
-    rejected_rows(read_chart(inp.table("chart_entries"))).write.mode("overwrite").parquet(
-        output_dir(spark, "quarantine", "chart_entries", tag))
-    nested = corp.nest_by_year(corpus_songs(inp), ["entry_id"])
+    chart = read_chart(inp.table("chart_entries"))
+    quarantine(chart, tag)
+    nested = corp.nest_by_year(corpus_songs(chart, inp.table("lyrics_catalog")), ["entry_id"])
     path = output_dir(spark, folder, tag)
     write_corpus_json(nested, path)
     return read_corpus_json(spark, path)
@@ -102,7 +101,7 @@ def _documents(scored: DataFrame) -> DataFrame:
 
 def _publish(spark: SparkSession, docs: DataFrame, id_col: str, folder: str, tag: str) -> str:
     bulk = output_dir(spark, "search_index", folder, tag)
-    write_documents(docs, id_col, CORPUS_INDEX, bulk)
+    write_documents(docs, id_col, index_name(spark, CORPUS_INDEX), bulk, index_options(spark))
     return bulk
 
 

@@ -14,14 +14,14 @@ SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"\{\{(_\w+)\}\}")
 
 
-def _expand(text: str, depth: int = 0) -> str:
+def expand(text: str, depth: int = 0) -> str:
     if depth > 8:
         raise ValueError("fragment includes nest too deeply")
-    return _INCLUDE.sub(lambda m: _expand((SQL_DIR / f"{m.group(1)}.sql").read_text(), depth + 1), text)
+    return _INCLUDE.sub(lambda m: expand((SQL_DIR / f"{m.group(1)}.sql").read_text(), depth + 1), text)
 
 
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL, fragments expanded."""
     if not SQL_DIR.is_dir():
         return {}
-    return {p.stem: _expand(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    return {p.stem: expand(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

@@ -16,7 +16,8 @@ def build_session(app: str = "songmood", master: str | None = None) -> SparkSess
     """A session with the settings the jobs are planned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
-    at run time and splits skewed join partitions; timestamps are UTC.
+    at run time and splits skewed join partitions; timestamps are UTC; the
+    state of streams lies on disk, in RocksDB.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -26,6 +27,8 @@ def build_session(app: str = "songmood", master: str | None = None) -> SparkSess
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 

@@ -52,6 +52,7 @@ def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.schema(CSV_SCHEMA)
            .option("header", "false").option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+           .option("escape", '"')
            .csv(path))
     return read_chart(raw.select(
         F.monotonically_increasing_id().alias("entry_id"),

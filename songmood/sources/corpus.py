@@ -34,9 +34,9 @@ def read_corpus(docs: DataFrame, years: list[str] | None = None) -> DataFrame:
 
     def year_list(y: str):
         songs = F.try_element_at(F.col("corpus"), F.lit(y))
-        return F.transform(songs, lambda s: F.struct(
+        return F.transform(songs, lambda s: F.when(s.isNotNull(), F.struct(
             s["artist"].alias("artist"), s["lyrics"].alias("lyrics"), s["title"].alias("title")
-        )).alias(y)
+        ))).alias(y)
 
     return docs.select("doc_id", *[year_list(y) for y in years])
 

@@ -15,6 +15,19 @@ from pyspark.sql import types as T
 
 ES_FORMAT = "org.elasticsearch.spark.sql"
 
+# Session settings of the live index.  Without a node, documents go to files only.
+INDEX_CONF, NODE_CONF, PORT_CONF = "songmood.index.name", "songmood.index.node", "songmood.index.port"
+
+
+def index_name(spark: SparkSession, default: str = "my_index") -> str:
+    return spark.conf.get(INDEX_CONF, default)
+
+
+def index_options(spark: SparkSession) -> dict[str, str] | None:
+    """Connector options from the session's settings, or None without a node."""
+    node = spark.conf.get(NODE_CONF, None)
+    return {"es.nodes": node, "es.port": spark.conf.get(PORT_CONF, "9200")} if node else None
+
 
 def connector_available(spark: SparkSession) -> bool:
     try:
@@ -41,11 +54,13 @@ def write_search_index(
     """Write ``docs`` as search documents keyed by ``id_col``.
 
     ``bulk_path`` receives the NDJSON bulk files (replacing earlier files
-    there).  When ``es_options`` (``es.nodes``, ``es.port`` ...) are given and
-    the connector is installed, the documents also go to the live index,
-    upserted by id.
+    there).  When ``es_options`` (``es.nodes``, ``es.port`` ...) are given, the
+    documents also go to the live index, upserted by id; that needs the
+    connector.
     """
-    if es_options is not None and connector_available(docs.sparkSession):
+    if es_options is not None:
+        if not connector_available(docs.sparkSession):
+            raise RuntimeError("writing to a live index needs the Elasticsearch Spark connector")
         (docs.write.format(ES_FORMAT).options(**es_options)
          .option("es.resource", index).option("es.mapping.id", id_col)
          .option("es.write.operation", "index").mode("append").save())

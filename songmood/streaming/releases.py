@@ -18,11 +18,11 @@ Spark replays N after a failure; the replay sees the same offsets and the
 same dedupe state, so it writes the same rows.  The running aggregates are
 small (one row per year or day) and are kept as a full copy per version.
 Readers take every batch folder (events, scored), reduce the upsert log by
-key (merge on read), or take the latest state version.
+key (``BatchLog`` folds it now and then), or take the latest state version.
 
 Spark's stateful operators cannot run the batch scorer (it aggregates and
-joins), hence ``foreachBatch``.  For very large id state, configure the
-RocksDB state store provider on the session.
+joins), hence ``foreachBatch``.  ``build_session`` keeps the id state in
+RocksDB, on disk, as it grows with every event.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from songmood.operators.catalog import KEYS, with_keys
 from songmood.operators.sentiment import SCORE_COLUMNS, RuleVocabulary, with_scores
 from songmood.session import output_dir, source_tag
 from songmood.sources.tables import SCHEMAS
+from songmood.streaming.batch_log import BatchLog, committed_versions, table_stream
 
 RELEASE_SCHEMA = SCHEMAS["release_events"]
 
@@ -53,42 +54,15 @@ DAY_STATE = T.StructType([
 ])
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+#: Files in a micro-batch at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+UPSERTS = ("title_key string, artist_key string, w struct<released_at:timestamp,event_id:long,title:string,artist:string,raw_lyrics:string>, "
+           "versions long")
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids N of ``folder/batch_id=N`` folders whose write completed."""
-    p, fs = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def release_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Release events read as a stream with the declared schema, in file order.
-
-    ``path`` is a folder of Parquet files or a single Parquet file."""
-    reader = spark.readStream.schema(RELEASE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, path):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+def merge_upserts(log: DataFrame) -> DataFrame:
+    """The latest release of each song and how many there were."""
+    return log.groupBy(*KEYS).agg(F.max("w").alias("w"), F.sum("versions").alias("versions"))
 
 
 def utc_year(ts: Column, session_tz: str) -> Column:
@@ -107,7 +81,7 @@ class ReleasePipeline:
     """
 
     def __init__(self, spark: SparkSession, source: str, out: str, lexicon: DataFrame,
-                 rules: RuleVocabulary, max_files_per_trigger: int | None = None):
+                 rules: RuleVocabulary, max_files_per_trigger: int = FILES_PER_BATCH):
         self.spark = spark
         self.source = source
         self.out = out.rstrip("/")
@@ -115,6 +89,7 @@ class ReleasePipeline:
         self.rules = rules
         self.max_files_per_trigger = max_files_per_trigger
         self.tz = spark.conf.get("spark.sql.session.timeZone")
+        self.upserts = BatchLog(spark, self.path("upserts"), UPSERTS, merge_upserts)
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -122,7 +97,7 @@ class ReleasePipeline:
     # -- the streaming query -------------------------------------------------
 
     def start(self, available_now: bool = True):
-        events = release_stream(self.spark, self.source, self.max_files_per_trigger).dropDuplicates(["event_id"])
+        events = table_stream(self.spark, self.source, RELEASE_SCHEMA, self.max_files_per_trigger).dropDuplicates(["event_id"])
         writer = (events.writeStream.foreachBatch(self._process_batch)
                   .option("checkpointLocation", self.path("checkpoint")))
         if available_now:
@@ -144,7 +119,7 @@ class ReleasePipeline:
             scored = with_scores(songs, self.lexicon, self.rules, "event_id", "lyrics").persist()
             try:
                 self._write(scored.drop("arrived_at"), "scored", batch_id)
-                self._write(self._upserts(batch), "upserts", batch_id)
+                self.upserts.write(self._upserts(batch), batch_id)
                 self._advance_year_state(scored, batch_id)
                 self._advance_day_state(scored, batch_id)
             finally:
@@ -203,11 +178,7 @@ class ReleasePipeline:
         return df.select("event_id", "released_at", "year", "title", "artist", "lyrics", *SCORE_COLUMNS)
 
     def latest_releases(self) -> DataFrame:
-        log = self._all_batches("upserts")
-        if log is None:
-            return self.spark.createDataFrame([], latest_schema())
-        return (log.groupBy(*KEYS).agg(F.max("w").alias("w"), F.sum("versions").alias("versions"))
-                .select(*KEYS, "w.event_id", "w.released_at", "w.title", "w.artist", "w.raw_lyrics", "versions"))
+        return self.upserts.read().select(*KEYS, "w.event_id", "w.released_at", "w.title", "w.artist", "w.raw_lyrics", "versions")
 
     def _latest_state(self, name: str, schema: T.StructType) -> DataFrame:
         versions = committed_versions(self.spark, self.path(name))
@@ -235,14 +206,6 @@ def scored_schema() -> T.StructType:
         *[T.StructField(c, T.DoubleType()) for c in SCORE_COLUMNS]])
 
 
-def latest_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("title_key", T.StringType()), T.StructField("artist_key", T.StringType()),
-        T.StructField("event_id", T.LongType()), T.StructField("released_at", T.TimestampType()),
-        T.StructField("title", T.StringType()), T.StructField("artist", T.StringType()),
-        T.StructField("raw_lyrics", T.StringType()), T.StructField("versions", T.LongType())])
-
-
 def pipeline_for(spark: SparkSession, root: str) -> ReleasePipeline:
     """The release pipeline of a tables folder, run up to the data available now."""
     from songmood.plans.inputs import Inputs
