@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from songmood.functions.numeric import MICRO, round_half_up, to_micro
 from songmood.functions.text import count_char, is_upper
+from songmood.operators.common import broadcast_if_small
 from songmood.operators.tokens import lower_token_array, split_on_space, strip_edge_marks, token_of_word
+from songmood.session import checkpoint_dir
 
 # Rule constants of the method.
 CAPS_INCREMENT = 0.733   # an upper-case word among mixed-case text
@@ -51,72 +53,43 @@ BUT = "but"
 
 SCORE_COLUMNS = ["sentiment_neg", "sentiment_neu", "sentiment_pos", "sentiment_compound"]
 
-MAX_RULE_TERMS = 10_000
-
 
 @dataclass(frozen=True)
 class RuleVocabulary:
-    """Word lists of the context rules.
+    """Word lists of the context rules, as tables that scoring joins.
 
-    ``boosters`` maps each single-word booster or dampener to its weight
-    (positive for boosters, negative for dampeners); ``phrases`` holds the
-    multi-word ones; ``negators`` the negating words; ``idioms`` maps a
-    phrase to the valence that replaces the word's own.
+    ``words`` has the single words: ``token``, its ``weight`` if it is a booster
+    (positive) or dampener (negative), and ``negator``.  ``phrases`` has the
+    longer terms by their first word, ``token``: a list ``starts`` of each
+    ``phrase``, the valence ``idiom`` that replaces the word's own, and
+    ``modifier`` for a booster or dampener of several words.
     """
 
-    boosters: dict[str, float] = field(default_factory=dict)
-    phrases: frozenset[str] = frozenset()
-    negators: frozenset[str] = frozenset()
-    idioms: dict[str, float] = field(default_factory=dict)
+    words: DataFrame
+    phrases: DataFrame
+    _known: dict[DataFrame, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def from_table(cls, rule_terms: DataFrame) -> "RuleVocabulary":
-        """Build the vocabulary from a (term, kind, weight) table.
-
-        The table is configuration, a few dozen rows; its size is checked
-        before it is brought to the driver to build the rule expressions.
-        """
-        rows = rule_terms.select("term", "kind", "weight").limit(MAX_RULE_TERMS + 1).collect()
-        if len(rows) > MAX_RULE_TERMS:
-            raise ValueError(f"rule vocabulary exceeds {MAX_RULE_TERMS} terms")
-        boosters, phrases, negators, idioms = {}, set(), set(), {}
-        for r in rows:
-            if r.term is None or r.kind is None:
-                continue
-            if r.kind in ("booster", "dampener"):
-                if " " in r.term:
-                    phrases.add(r.term)
-                else:
-                    boosters[r.term] = float(r.weight)
-            elif r.kind == "negator":
-                negators.add(r.term)
-            elif r.kind == "idiom":
-                idioms[r.term] = float(r.weight)
-        return cls(boosters, frozenset(phrases), frozenset(negators), idioms)
-
-
-def _lookup(c: Column, table: dict[str, float]) -> Column:
-    """Value of ``c`` in a small literal table, or null."""
-    if not table:
-        return F.lit(None).cast("double")
-    pairs = []
-    for k in sorted(table):
-        pairs += [F.lit(k), F.lit(float(table[k]))]
-    return F.try_element_at(F.create_map(*pairs), c)
-
-
-def _isin(c: Column, values) -> Column:
-    values = sorted(values)
-    return c.isin(values) if values else F.lit(False)
-
-
-def lexicon_side(lexicon: DataFrame) -> DataFrame:
-    """The (token, valence) columns of the lexicon.
-
-    Pass a lexicon prepared with ``broadcast_if_small`` (as ``Inputs.lexicon``
-    does) to broadcast it after one size check; otherwise Spark decides from
-    its size statistics, falling back to a shuffle join for a large one."""
-    return lexicon.select("token", "valence")
+        """Split a (term, kind, weight) table into words and phrases."""
+        weight = F.col("weight").cast("double")
+        modifier, idiom = F.col("kind").isin("booster", "dampener"), F.col("kind") == "idiom"
+        terms = rule_terms.filter(F.col("term").isNotNull() & (modifier | idiom | (F.col("kind") == "negator")))
+        single = (terms.filter(~F.col("term").contains(" ") & ~idiom).groupBy(F.col("term").alias("token"))
+                  .agg(F.max(F.when(modifier, weight)).alias("weight"), F.max(F.col("kind") == "negator").alias("negator")))
+        longer = (terms.filter(F.col("term").contains(" ")).groupBy(F.col("term").alias("phrase"))
+                  .agg(F.max(F.when(idiom, weight)).alias("idiom"), F.max(modifier).alias("modifier")))
+        first = F.lower(F.substring_index("phrase", " ", 1))
+        return cls(single, longer.groupBy(first.alias("token")).agg(F.collect_list(F.struct("phrase", "idiom", "modifier")).alias("starts")))
+
+    def known(self, lexicon: DataFrame) -> DataFrame:
+        """(token, valence, weight, negator, starts) of all words that the lexicon
+        or the rules know, written once for each lexicon."""
+        if lexicon not in self._known:
+            checkpoint_dir(lexicon.sparkSession)
+            both = lexicon.select("token", "valence").join(self.words, "token", "full").join(self.phrases, "token", "full")
+            self._known[lexicon] = broadcast_if_small(both.checkpoint())
+        return self._known[lexicon]
 
 
 def emphasis(text: Column) -> Column:
@@ -189,28 +162,24 @@ def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
     )
 
 
-def _with_lexicon(tokens: DataFrame, lex: DataFrame, known_only: bool) -> DataFrame:
-    """Valence of each token and lexicon membership of its three predecessors.
+def _with_known(tokens: DataFrame, known: DataFrame, known_only: bool) -> DataFrame:
+    """What the lexicon and the rules say of each token and its three predecessors.
 
-    The four lookups probe the same broadcast (token, valence) relation.
     ``known_only`` keeps only tokens of the lexicon, and each song's first row
     so that no song is lost: the others score 0 whatever stands around them."""
-    out = tokens.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
+    out = tokens.join(known.select(F.col("token").alias("_l0"), F.col("valence").alias("val0"), F.col("weight").alias("_b0"),
+                                    F.col("starts").alias("_s0")), "_l0", "left")
     if known_only:
         out = out.filter(F.col("val0").isNotNull() | (F.coalesce("i", F.lit(1)) == 1))
     for d in (1, 2, 3):
-        lk = f"_l{d}"
-        out = out.join(lex.select(F.col("token").alias(lk), F.col("valence").alias(f"_v{d}")), lk, "left")
-    flags = [F.when(F.col(f"_v{d}").isNotNull(), F.lit(True)).alias(f"in{d}") for d in (1, 2, 3)]
+        out = out.join(known.select(F.col("token").alias(f"_l{d}"), F.col("valence").isNotNull().alias(f"_v{d}"),
+                                    F.col("weight").alias(f"_b{d}"), F.col("negator").alias(f"_n{d}"),
+                                    F.col("starts").alias(f"_s{d}")), f"_l{d}", "left")
+    flags = [F.when(F.col(f"_v{d}"), F.lit(True)).alias(f"in{d}") for d in (1, 2, 3)]
     return out.select(*[c for c in out.columns if not c.startswith("_v")], *flags)
 
 
-def _negated(word: Column, rules: RuleVocabulary) -> Column:
-    lw = F.lower(word)
-    return _isin(lw, rules.negators) | lw.contains("n't")
-
-
-def _rule_valence(t: DataFrame, rules: RuleVocabulary) -> DataFrame:
+def _rule_valence(t: DataFrame) -> DataFrame:
     """Apply the context rules to each token row, giving ``v`` (rules 2-6).
 
     One projection computes every fact about the token and its neighbours;
@@ -222,35 +191,32 @@ def _rule_valence(t: DataFrame, rules: RuleVocabulary) -> DataFrame:
     low = {d: F.col(f"_l{d}") for d in (1, 2, 3)}
     skip = (
         F.col("val0").isNull()
-        | _isin(F.col("_l0"), rules.boosters.keys())
+        | F.col("_b0").isNotNull()
         | ((F.col("_l0") == KIND) & (F.col("_ln1") == OF))
     )
     never2 = (p[2] == NEVER) & p[1].isin(*SO_THIS)
     never3 = ((p[3] == NEVER) & p[2].isin(*SO_THIS)) | p[1].isin(*SO_THIS)
-    # Most tokens are not in the lexicon; the lookups below run only for
-    # tokens that score and for neighbours that can act.  Those two tests are
-    # materialized first, so each gated fact reads a column instead of
-    # repeating the test.
+    # Phrases are looked up only for tokens that score and whose neighbours can
+    # act.  Those two tests are materialized first, so each gated fact reads a
+    # column instead of repeating the test.
     t = t.withColumn("_skip", skip)
     t = t.select(*t.columns, *[(~F.col("_skip") & p[d].isNotNull() & F.col(f"in{d}").isNull()).alias(f"_open{d}")
                                for d in (1, 2, 3)])
     open_ = {d: F.col(f"_open{d}") for d in (1, 2, 3)}
     facts = [
-        *[F.when(open_[d] & _isin(low[d], rules.boosters.keys()), _lookup(low[d], rules.boosters)).alias(f"_w{d}")
-          for d in (1, 2, 3)],
-        *[F.when(open_[d] & _isin(low[d], rules.boosters.keys()), cap & is_upper(p[d])).alias(f"_up{d}")
-          for d in (1, 2, 3)],
-        *[F.when(open_[d], _isin(low[d], rules.negators) | low[d].contains("n't")).alias(f"_neg{d}")
-          for d in (1, 2, 3)],
+        *[F.when(open_[d], F.col(f"_b{d}")).alias(f"_w{d}") for d in (1, 2, 3)],
+        *[F.when(open_[d] & F.col(f"_b{d}").isNotNull(), cap & is_upper(p[d])).alias(f"_up{d}") for d in (1, 2, 3)],
+        *[F.when(open_[d], F.coalesce(f"_n{d}", F.lit(False)) | low[d].contains("n't")).alias(f"_neg{d}") for d in (1, 2, 3)],
         F.when(open_[2] & never2, F.lit(1.5)).alias("_never2"),
         F.when(open_[3] & never3, F.lit(1.25)).alias("_never3"),
-        F.when(open_[3], _idiom_value(rules)).alias("_idiom"),
-        F.when(open_[3], _phrase_before(rules)).alias("_phrase"),
+        F.when(open_[3], F.coalesce(*(_phrase_at(place)["idiom"] for place in IDIOM_PLACES))).alias("_idiom"),
+        F.when(open_[3], F.coalesce(*(F.when(_phrase_at(place)["modifier"], F.lit(True)) for place in MODIFIER_PLACES))).alias("_phrase"),
         (open_[1] & (low[1] == LEAST)
          & F.when(p[2].isNotNull(), ~low[2].isin(*LEAST_EXCEPTIONS)).otherwise(F.lit(True))).alias("_least"),
         (~F.col("_skip") & cap & is_upper(tok)).alias("_up0"),
     ]
-    keep = [c for c in t.columns if c not in ("p1", "p2", "p3", "n1", "n2", "_l1", "_l2", "_l3", "_ln1", "_l0")]
+    keep = [c for c in t.columns if c not in ("p1", "p2", "p3", "n1", "n2", "_l1", "_l2", "_l3", "_ln1", "_l0",
+                                               "_b0", "_b1", "_b2", "_b3", "_n1", "_n2", "_n3", "_s0", "_s1", "_s2", "_s3")]
     t = t.select(*keep, *facts)
     keep = [c for c in keep if not c.startswith("_open") and c != "_skip"] + ["_skip", "_open1", "_open2", "_open3"]
 
@@ -278,39 +244,18 @@ def _rule_valence(t: DataFrame, rules: RuleVocabulary) -> DataFrame:
     return t.select(*keep, F.when(least, v * NEGATION_SCALAR).otherwise(v).alias("v"))
 
 
-def _phrase_lookup(parts: list[Column], table: dict[str, float]) -> Column:
-    """Value in ``table`` of the phrase made of ``parts`` joined by spaces, or
-    null.  A hash-set test on the first and last word runs before the words
-    are concatenated, so most tokens skip the concatenation."""
-    n = len(parts)
-    same_len = [k.split(" ") for k in table if len(k.split(" ")) == n]
-    if not same_len:
-        return F.lit(None).cast("double")
-    gate = _isin(parts[0], {w[0] for w in same_len}) & _isin(parts[-1], {w[-1] for w in same_len})
-    pieces = [parts[0]]
-    for part in parts[1:]:
-        pieces += [F.lit(" "), part]
-    phrase = F.concat(*pieces)
-    return F.when(gate, _lookup(phrase, {k: v for k, v in table.items() if len(k.split(" ")) == n}))
-
-
-def _idiom_value(rules: RuleVocabulary) -> Column:
-    """Valence of an idiom around the token, the later checks overriding the
-    earlier: ending at the token or lying before it (first match of five),
-    then starting at it (two words, then three)."""
-    tok, p1, p2, p3, n1, n2 = (F.col(c) for c in ("tok", "p1", "p2", "p3", "n1", "n2"))
-    before = [[p1, tok], [p2, p1, tok], [p2, p1], [p3, p2, p1], [p3, p2]]
-    after1 = F.when(n1.isNotNull(), _phrase_lookup([tok, n1], rules.idioms))
-    after2 = F.when(n2.isNotNull(), _phrase_lookup([tok, n1, n2], rules.idioms))
-    return F.coalesce(after2, after1, *[_phrase_lookup(x, rules.idioms) for x in before])
-
-
-def _phrase_before(rules: RuleVocabulary) -> Column:
-    """A two-word booster or dampener phrase in the three tokens before."""
-    p1, p2, p3 = F.col("p1"), F.col("p2"), F.col("p3")
-    table = {k: 1.0 for k in rules.phrases}
-    found = F.coalesce(_phrase_lookup([p3, p2], table), _phrase_lookup([p2, p1], table))
-    return found.isNotNull()
+#: Where a phrase may stand around the token, in the order in which the rules
+#: take an idiom's value: starting at the token, ending at it, or before it.
+IDIOM_PLACES = (("tok", "n1", "n2"), ("tok", "n1"), ("p1", "tok"), ("p2", "p1", "tok"), ("p2", "p1"), ("p3", "p2", "p1"), ("p3", "p2"))
+MODIFIER_PLACES = (("p3", "p2"), ("p2", "p1"))
+
+
+def _phrase_at(place: tuple[str, ...]) -> Column:
+    """The rules' entry for the phrase that stands at ``place``, or null.  Few
+    words start a phrase, so most tokens end with the first test."""
+    starts = F.col("_s0" if place[0] == "tok" else f"_s{place[0][1]}")
+    phrase = F.concat(*[part for name in place for part in (F.lit(" "), F.col(name))][1:])
+    return F.when(starts.isNotNull(), F.get(F.filter(starts, lambda x: x["phrase"] == phrase), 0))
 
 
 def token_valence(
@@ -365,7 +310,7 @@ def _token_rows(df, lexicon, rules, keys, text, partition, known_only) -> DataFr
     if partition:
         base = song_partitions(base, keys)
     toks = _song_context(base, keys, text)
-    return _rule_valence(_with_lexicon(toks, lexicon_side(lexicon), known_only), rules)
+    return _rule_valence(_with_known(toks, rules.known(lexicon), known_only))
 
 
 def _aggregate_scores(t: DataFrame, keys: list[str], group: list[str]) -> DataFrame:
@@ -483,7 +428,7 @@ def score_plain(
     booster/dampener word); emphasis and totals as in ``score_texts``.
     """
     base = song_partitions(df.select(key, text), [key])
-    lex = lexicon_side(lexicon)
+    known = rules.known(lexicon).select(F.col("token").alias("_l0"), F.col("valence").alias("val0"), F.col("weight").alias("_b0"))
     per_song = base.select(
         key,
         emphasis(F.col(text)).alias("_e"),
@@ -493,8 +438,8 @@ def score_plain(
     toks = per_song.select(
         key, "_e", "_null", F.size("_toks").alias("_n"), F.lit(0).alias("but_i"), F.posexplode_outer("_toks").alias("i", "_l0"),
     ).withColumn("tok", F.col("_l0"))
-    toks = toks.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
-    v = F.when(_isin(F.col("_l0"), rules.boosters.keys()), F.lit(0.0)).otherwise(F.coalesce("val0", F.lit(0.0)))
+    toks = toks.join(known, "_l0", "left")
+    v = F.when(F.col("_b0").isNotNull(), F.lit(0.0)).otherwise(F.coalesce("val0", F.lit(0.0)))
     return _aggregate_scores(toks.withColumn("v", v), [key], [key, "tok"])
 
 
@@ -508,10 +453,10 @@ def score_words(
 
     No context applies.  Narrow: one broadcast hash join, no shuffle.
     """
-    lex = lexicon_side(lexicon)
+    known = rules.known(lexicon).select(F.col("token").alias("_l0"), F.col("valence").alias("val0"), F.col("weight").alias("_b0"))
     w = words.withColumn("_tok", token_of_word(F.col("word"))).withColumn("_l0", F.lower("_tok"))
-    w = w.join(lex.select(F.col("token").alias("_l0"), F.col("valence").alias("val0")), "_l0", "left")
-    v = (F.when(F.col("_tok").isNull() | _isin(F.col("_l0"), rules.boosters.keys()), F.lit(0.0))
+    w = w.join(known, "_l0", "left")
+    v = (F.when(F.col("_tok").isNull() | F.col("_b0").isNotNull(), F.lit(0.0))
          .otherwise(F.coalesce(F.col("val0"), F.lit(0.0))))
     s = _away(v, emphasis(F.col("word")))
     return w.select(*([key] if isinstance(key, str) else key), "pos", "word", round_half_up(compound_of(s), 4).alias("compound"))

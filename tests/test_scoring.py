@@ -123,3 +123,9 @@ def test_lexicon_is_broadcast_and_songs_shuffle_once(spark, lexicon, rules):
     assert "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rule_vocabulary_has_no_size_limit(spark, lexicon):
+    terms = spark.range(20_000).selectExpr("concat('quite', id) term", "'booster' kind", "0.293D weight")
+    got = _scores(spark, lexicon, RuleVocabulary.from_table(terms), ["quite19999 happy now"])
+    assert got[0].sentiment_compound == 0.6478
