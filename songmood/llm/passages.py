@@ -4,9 +4,9 @@ Every window of consecutive words gets a Rabin-Karp hash, and Spark finds for
 each the smallest document id that has it. To keep the shuffle small, windows
 travel in runs: equal windows contain the same smallest 8-word hash, so that
 hash (the anchor) picks the shard, and the run's windows follow as 32-bit
-hashes which only have to differ under the same anchor. Within a task each
-window is sent once, whatever number of documents repeat it; the others lose
-to the smaller id already there. Repeated windows merge into intervals.
+hashes which only have to differ under the same anchor. Within a task only the
+smallest document that has a window sends it, from every place where it stands;
+the others lose to that id already there. Repeated windows merge into intervals.
 """
 
 from __future__ import annotations
@@ -47,12 +47,12 @@ def _spans(doc, text_key, start, window: int) -> dict[str, np.ndarray]:
 
 
 def _beaten(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(entries whose key also stands under a smaller doc, one entry of the smallest doc per key)."""
+    """(entries whose key also stands under a smaller doc, all others)."""
     order = np.lexsort((doc, key))
     key, doc = key[order], doc[order]
     new = np.append(True, key[1:] != key[:-1])[:len(key)]
     least = doc[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-    return order[doc > least], order[new]
+    return order[doc > least], order[doc == least]
 
 
 def _send_windows(window: int, anchor: int, shards: int):

@@ -129,6 +129,15 @@ def test_passages_of_earlier_documents_go(docs, texts, nothing, window):
     assert passages.without_repeated_passages(nothing).count() == 0
 
 
+def test_every_copy_of_a_passage_goes_if_the_earlier_document_is_elsewhere(spark):
+    rng = random.Random(8)
+    passage, own = prose(rng, 60), [prose(rng, 70) for _ in range(3)]
+    rows = [(1, passage), (2, " ".join([own[0], passage, own[1], passage, own[2]]))]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in passages.without_repeated_passages(docs).collect()}
+    assert got == {1: passage, 2: " ".join(own)}
+
+
 def test_bigram_model_matches_plain_counts_and_sums_to_one(spark, docs, texts, nothing):
     tokens = {i: split((t or "").encode().lower().decode()) + [None] for i, t in texts.items()}
     held_out = {i: i % 5 == 3 for i in tokens}
