@@ -3,8 +3,10 @@
 Every window of consecutive words gets a Rabin-Karp hash, and Spark finds for
 each the smallest document id that has it. To keep the shuffle small, windows
 travel in runs: equal windows contain the same smallest 8-word hash, so that
-hash (the anchor) picks the shard, and the run's windows follow as 32-bit
-hashes which only have to differ under the same anchor. Within a task only the
+hash (the anchor) picks the shard, and the run's windows follow as 64-bit
+hashes. Anchors with a large share of all windows, such as a line that many
+documents have, are found first; their windows are dealt out one by one, by
+their own hashes, so that no task gets them all. Within a task only the
 smallest document that has a window sends it, from every place where it stands;
 the others lose to that id already there. Repeated windows merge into intervals.
 """
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmood.llm.words import mix, shard_of, sharded, unpacked, window_hashes, word_hashes, words_of
+from songmood.llm.words import Words, arrow_rows, mix, shard_of, sharded, unpacked, window_hashes, word_hashes, words_of
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8
@@ -55,30 +57,57 @@ def _beaten(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[doc > least], order[doc == least]
 
 
-def _send_windows(window: int, anchor: int, shards: int):
+def _anchored(w: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, anchor, hash) of every window that lies within one text."""
+    if len(w.start) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    text_of, hashes = w.text_of, word_hashes(w)
+    at = np.flatnonzero(text_of[:len(text_of) - window + 1] == text_of[window - 1:])
+    return at, _sliding_min(mix(window_hashes(hashes, anchor)), window - anchor + 1)[at], mix(window_hashes(hashes, window)[at])
+
+
+def _common_anchors(docs: DataFrame, window: int, anchor: int, shards: int) -> np.ndarray:
+    """The anchors with so many windows that they would fill a good part of a shard.
+
+    An anchor with a share of all windows has that share in some slice at least,
+    so each slice only reports those, and its number of windows under null.
+    """
+    parts = 4 * shards
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in words_of(batch["text"]):
+                anchors, n = np.unique(_anchored(w, window, anchor)[1], return_counts=True)
+                often = n * parts >= n.sum()
+                yield arrow_rows(anchor=pa.array([None, *anchors[often].view(np.int64).tolist()], pa.int64()),
+                                 n=pa.array([int(n.sum()), *n[often].tolist()], pa.int64()))
+
+    counted = docs.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    most = counted.orderBy(F.desc("n"), F.col("anchor").asc_nulls_first()).limit(parts + 1).collect()
+    return np.array([r.anchor for r in most if r.anchor is not None and r.n * parts >= most[0].n], np.int64).view(np.uint64)
+
+
+def _send_windows(window: int, anchor: int, shards: int, common: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, text_keys = batch["doc"].to_numpy(), batch["text_key"].to_numpy()
             for w in words_of(batch["text"]):
-                at = np.flatnonzero(w.text_of[:len(w.start) - window + 1] == w.text_of[window - 1:]) if len(w.start) >= window else []
+                at, anchors, whole = _anchored(w, window, anchor)
                 if not len(at):
                     continue
-                hashes = word_hashes(w)
-                anchors = _sliding_min(mix(window_hashes(hashes, anchor)), window - anchor + 1)[at]
                 row = w.first_row + w.text_of[at]
                 start = at - w.bounds[w.text_of[at]]
-                whole = mix(window_hashes(hashes, window)[at] ^ anchors)
                 beaten, least = _beaten(whole, docs[row])
                 least.sort()
                 spans = _spans(docs[row[beaten]], text_keys[row[beaten]], start[beaten], window)
                 anchors, row, start, whole = anchors[least], row[least], start[least], whole[least]
-                new = np.append(True, (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1))
+                shard = shard_of(mix(np.where(np.isin(anchors, common), whole, anchors)), shards)
+                new = np.append(True, (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1) | (shard[1:] != shard[:-1]))
                 first = np.flatnonzero(new)
-                shard = shard_of(mix(anchors), shards)
                 runs = sharded(shard[first], {
                     "anchor": anchors[first], "doc": docs[row[first]], "text_key": text_keys[row[first]],
                     "start": start[first].astype(np.int32), "length": np.diff(np.append(first, len(new))).astype(np.int32)})
-                hashed = sharded(shard, {"windows": whole.astype(np.uint32)})
+                hashed = sharded(shard, {"windows": whole})
                 beaten = sharded(shard_of(mix(spans["doc"].view(np.uint64)), shards), {f"beaten_{k}": v for k, v in spans.items()})
                 yield from _as_rows(runs, hashed, beaten)
 
@@ -102,7 +131,7 @@ def _compare_windows(window: int):
         settled = {k: unpacked(table, f"beaten_{k}", t) for k, t in (("doc", np.int64), ("text_key", np.int64), ("start", np.int32), ("stop", np.int32))}
         anchor = unpacked(table, "anchor", np.uint64)
         length = unpacked(table, "length", np.int32).astype(np.int64)
-        windows = unpacked(table, "windows", np.uint32)
+        windows = unpacked(table, "windows", np.uint64)
         # Most anchors stand in a single run and need no comparison.
         order = np.argsort(anchor)
         same = np.diff(anchor[order], prepend=~anchor[order[:1]], append=~anchor[order[-1:]]) == 0
@@ -112,7 +141,7 @@ def _compare_windows(window: int):
         of_run = np.repeat(run, count)
         windows = windows[np.repeat((np.cumsum(length) - length)[run], count) + inside]
         doc = unpacked(table, "doc", np.int64)[of_run]
-        beaten, _ = _beaten(mix(anchor[of_run]) ^ windows, doc)
+        beaten, _ = _beaten(windows, doc)
         spans = _spans(doc[beaten], unpacked(table, "text_key", np.int64)[of_run][beaten],
                        (unpacked(table, "start", np.int32)[of_run] + inside)[beaten], window)
         return pa.table({k: np.concatenate([settled[k], spans[k]]) for k in settled})
@@ -126,7 +155,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     of a document may overlap. ``text_key`` tells apart rows that share an id."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(*_keys(), "text")
-    sent = keyed.mapInArrow(_send_windows(window, min(ANCHOR_WORDS, window), shards),
+    anchor = min(ANCHOR_WORDS, window)
+    sent = keyed.mapInArrow(_send_windows(window, anchor, shards, _common_anchors(keyed, window, anchor, shards)),
                             "shard int, " + ", ".join(f"{c} binary" for c in COLUMNS))
     return sent.groupBy("shard").applyInArrow(_compare_windows(window), SPANS)
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from songmood.llm import (
     decontamination, language_model, licenses, main_text, near_duplicates, packing, passages, repetition, sharding, url_rules,
 )
 from songmood.llm.license_rules import signature_rules
+from songmood.llm.words import mix, window_hashes, word_hashes, words_of
 
 WORDS = [f"w{k}" for k in range(60)] + ["été", "The,", "naïve"]
 
@@ -138,6 +140,22 @@ def test_every_copy_of_a_passage_goes_if_the_earlier_document_is_elsewhere(spark
     assert got == {1: passage, 2: " ".join(own)}
 
 
+def test_a_line_that_many_documents_have_costs_no_other_text_and_no_single_task(spark):
+    rng = np.random.default_rng(4)
+    candidates = [str(x) for x in rng.integers(0, 10**6, 300_000)]
+    (w,) = words_of(pa.array([" ".join(candidates)]))
+    least = int(np.argmin(mix(window_hashes(word_hashes(w), 8))))
+    line = " ".join(candidates[least:least + 8])
+    side = lambda seed: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(42)), lambda k: F.xxhash64("doc_id", k, F.lit(seed)).cast("string")), " ")
+    docs = spark.range(12_000, numPartitions=8).select(F.col("id").alias("doc_id"))
+    docs = docs.select("doc_id", F.concat_ws(" ", side(1), F.lit(line), side(2)).alias("text")).cache()
+    assert passages.without_repeated_passages(docs).agg(F.sum("n_removed")).first()[0] == 0
+    common = passages._common_anchors(docs, 50, 8, 8)
+    assert len(common) == 1
+    batch = pa.RecordBatch.from_pydict({"doc": [1], "text_key": [1], "text": [docs.first().text]})
+    assert len({s for b in passages._send_windows(50, 8, 8, common)([batch]) for s in b["shard"].to_pylist()}) > 4
+
+
 def test_bigram_model_matches_plain_counts_and_sums_to_one(spark, docs, texts, nothing):
     tokens = {i: split((t or "").encode().lower().decode()) + [None] for i, t in texts.items()}
     held_out = {i: i % 5 == 3 for i in tokens}
