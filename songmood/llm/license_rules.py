@@ -21,7 +21,7 @@ class Rule(NamedTuple):
 
 #: (label, keyword, SPDX tag, name). A space in a name stands for any white space.
 LICENSES = [
-    ("mit", "mit", r"MIT", r"(?:MIT|Expat) licen[cs]e"),
+    ("mit", "licen", r"MIT", r"(?:MIT|Expat) licen[cs]e"),
     ("mit-0", "mit", r"MIT-0", r"MIT no attribution(?: licen[cs]e)?"),
     ("apache", "apache", r"Apache-\d\.\d", r"apache (?:software )?licen[cs]e"),
     ("apache-2.0", "apache", r"Apache-2\.0", r"apache (?:software )?licen[cs]e,?(?: version)? (?:v\.? ?)?2(?:\.0)?"),

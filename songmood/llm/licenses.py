@@ -17,7 +17,9 @@ from songmood.llm.license_rules import Rule, signature_rules
 #: Letters, digits and everything beyond ASCII make words.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GATE = r"(?i)licen[cs]e|spdx|copyright|public domain|creativecommons|proprietary|permission|redistribut|\bCC0\b"
+#: Every signature rule and phrase needs one of these.
+GATE = (r"(?i)licen[cs]e|GPL|clause\s+BSD|CC0|creative\s*commons|no\s+attribution|public\s+domain|proprietary|rights\s+reserved"
+        r"|permission|redistribution|endorse|advertising\s+materials|held\s+liable")
 #: Phrases that always count, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 BASE_CONFIDENCE = 0.6
@@ -70,7 +72,10 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     """
     phrase = "(?i)(?<!{w})(?:{p})(?!{w})".format(w=WORD, p="|".join(p.replace(" ", GAP) for p in PHRASES))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumns({"n_words": count_words(F.col("text")).cast("long"), "gated": F.col("text").rlike(GATE)})
+    looked_at = F.col("text").rlike(GATE)
+    for keyword in {rule.keyword for rule in rules or ()}:
+        looked_at |= F.contains(F.lower("text"), F.lit(keyword))
+    rows = rows.withColumns({"n_words": count_words(F.col("text")).cast("long"), "gated": looked_at})
     gated = lambda value: F.when(F.col("gated"), value)
     rows = rows.withColumns({
         "between": gated(F.split("text", phrase, -1)),

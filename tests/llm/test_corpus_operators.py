@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from songmood.llm import (
     decontamination, language_model, licenses, main_text, near_duplicates, packing, passages, repetition, sharding, url_rules,
 )
-from songmood.llm.license_rules import signature_rules
+from songmood.llm.license_rules import Rule, signature_rules
 from songmood.llm.words import mix, window_hashes, word_hashes, words_of
 
 WORDS = [f"w{k}" for k in range(60)] + ["été", "The,", "naïve"]
@@ -269,6 +270,46 @@ def test_license_rules_find_their_own_names():
     assert len(signature_rules()) > 200 and len({r.regex for r in signature_rules()}) == len(signature_rules())
 
 
+def shortest_matches(pattern):
+    """The texts that a pattern matches without anything optional, one for each choice of alternatives."""
+    found = [""]
+    for op, arg in pattern:
+        match str(op):
+            case "LITERAL":
+                more = [chr(arg)]
+            case "IN":
+                kind, value = arg[0]
+                more = [chr(value) if str(kind) == "LITERAL" else {"CATEGORY_DIGIT": "1", "CATEGORY_SPACE": "\n"}.get(str(value), "x")]
+            case "BRANCH":
+                more = [x for part in arg[1] for x in shortest_matches(part)]
+            case "MAX_REPEAT":
+                more = [x * arg[0] for x in shortest_matches(arg[2])] if arg[0] else [""]
+            case "SUBPATTERN":
+                more = shortest_matches(arg[3])
+            case "ANY":
+                more = ["x"]
+            case _:
+                more = [""]
+        found = [a + b for a in found for b in more]
+    return found
+
+
+def test_every_license_rule_finds_its_own_text_standing_alone(spark):
+    plain = {rule: rule.regex.replace(r"(?<![\p{L}\p{N}])", "").replace(r"(?![\p{L}\p{N}])", "") for rule in signature_rules()}
+    samples = [(rule.label, text) for rule, regex in plain.items() for text in shortest_matches(re._parser.parse(regex))]
+    samples += [("gpl-3.0", "Released under the GPL v3"), ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0"),
+                ("bsd-3-clause", "3-clause BSD"), ("proprietary", "(c) 2020 Ann. All rights reserved")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(samples)], "doc_id long, text string")
+    missed = [samples[r.doc_id] for r in licenses.scan_licenses(docs).filter("labels = '' or score = 0").collect()]
+    assert missed == []
+
+
+def test_own_license_rules_are_tried_on_every_text_with_their_keyword(spark):
+    docs = spark.createDataFrame([(1, "Use it as you like"), (2, "nothing")], "doc_id long, text string")
+    found = licenses.scan_licenses(docs, [Rule("any-use", 1, 0.5, "as you like", "(?i)use it as you like")])
+    assert {r.doc_id: r.labels for r in found.collect()} == {1: "any-use", 2: ""}
+
+
 def test_edited_benchmark_passages_are_found(spark, docs, nothing):
     rng = random.Random(11)
     items = {k: [f"t{rng.randrange(500)}" for _ in range(20)] for k in range(5)}
