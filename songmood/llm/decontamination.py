@@ -4,8 +4,9 @@ A mask picks some words of a short window and ignores the rest, so a window
 with a changed word still hashes alike under a mask that skips it. Test
 passages are hashed at every word, documents at every second one. Where hashes
 meet, the passage is laid over the document at that place and compared word by
-word; it counts if at least half of its words agree. Unrelated texts agree in
-a few words at most, so there is a wide margin for edits and partial copies.
+word; it counts if at least half of its words agree, or nearly all words of a
+stretch. So a quote from a long passage counts whatever its share, and a copy
+with words put in or left out counts by the stretches between them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from songmood.operators.common import broadcast_if_small
 MASKS = ("11101101", "11011011", "10110111")
 STEP = 2
 MIN_AGREEING = 0.5
+#: So many words in a row are a quote if all but ``STRETCH_CHANGES`` agree.
+STRETCH_WORDS = 13
+STRETCH_CHANGES = 2
 
 
 def words(text: Column) -> Column:
@@ -45,6 +49,13 @@ def _seeded(texts: DataFrame, name: str, step: int) -> DataFrame:
     return hashed.select(name, F.explode(seeds(F.col("hashes"), step)).alias("s")).select(name, F.col("s.at").alias(f"{name}_at"), "s.seed")
 
 
+def has_stretch(same: Column) -> Column:
+    """Whether nearly all of ``STRETCH_WORDS`` words in a row agree."""
+    starts = F.sequence(F.lit(0), F.size(same) - STRETCH_WORDS)
+    agreeing = lambda at: F.size(F.filter(F.slice(same, at + 1, STRETCH_WORDS), lambda x: x))
+    return F.when(F.size(same) >= STRETCH_WORDS, F.exists(starts, lambda at: agreeing(at) >= STRETCH_WORDS - STRETCH_CHANGES)).otherwise(False)
+
+
 def find_passages(docs: DataFrame, tests: DataFrame, min_agreeing: float = MIN_AGREEING) -> DataFrame:
     """(doc_id, item_id, start, n_words, n_agreeing): each test passage in each
     document that has it, where it agrees best; ``start`` is the word of the
@@ -59,12 +70,14 @@ def find_passages(docs: DataFrame, tests: DataFrame, min_agreeing: float = MIN_A
     places = (_seeded(docs, "doc_id", STEP).join(marks, "seed")
               .select("doc_id", "item_id", (F.col("doc_id_at") - F.col("item_id_at")).alias("start")).distinct()).checkpoint()
     passages = broadcast_if_small(tests.select("item_id", words(F.col("text")).alias("passage")))
+    # Exploded, the comparison is made once, not again in each expression that uses it.
     laid = (docs.join(broadcast_if_small(places), "doc_id").join(passages, "item_id")
             .select("doc_id", "item_id", "start", F.size("passage").alias("n_words"),
-                    F.zip_with(F.slice("passage", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("passage")),
-                               F.slice(words(F.col("text")), F.greatest("start", F.lit(0)) + 1, F.size("passage")),
-                               lambda a, b: a == b).alias("same")))
-    agreeing = laid.select("doc_id", "item_id", "start", "n_words", F.size(F.filter("same", lambda x: x)).alias("n_agreeing"))
+                    F.explode(F.array(F.zip_with(F.slice("passage", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("passage")),
+                                                 F.slice(words(F.col("text")), F.greatest("start", F.lit(0)) + 1, F.size("passage")),
+                                                 lambda a, b: a == b))).alias("same")))
+    agreeing = laid.select("doc_id", "item_id", "start", "n_words", F.size(F.filter("same", lambda x: x)).alias("n_agreeing"),
+                           has_stretch(F.col("same")).alias("quoted"))
     best = F.max(F.struct("n_agreeing", (-F.col("start")).alias("first"), "n_words")).alias("b")
-    return (agreeing.filter(F.col("n_agreeing") >= F.col("n_words") * min_agreeing).groupBy("doc_id", "item_id").agg(best)
+    return (agreeing.filter((F.col("n_agreeing") >= F.col("n_words") * min_agreeing) | F.col("quoted")).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("b.first")).alias("start"), "b.n_words", "b.n_agreeing"))

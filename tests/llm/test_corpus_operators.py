@@ -323,6 +323,15 @@ def test_edited_benchmark_passages_are_found(spark, docs, nothing):
     assert decontamination.find_passages(nothing, tests).count() == 0
 
 
+def test_quotes_from_long_passages_and_copies_with_inserted_words_are_found(spark):
+    item = [f"t{k}" for k in range(59)]
+    rows = [(1, " ".join(["he", "said", *item[20:45], "and", "left"])), (2, " ".join([*item[:20], "so", *item[20:40], "then", *item[40:]])),
+            (3, " ".join([*item[:9], "and", "nothing", "more", "of", "it", "came"]))]
+    found = decontamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                                          spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.n_agreeing) for r in found.collect()} == {(1, 25), (2, 20)}
+
+
 def test_urls_are_judged_by_the_longest_rule_then_by_learnt_ones(spark):
     rules = [url_rules.UrlRule("block", "net", "/"), url_rules.UrlRule("allow", "a.net", "/en/")]
     labelled = spark.createDataFrame([(f"http://s{i}.org/{'pills' if i % 2 else 'news'}/{i}", "block" if i % 2 else "allow") for i in range(200)],
