@@ -2,7 +2,7 @@
 
 A mask picks some words of a short window and ignores the rest, so a window
 with a changed word still hashes alike under a mask that skips it. Test
-passages are hashed at every word, documents at every second one. Where hashes
+passages and documents are hashed at every word. Where hashes
 meet, the passage is laid over the document at that place and compared word by
 word; it counts if at least half of its words agree, or nearly all words of a
 stretch. So a quote from a long passage counts whatever its share, and a copy
@@ -18,7 +18,6 @@ from songmood.operators.common import broadcast_if_small
 
 #: 1 marks a word that is hashed. All masks have one length.
 MASKS = ("11101101", "11011011", "10110111")
-STEP = 2
 MIN_AGREEING = 0.5
 #: So many words in a row are a quote if all but ``STRETCH_CHANGES`` agree.
 STRETCH_WORDS = 13
@@ -30,23 +29,23 @@ def words(text: Column) -> Column:
     return F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
 
 
-def seeds(hashes: Column, step: int) -> Column:
-    """(at, seed) for the windows of every mask that start at each ``step``-th word."""
+def seeds(hashes: Column) -> Column:
+    """(at, seed) for the windows of every mask that start at each word."""
 
     def under(mask: str) -> Column:
         def seed(at: Column) -> Column:
             picked = [F.get(hashes, at + i) for i, bit in enumerate(mask) if bit == "1"]
             return F.struct(at.alias("at"), F.xxhash64(F.lit(mask), *picked).alias("seed"))
 
-        return F.transform(F.sequence(F.lit(0), F.size(hashes) - len(mask), F.lit(step)), seed)
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - len(mask)), seed)
 
     return F.when(F.size(hashes) >= len(MASKS[0]), F.concat(*map(under, MASKS)))
 
 
-def _seeded(texts: DataFrame, name: str, step: int) -> DataFrame:
+def _seeded(texts: DataFrame, name: str) -> DataFrame:
     """(name, name_at, seed) for all windows of the texts."""
     hashed = texts.select(name, F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-    return hashed.select(name, F.explode(seeds(F.col("hashes"), step)).alias("s")).select(name, F.col("s.at").alias(f"{name}_at"), "s.seed")
+    return hashed.select(name, F.explode(seeds(F.col("hashes"))).alias("s")).select(name, F.col("s.at").alias(f"{name}_at"), "s.seed")
 
 
 def has_stretch(same: Column) -> Column:
@@ -66,8 +65,8 @@ def find_passages(docs: DataFrame, tests: DataFrame, min_agreeing: float = MIN_A
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     tests = tests.select("item_id", "text").filter("item_id is not null")
-    marks = broadcast_if_small(_seeded(tests, "item_id", 1).distinct())
-    places = (_seeded(docs, "doc_id", STEP).join(marks, "seed")
+    marks = broadcast_if_small(_seeded(tests, "item_id").distinct())
+    places = (_seeded(docs, "doc_id").join(marks, "seed")
               .select("doc_id", "item_id", (F.col("doc_id_at") - F.col("item_id_at")).alias("start")).distinct()).checkpoint()
     passages = broadcast_if_small(tests.select("item_id", words(F.col("text")).alias("passage")))
     # Exploded, the comparison is made once, not again in each expression that uses it.

@@ -332,6 +332,14 @@ def test_quotes_from_long_passages_and_copies_with_inserted_words_are_found(spar
     assert {(r.doc_id, r.n_agreeing) for r in found.collect()} == {(1, 25), (2, 20)}
 
 
+def test_short_passages_are_found_wherever_they_begin(spark):
+    item = " ".join(f"t{k}" for k in range(8))
+    rows = [(k, "before " * k + item) for k in range(4)]
+    found = decontamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                                          spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.start) for r in found.collect()} == {(k, k) for k in range(4)}
+
+
 def test_urls_are_judged_by_the_longest_rule_then_by_learnt_ones(spark):
     rules = [url_rules.UrlRule("block", "net", "/"), url_rules.UrlRule("allow", "a.net", "/en/")]
     labelled = spark.createDataFrame([(f"http://s{i}.org/{'pills' if i % 2 else 'news'}/{i}", "block" if i % 2 else "allow") for i in range(200)],
