@@ -45,6 +45,8 @@ _TOKEN = re.compile(
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that tell of the layout around an article, such as "has-sidebar".
+_LAYOUT = re.compile(r"(?:has|with|without|no)[-_]", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
 
@@ -52,6 +54,7 @@ class Block(NamedTuple):
     style: int
     in_article: bool
     text: str
+    wrapped: bool = False
 
 
 class _Element(NamedTuple):
@@ -59,6 +62,8 @@ class _Element(NamedTuple):
     left_out: bool
     in_article: bool
     style: int
+    by_name: bool = False
+    wrapped: bool = False
 
 
 def _names(attrs: str) -> list[str]:
@@ -72,7 +77,7 @@ def _is_surrounding(tag: str, attrs: str, parent: _Element) -> bool:
         return False
     if tag == "article":  # "has-sidebar" tells of the layout, "comment" of the element
         return any(name.lower() in SURROUNDING for name in _names(attrs))
-    return any(part.lower() in SURROUNDING for name in _names(attrs) for part in _WORD.findall(name)) or bool(_HIDDEN.search(attrs))
+    return any(part.lower() in SURROUNDING for name in _names(attrs) if not _LAYOUT.match(name) for part in _WORD.findall(name)) or bool(_HIDDEN.search(attrs))
 
 
 def blocks(page: str) -> list[Block]:
@@ -83,7 +88,7 @@ def blocks(page: str) -> list[Block]:
     def end_block() -> None:
         if line:
             if text := " ".join(entities.unescape("".join(line)).split()):
-                found.append(Block(stack[-1].style, stack[-1].in_article, text))
+                found.append(Block(stack[-1].style, stack[-1].in_article, text, stack[-1].wrapped))
             line.clear()
 
     at = 0
@@ -118,7 +123,13 @@ def blocks(page: str) -> list[Block]:
         above = stack[-1]
         attrs = m["attrs"]
         style = above.style if inline else xxhash.xxh64_intdigest(f"{above.style}/{tag}.{'.'.join(_names(attrs)) if attrs else ''}") >> 1
-        stack.append(_Element(tag, above.left_out or _is_surrounding(tag, attrs, above), above.in_article or tag in ("article", "main"), style))
+        article = tag in ("article", "main")
+        surrounding = _is_surrounding(tag, attrs, above)
+        # A name alone doesn't settle that an article inside is left out, see main_blocks.
+        freed = article and above.by_name and not above.in_article and not surrounding
+        left_out = surrounding or above.left_out and not freed
+        by_name = left_out and tag not in LEFT_OUT and tag != "header" and (above.by_name or not above.left_out)
+        stack.append(_Element(tag, left_out, above.in_article or article, style, by_name, above.wrapped or freed))
     if not stack[-1].left_out:
         line.append(page[at:])
     end_block()
@@ -126,9 +137,14 @@ def blocks(page: str) -> list[Block]:
 
 
 def main_blocks(page: str, unimportant: frozenset[int] = frozenset()) -> list[Block]:
-    """The blocks of a page's article, or of its whole body if it marks no article."""
-    kept = [b for b in blocks(page) if b.style not in unimportant]
-    return [b for b in kept if b.in_article] or kept
+    """The blocks of a page's article, or of its whole body if it marks no article.
+
+    An article within an element named like a menu or sidebar counts only if no
+    other is marked and it is longer than the rest: it may be a mere teaser.
+    """
+    found = [b for b in blocks(page) if b.style not in unimportant]
+    kept, wrapped = [b for b in found if not b.wrapped], [b for b in found if b.wrapped]
+    return [b for b in kept if b.in_article] or max(kept, wrapped, key=lambda part: sum(len(b.text) for b in part))
 
 
 def unimportant_styles(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:

@@ -244,6 +244,14 @@ def test_main_text_is_the_article(spark):
     assert got == {1: "Fish & chips\n\nOne two three <x>\n\nopen linked\n\nloose", 2: "just text", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-comments", "with-banner", "sidebar-layout"])
+def test_wrappers_do_not_hide_the_article(name):
+    page = f"<body><p>Hi</p><div class='{name}'><article><p>The story</p><div class='advert'>buy</div></article><div class='menu'>x</div></div>"
+    assert [b.text for b in main_text.main_blocks(page)] == ["The story"]
+    teaser = "<main><p>Body</p></main><div class='related'><article>Read this longer teaser</article></div>"
+    assert [b.text for b in main_text.main_blocks(teaser)] == ["Body"]
+
+
 def test_blocks_that_a_site_repeats_go_but_copied_pages_keep_theirs(spark):
     rng = random.Random(3)
     page = "<body><div class='box'>Call us today</div><div class='story'>{}</div></body>"
