@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmood.llm import (
-    decontamination, language_model, licenses, main_text, near_duplicates, packing, passages, repetition, sharding, url_rules,
+    decontamination, language_model, licenses, lines, main_text, near_duplicates, packing, passages, repetition, sharding,
+    spelling, url_rules, whitening,
 )
 
 
@@ -40,6 +41,23 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What each document keeps once lines that three documents or more have are
+    dropped from all but one of them."""
+    kept = lines.without_common_lines(table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents with the frequent word that each is a variant of."""
+    return spelling.spelling_variants(spelling.word_occurrences(table(spark, root, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings as uncorrelated components of variance 1."""
+    return whitening.whiten(table(spark, root, "embeddings"), "embedding").rows
+
+
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every tokenized document in training sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, root, "documents"))
