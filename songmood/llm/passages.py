@@ -4,9 +4,9 @@ Every window of consecutive words gets a Rabin-Karp hash, and Spark finds for
 each the smallest document id that has it. To keep the shuffle small, windows
 travel in runs: equal windows contain the same smallest 8-word hash, so that
 hash (the anchor) picks the shard, and the run's windows follow as 64-bit
-hashes. Anchors with a large share of all windows, such as a line that many
-documents have, are found first; their windows are dealt out one by one, by
-their own hashes, so that no task gets them all. Within a task only the
+hashes. Anchors with very many windows, such as a line that many documents
+have, are found first; their windows are dealt out one by one, by their own
+hashes, so that no task gets them all. Within a task only the
 smallest document that has a window sends it, from every place where it stands;
 the others lose to that id already there. Repeated windows merge into intervals.
 """
@@ -25,6 +25,11 @@ from songmood.llm.words import Words, arrow_rows, mix, shard_of, sharded, unpack
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8
 LAST_ID = 2**63 - 1
+#: Text whose windows are compared together: about 2 million, or 16 MB of hashes.
+GROUP_BYTES = 12 << 20
+GROUP_WINDOWS = 2_000_000
+#: One document of so many shows which anchors are common.
+SAMPLED = 32
 SPANS = "doc long, text_key long, start int, stop int"
 
 
@@ -66,25 +71,20 @@ def _anchored(w: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarra
     return at, _sliding_min(mix(window_hashes(hashes, anchor)), window - anchor + 1)[at], mix(window_hashes(hashes, window)[at])
 
 
-def _common_anchors(docs: DataFrame, window: int, anchor: int, shards: int) -> np.ndarray:
-    """The anchors with so many windows that they would fill a good part of a shard.
-
-    An anchor with a share of all windows has that share in some slice at least,
-    so each slice only reports those, and its number of windows under null.
-    """
-    parts = 4 * shards
+def _common_anchors(docs: DataFrame, window: int, anchor: int, most: int) -> np.ndarray:
+    """The anchors with about ``most`` windows or more, judged by a sample of one
+    document in ``SAMPLED``. They only set how the work is dealt out; a corpus
+    of n windows has at most about n / ``most`` of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch["text"]):
                 anchors, n = np.unique(_anchored(w, window, anchor)[1], return_counts=True)
-                often = n * parts >= n.sum()
-                yield arrow_rows(anchor=pa.array([None, *anchors[often].view(np.int64).tolist()], pa.int64()),
-                                 n=pa.array([int(n.sum()), *n[often].tolist()], pa.int64()))
+                yield arrow_rows(anchor=anchors.view(np.int64), n=n)
 
-    counted = docs.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    most = counted.orderBy(F.desc("n"), F.col("anchor").asc_nulls_first()).limit(parts + 1).collect()
-    return np.array([r.anchor for r in most if r.anchor is not None and r.n * parts >= most[0].n], np.int64).view(np.uint64)
+    sample = docs.filter(F.pmod(F.xxhash64("doc", "text_key"), F.lit(SAMPLED)) == 0)
+    counted = sample.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array([r.anchor for r in counted.filter(F.col("n") * SAMPLED >= most).collect()], np.int64).view(np.uint64)
 
 
 def _send_windows(window: int, anchor: int, shards: int, common: np.ndarray):
@@ -149,16 +149,18 @@ def _compare_windows(window: int):
     return compare
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(doc, text_key, start, stop): word intervals of ``docs`` whose every window
     of ``window`` words also starts in a document with a smaller id. Intervals
-    of a document may overlap. ``text_key`` tells apart rows that share an id."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    of a document may overlap. ``text_key`` tells apart rows that share an id.
+    The groups that are compared keep their size as the corpus grows."""
     keyed = docs.select(*_keys(), "text")
+    total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = -(-total // group_bytes) or 1
     anchor = min(ANCHOR_WORDS, window)
-    sent = keyed.mapInArrow(_send_windows(window, anchor, shards, _common_anchors(keyed, window, anchor, shards)),
-                            "shard int, " + ", ".join(f"{c} binary" for c in COLUMNS))
-    return sent.groupBy("shard").applyInArrow(_compare_windows(window), SPANS)
+    common = _common_anchors(keyed, window, anchor, GROUP_WINDOWS)
+    sent = keyed.mapInArrow(_send_windows(window, anchor, shards, common), "shard int, " + ", ".join(f"{c} binary" for c in COLUMNS))
+    return sent.repartition(shards, "shard").groupBy("shard").applyInArrow(_compare_windows(window), SPANS)
 
 
 def _keys() -> list[Column]:

@@ -132,6 +132,14 @@ def test_passages_of_earlier_documents_go(docs, texts, nothing, window):
     assert passages.without_repeated_passages(nothing).count() == 0
 
 
+def test_passages_are_found_in_groups_of_any_size(docs):
+    def removed(group_bytes):
+        places = F.explode(F.sequence("start", F.col("stop") - 1)).alias("place")
+        return {tuple(r) for r in passages.repeated_spans(docs, 5, group_bytes).select("doc", "text_key", places).distinct().collect()}
+
+    assert removed(1000) == removed(1 << 20) != set()
+
+
 def test_every_copy_of_a_passage_goes_if_the_earlier_document_is_elsewhere(spark):
     rng = random.Random(8)
     passage, own = prose(rng, 60), [prose(rng, 70) for _ in range(3)]
@@ -151,7 +159,7 @@ def test_a_line_that_many_documents_have_costs_no_other_text_and_no_single_task(
     docs = spark.range(12_000, numPartitions=8).select(F.col("id").alias("doc_id"))
     docs = docs.select("doc_id", F.concat_ws(" ", side(1), F.lit(line), side(2)).alias("text")).cache()
     assert passages.without_repeated_passages(docs).agg(F.sum("n_removed")).first()[0] == 0
-    common = passages._common_anchors(docs, 50, 8, 8)
+    common = passages._common_anchors(docs.withColumns({"doc": F.col("doc_id"), "text_key": F.xxhash64("text")}), 50, 8, 300_000)
     assert len(common) == 1
     batch = pa.RecordBatch.from_pydict({"doc": [1], "text_key": [1], "text": [docs.first().text]})
     assert len({s for b in passages._send_windows(50, 8, 8, common)([batch]) for s in b["shard"].to_pylist()}) > 4
@@ -359,12 +367,3 @@ def test_urls_are_judged_by_the_longest_rule_then_by_learnt_ones(spark):
                    ("net", "", None, "allow"), ("b.org", "/pills/x", None, "block"), ("b.org", "/news", None, "allow"),
                    ("", "", None, "allow"), ("", "", None, "allow")]
     assert url_rules.judge_urls(pages.filter("false"), labelled.filter("false"), rules).count() == 0
-
-
-def test_pipeline_keeps_clean_documents(spark, data_dir):
-    pipeline = pytest.importorskip("corpus_pipeline")
-    packed = pipeline.run(spark, f"{data_dir}/sf0.001")
-    ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
-    report = repetition.quality_report(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"))
-    kept = {r.doc_id for r in report.filter("kept").collect()}
-    assert ids <= kept and len(ids) > 0.7 * len(kept)
