@@ -43,10 +43,12 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def repeated_passage_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents with nothing else."""
-    cut = without_repeated_passages(docs)
+    cut = without_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
     left = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    changed = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return left.select(*(new.get(c, F.col("row")[c]).cast(kind).alias(c) for c, kind in docs.dtypes))
 
 
 def benchmark_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
