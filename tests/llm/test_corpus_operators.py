@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from songmood.llm import (
     decontamination, language_model, licenses, main_text, near_duplicates, packing, passages, repetition, sharding, url_rules,
@@ -201,8 +202,6 @@ def test_bigram_model_matches_plain_counts_and_sums_to_one(spark, docs, texts, n
 
 
 def test_packing_keeps_every_token_in_place(docs, texts, nothing):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected, room = set(), 128
     for i, t in texts.items():
@@ -219,6 +218,25 @@ def test_packing_keeps_every_token_in_place(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_added_tokens_are_single_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE))
+    end = "<|endoftext|>"
+    texts = [end, f"one {end} two", f"{end}{end}x  {end}\n{end} y", f"a{end}b <|endoftext| > é{end[:-1]}", f"tail {end}"]
+    vocabulary = packing.vocabulary_of(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE))
+    ((ids, bounds),) = packing.token_ids(pa.array(texts), vocabulary)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_exchanges_pack_better_than_best_fit():
+    """Pieces of a quarter to two fifths of a bin leave gaps that exchanges close."""
+    rng = random.Random(4)
+    sizes = [rng.randint(25, 40) for _ in range(3000)]
+    first = packing.best_fit(sizes, 100)
+    packed = packing.empty_bins([list(b) for b in first], sizes, 100)
+    assert sorted(i for b in packed for i in b) == list(range(len(sizes))) and max(sum(sizes[i] for i in b) for b in packed) <= 100
+    assert len(first) - len(packed) > 0.2 * (len(first) - sum(sizes) / 100)
+
+
 def test_exchanges_empty_bins_that_best_fit_leaves():
     sizes = [7, 3, 5, 8, 1]
     packed = packing.empty_bins([[0, 1], [2], [3, 4]], sizes, 12)
@@ -240,6 +258,19 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, nothing):
     assert sharding.shard_by_size(records.filter("false"), 7).count() == 0
 
 
+def test_equal_keys_share_a_shard_unless_they_are_many(spark):
+    rng = random.Random(6)
+    keys = [rng.getrandbits(60) for _ in range(900)]
+    rows = [(k, 10 * n + i, 100) for n, k in enumerate(keys) for i in range(rng.randint(1, 9))] + [(5, -i, 100) for i in range(4000)]
+    got = sharding.shard_by_size(spark.createDataFrame(rows, "key long, tie long, size long").repartition(4), 4).collect()
+    shards, size = {}, Counter()
+    for r in got:
+        shards.setdefault(r.key, set()).add(r.shard)
+        size[r.shard] += r.size
+    assert len(got) == len(rows) and len(shards.pop(5)) > 1 and all(len(s) == 1 for s in shards.values())
+    assert max(size.values()) - min(size.values()) <= 2 * 900
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title></head><body><header>top</header><nav><ul><li>menu</ul></nav>
 <div id="cookie-notice">We use</div><main><article class="post has-sidebar"><h1>Fish &amp; chips</h1><!-- <p>no -->
 <p>One <b>two<br>three</b> &lt;x&gt;<p>open <a title="a>b">link</a>ed<div class="advert">buy</div>loose
