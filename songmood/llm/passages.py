@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmood.llm.words import Words, arrow_rows, mix, shard_of, sharded, unpacked, window_hashes, word_hashes, words_of
+from songmood.llm.words import SLICE_BYTES, Words, arrow_rows, mix, shard_of, sharded, unpacked, window_hashes, word_hashes, words_of
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8
 LAST_ID = 2**63 - 1
+#: Text whose windows are hashed at once; each takes many times its size.
+SEND_BYTES = SLICE_BYTES // 2
 #: Text whose windows are compared together: about 2 million, or 16 MB of hashes.
 GROUP_BYTES = 12 << 20
 GROUP_WINDOWS = 2_000_000
@@ -78,7 +80,7 @@ def _common_anchors(docs: DataFrame, window: int, anchor: int, most: int) -> np.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in words_of(batch["text"]):
+            for w in words_of(batch["text"], limit=SEND_BYTES):
                 anchors, n = np.unique(_anchored(w, window, anchor)[1], return_counts=True)
                 yield arrow_rows(anchor=anchors.view(np.int64), n=n)
 
@@ -91,7 +93,7 @@ def _send_windows(window: int, anchor: int, shards: int, common: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, text_keys = batch["doc"].to_numpy(), batch["text_key"].to_numpy()
-            for w in words_of(batch["text"]):
+            for w in words_of(batch["text"], limit=SEND_BYTES):
                 at, anchors, whole = _anchored(w, window, anchor)
                 if not len(at):
                     continue
