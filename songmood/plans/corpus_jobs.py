@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +19,7 @@ from songmood.session import output_dir, source_tag
 from songmood.sources.chart import read_chart
 from songmood.sources.corpus import HISTORICAL_YEARS, read_corpus_json, write_corpus_json
 from songmood.sources.corpus import read_corpus as wide_corpus
+from songmood.sources.merged_table import MergedTable
 from songmood.sources.playlist import distinct_snapshots
 from songmood.sources.search_index import index_name, index_options, read_bulk_documents
 from songmood.sources.search_index import write_search_index as write_documents
@@ -139,44 +138,78 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return snaps.join(latest, "snapshot_id", "left_semi")
 
 
-def scored_history(inp: Inputs) -> DataFrame:
-    """Scored corpus rows, one per (year, title, artist): greatest doc_id, then least position."""
-    scored = scored_corpus(inp)
+def song_key() -> Column:
+    """Identifies a song of the history by its year, title and artist, nulls included."""
+    return F.sha2(F.to_json(F.struct("year", "title", "artist")), 256)
+
+
+def listed_songs(inp: Inputs) -> DataFrame:
+    """Corpus songs, one per (year, title, artist): greatest doc_id, then least position."""
+    songs = corp.explode_songs(inp.table("corpus_docs"))
     order = F.struct(F.col("doc_id"), (-F.col("position")).alias("neg_pos"))
-    best = F.max_by(F.struct("lyrics", *SCORE_COLUMNS), order).alias("b")
-    return (scored.groupBy("year", "title", "artist").agg(best)
-            .select("year", "title", "artist", "b.*"))
+    best = F.max_by(F.struct("doc_id", "position", "lyrics"), order).alias("b")
+    return songs.groupBy("year", "title", "artist").agg(best).select("year", "title", "artist", "b.*")
 
 
-def current_songs(inp: Inputs, year: str = "2023") -> DataFrame:
-    """Scored tracks of each playlist's latest snapshot, stamped with ``year``."""
+def current_tracks(inp: Inputs, year: str = "2023") -> DataFrame:
+    """Distinct songs of each playlist's latest snapshot, keyed and stamped with ``year``."""
     tracks = playlist_tracks(latest_snapshots(inp.table("playlist_snapshots")))
     tracks = with_keys(tracks.filter(F.col("title").isNotNull() & F.col("artist").isNotNull()))
+    return tracks.select(F.lit(year).alias("year"), "title", "artist", *KEYS).distinct()
+
+
+def scored_tracks(inp: Inputs, tracks: DataFrame) -> DataFrame:
+    """The tracks that have a lyrics page, with its text and scores."""
     pages = scored_pages(inp, tracks).select(*KEYS, "lyrics", *SCORE_COLUMNS)
-    return (tracks.join(pages, KEYS)
-            .select(F.lit(year).alias("year"), "title", "artist", "lyrics", *SCORE_COLUMNS)
-            .dropDuplicates(["year", "title", "artist"]))
+    return tracks.join(pages, KEYS).select("year", "title", "artist", "lyrics", *SCORE_COLUMNS)
+
+
+HISTORY = ("song string, year string, title string, artist string, lyrics string, "
+           + ", ".join(f"{c} double" for c in SCORE_COLUMNS) + ", source string, doc_id long")
+
+
+def song_history(inp: Inputs) -> MergedTable:
+    """The kept history of a tables folder. Scores of another lexicon or other
+    rules are kept apart."""
+    terms = inp.table("rule_terms").select(F.xxhash64("term", "kind", "weight").alias("h"))
+    known = inp.lexicon.select(F.xxhash64("token", "valence").alias("h")).union(terms)
+    version = known.agg(F.sum(F.col("h").cast("decimal(38,0)")).alias("s"), F.count("*").alias("n")).first()
+    return MergedTable(inp.spark, output_dir(inp.spark, "song_history", source_tag(inp.root), source_tag(f"{version.n} {version.s}")), HISTORY, "song")
 
 
 def refresh_current(spark: SparkSession, root: str, year: str = "2023", history: DataFrame | None = None) -> DataFrame:
-    """History plus the current playlist songs it lacks, merged idempotently.
+    """The scored history of corpus songs, with the current playlist songs that it lacks.
+
+    The history is a table that the next session finds. A refresh scores only
+    corpus songs that are new or listed anew and playlist songs that are
+    absent, and rewrites only their buckets; a rerun with the same inputs
+    changes nothing. Playlist songs are published to the search index.
 
-    ``history`` is what an earlier refresh returned; without it, the scored
-    corpus is the history.  The merged table is written as a new version, so
-    the one being read stays as it is; the inserted songs are published to the
-    search index.  Feeding the output back as history inserts nothing.
+    With ``history``, a table that an earlier refresh returned, the absent
+    playlist songs are added to it instead, and the kept table isn't touched.
     """
-    inp = Inputs(spark, root)
-    history = (scored_history(inp) if history is None else history.drop("source")).withColumn("source", F.lit("history"))
-    new = current_songs(inp, year)
-    inserted = new.join(history.select("year", "title", "artist"), ["year", "title", "artist"], "left_anti")
-    merged = history.unionByName(inserted.withColumn("source", F.lit("playlist")))
-    tag = source_tag(root)
-    path = output_dir(spark, "scored_history", tag, uuid.uuid4().hex)
-    merged.write.parquet(path)
-    result = spark.read.parquet(path)
-    key = F.sha2(F.to_json(F.struct("year", "title", "artist")), 256)
-    added = result.filter(F.col("source") == "playlist").withColumn("doc_key", key)
-    _publish(spark, added.select("doc_key", "year", "title", "artist", "lyrics", *SCORE_COLUMNS),
-             "doc_key", "refresh", tag)
-    return result
+    inp, song = Inputs(spark, root), ["year", "title", "artist"]
+    tracks = current_tracks(inp, year)
+    if history is not None:
+        known = history.withColumn("source", F.lit("history"))
+        added = scored_tracks(inp, tracks.join(known.select(song), song, "left_anti")).withColumn("source", F.lit("playlist")).checkpoint()
+        _publish_songs(spark, added.withColumn("song", song_key()), source_tag(root))
+        return known.unionByName(added)
+    kept = song_history(inp)
+    before = kept.read().select("song", F.col("doc_id").alias("had_doc_id"), F.xxhash64("lyrics").alias("had_lyrics"))
+    listed = listed_songs(inp).withColumn("song", song_key())
+    same = F.col("doc_id").eqNullSafe(F.col("had_doc_id")) & (F.xxhash64("lyrics") == F.col("had_lyrics"))
+    fresh = listed.join(before, "song", "left").filter(~F.coalesce(same, F.lit(False))).drop("had_doc_id", "had_lyrics").checkpoint()
+    if not fresh.isEmpty():
+        kept.merge(with_scores(fresh, inp.lexicon, inp.rules, "song", "lyrics").withColumn("source", F.lit("history")))
+    absent = tracks.withColumn("song", song_key()).join(kept.read().select("song"), "song", "left_anti").drop("song").checkpoint()
+    if not absent.isEmpty():
+        added = scored_tracks(inp, absent).withColumns({"song": song_key(), "source": F.lit("playlist"), "doc_id": F.lit(None).cast("long")})
+        if kept.merge(added):
+            _publish_songs(spark, kept.read().filter(F.col("source") == "playlist"), source_tag(root))
+    return kept.read().select(*song, "lyrics", *SCORE_COLUMNS, "source")
+
+
+def _publish_songs(spark: SparkSession, songs: DataFrame, tag: str) -> None:
+    docs = songs.select(F.col("song").alias("doc_key"), "year", "title", "artist", "lyrics", *SCORE_COLUMNS)
+    _publish(spark, docs, "doc_key", "refresh", tag)
