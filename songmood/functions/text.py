@@ -28,6 +28,11 @@ def match_key(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(c), NON_ALNUM_RUN, " "))
 
 
+def main_artist(c: Column) -> Column:
+    """The credit up to its first ' featuring ', ' feat. ' or ' & ', in any case."""
+    return F.regexp_replace(c, r"(?is) (featuring|feat\.|&) .*", "")
+
+
 def drop_header_line(c: Column) -> Column:
     """Everything after the first line feed; '' when there is none; null stays null."""
     return F.when(c.isNotNull(), F.coalesce(F.get(F.split(c, "\n", 2), 1), F.lit("")))

@@ -20,16 +20,20 @@ def playlist_tracks(snapshots: DataFrame) -> DataFrame:
                     F.get(F.col("item.track.artists"), 0)["name"].alias("artist")))
 
 
-def keyed_tracks(snapshots: DataFrame) -> DataFrame:
-    """Tracks with non-null title and artist, keyed, with their snapshot's
-    playlist and fetched_at (the explode keeps them on the same row)."""
-    rows = (snapshots.select("snapshot_id", "playlist", "fetched_at",
+def tracks_with_times(snapshots: DataFrame) -> DataFrame:
+    """Tracks with their snapshot's playlist and fetched_at (the explode keeps
+    them on the same row)."""
+    return (snapshots.select("snapshot_id", "playlist", "fetched_at",
                              F.posexplode("items").alias("position", "item"))
             .select("snapshot_id", "playlist", "fetched_at",
                     F.col("position").cast("int").alias("position"),
                     F.col("item.track.name").alias("title"),
                     F.get(F.col("item.track.artists"), 0)["name"].alias("artist")))
-    return with_keys(rows.filter(F.col("title").isNotNull() & F.col("artist").isNotNull()))
+
+
+def keyed_tracks(snapshots: DataFrame) -> DataFrame:
+    """Tracks with non-null title and artist, keyed, with their snapshot's playlist and fetched_at."""
+    return with_keys(tracks_with_times(snapshots).filter(F.col("title").isNotNull() & F.col("artist").isNotNull()))
 
 
 def playlist_track_history(snapshots: DataFrame) -> DataFrame:

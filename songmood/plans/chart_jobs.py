@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmood.functions.text import clean_text, has_text
-from songmood.operators import profile, trends, vocabulary
+from songmood.operators import eras, profile, trends, vocabulary
 from songmood.operators.catalog import KEYS, dedupe_catalog, with_keys
 from songmood.operators.chart import accepted_rows, rejected_rows, repeat_chart_songs as repeats
 from songmood.operators.chart import split_bad_rows as flag_bad_rows
@@ -262,3 +262,8 @@ def release_vs_chart_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return (releases.join(charted, "artist_key", "full")
             .select("artist_key", F.coalesce("n_releases", F.lit(0)).alias("n_releases"), "release_avg_compound",
                     F.coalesce("n_chart_songs", F.lit(0)).alias("n_chart_songs"), "chart_avg_compound"))
+
+
+def sentiment_eras(spark: SparkSession, root: str) -> DataFrame:
+    """Eras of steady sentiment of each region's and each artist's charted songs."""
+    return eras.sentiment_eras(chart_songs(Inputs(spark, root)))
