@@ -27,9 +27,9 @@ from songmood.session import checkpoint_dir
 
 COUNTED_BYTES = 8 << 20
 BEGIN, END = np.uint64(0x1D872B41F3C59A67), np.uint64(0x6A09E667F3BCC908)
-PAIR_KINDS = [np.uint64, np.uint32]
-#: Hash; times seen; distinct words before it; distinct words seen once, twice and more often after it.
-WORD_KINDS = [np.uint64, np.int64, np.uint32, np.uint32, np.uint32, np.uint32]
+#: Text whose pairs are counted together, whatever the size of the corpus.
+GROUP_BYTES = 24 << 20
+#: Of a word: times seen; distinct words before it; distinct words seen once, twice and more often after it.
 STATS = 5
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -73,19 +73,26 @@ def _note(**totals) -> pa.Table:
     return pa.table({"shard": pa.array([-1], pa.int32()), "word": pa.nulls(1, pa.binary()), "stats": pa.nulls(1, pa.binary()), "note": [json.dumps(totals)]})
 
 
+def _stored(folder: str, keys: np.ndarray, counts: list[np.ndarray]) -> list:
+    """Write sorted keys and their counts, each column in 4 bytes if it fits:
+    the file's name, then the kinds of its arrays."""
+    arrays = [keys, *(c.astype(np.uint32 if c.max(initial=0) < 2**32 else np.int64) for c in counts)]
+    return [write_arrays(folder, arrays), *(a.dtype.str for a in arrays)]
+
+
 def _store_pairs(folder: str, shards: int):
     def store(table: pa.Table) -> pa.Table:
         before, word = unpacked(table, "before", np.uint64), unpacked(table, "word", np.uint64)
         keys, at, n = _summed(_pair_hash(before, word), unpacked(table, "n", np.uint32).astype(np.int64))
         before, word = before[at], word[at]
-        name = write_arrays(folder, [keys, np.minimum(n, 2**32 - 1).astype(np.uint32)])
+        stored = _stored(folder, keys, [n])
         stats = np.zeros((2 * len(n), STATS), np.int64)
         stats[:len(n), 0], stats[:len(n), 1] = n, 1
         stats[len(n) + np.arange(len(n)), 1 + np.minimum(n, 3)] = 1
         words, _, stats = _summed(np.concatenate([word, before]), stats)
         sent = sharded(shard_of(words, shards), {"word": words, "stats": np.ascontiguousarray(stats).view("V40")[:, 0]})
         rows = pa.table({"shard": sent["shard"], "word": sent["word"], "stats": sent["stats"], "note": pa.nulls(len(sent), pa.string())})
-        return pa.concat_tables([rows, _note(pairs=name, shard=table["shard"][0].as_py(), times=_times(n))])
+        return pa.concat_tables([rows, _note(pairs=stored, shard=table["shard"][0].as_py(), times=_times(n))])
 
     return store
 
@@ -96,9 +103,9 @@ def _store_words(folder: str):
         if shard < 0:
             return table.select(["note"])
         words, _, stats = _summed(unpacked(table, "word", np.uint64), unpacked(table, "stats", np.int64).reshape(-1, STATS))
-        name = write_arrays(folder, [words, *(stats[:, k].astype(kind) for k, kind in enumerate(WORD_KINDS[1:]))])
+        stored = _stored(folder, words, list(stats.T))
         seen, before = stats[:, 0], stats[:, 1]
-        return _note(words=name, shard=shard, tokens=int(seen.sum()), distinct=int((seen > 0).sum()),
+        return _note(words=stored, shard=shard, tokens=int(seen.sum()), distinct=int((seen > 0).sum()),
                      pairs_seen=int(before.sum()), times=_times(before), wide=int((before > 2).sum())).select(["note"])
 
     return store
@@ -119,8 +126,8 @@ class BigramModel:
 
     folder: str
     shards: int
-    pair_files: dict[int, str]
-    word_files: dict[int, str]
+    pair_files: dict[int, list]
+    word_files: dict[int, list]
     tokens: int
     distinct: int
     pairs_seen: int
@@ -128,28 +135,28 @@ class BigramModel:
     pair_times: list[int]
     word_times: list[int]
 
-    def _find(self, files: dict[int, str], kinds: list, keys: np.ndarray) -> list[np.ndarray]:
+    def _find(self, files: dict[int, list], columns: int, keys: np.ndarray) -> list[np.ndarray]:
         """The stored columns for sorted keys; 0 for keys that aren't stored."""
-        out = [np.zeros(len(keys), kind) for kind in kinds[1:]]
+        out = [np.zeros(len(keys), np.int64) for _ in range(columns)]
         shard = shard_of(keys, self.shards)
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=self.shards))
         for a, b in zip(cuts, cuts[1:]):
-            if name := files.get(int(shard[a])):
-                stored, *columns = map_arrays(self.folder, name, kinds)
+            if file := files.get(int(shard[a])):
+                stored, *found = map_arrays(self.folder, file[0], file[1:])
                 if len(stored):
                     at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
                     hit = np.flatnonzero(stored[at] == keys[a:b])
-                    for column, values in zip(out, columns):
+                    for column, values in zip(out, found):
                         column[a + hit] = values[at[hit]]
         return out
 
     def score(self, w: Words) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by word counts alone, and by the model."""
         all_words, of = np.unique(np.append(word_hashes(w), [BEGIN, END]), return_inverse=True)
-        seen, before, once, twice, often = self._find(self.word_files, WORD_KINDS, all_words)
+        seen, before, once, twice, often = self._find(self.word_files, STATS, all_words)
         context, word = _neighbours(w, of[:-2], of[-2], of[-1])
         keys, pair_of = np.unique(_pair_hash(all_words[context], all_words[word]), return_inverse=True)
-        (n,) = self._find(self.pair_files, PAIR_KINDS, keys)
+        (n,) = self._find(self.pair_files, 1, keys)
 
         lose = discounts(self.word_times)
         new = lose[1:] @ [self.word_times[0], self.word_times[1], self.wide] / self.pairs_seen if self.pairs_seen else 1.0
@@ -182,12 +189,12 @@ class BigramModel:
 
 def train(docs: DataFrame) -> BigramModel:
     """Count the pairs of all texts of ``docs`` and store the model in the shared folder."""
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = f"{checkpoint_dir(spark)}/bigrams-{uuid.uuid4().hex}"
+    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = -(-total_bytes // GROUP_BYTES) or 1
+    folder = f"{checkpoint_dir(docs.sparkSession)}/bigrams-{uuid.uuid4().hex}"
     pairs = docs.select("text").mapInArrow(_count_pairs(shards), "shard int, before binary, word binary, n binary")
-    words = pairs.groupBy("shard").applyInArrow(_store_pairs(folder, shards), "shard int, word binary, stats binary, note string")
-    notes = [json.loads(r.note) for r in words.groupBy("shard").applyInArrow(_store_words(folder), "note string").collect()]
+    words = pairs.repartition(shards, "shard").groupBy("shard").applyInArrow(_store_pairs(folder, shards), "shard int, word binary, stats binary, note string")
+    notes = [json.loads(r.note) for r in words.repartition(shards, "shard").groupBy("shard").applyInArrow(_store_words(folder), "note string").collect()]
     of_pairs, of_words = [x for x in notes if "pairs" in x], [x for x in notes if "words" in x]
     total: Callable[[str], int] = lambda name: sum(x[name] for x in of_words)
     times = lambda rows: [sum(x["times"][k] for x in rows) for k in range(4)]

@@ -3,8 +3,9 @@
 Markup says much: menus, footers, forms and the like are left out by their
 elements and class names, and an article is preferred to what surrounds it.
 For the rest, the pages of a host are merged into a style tree. A node of the
-tree (a path of elements and classes) matters if its content varies between
-pages; one that says the same on nearly all pages that have it is dropped.
+tree (a path of elements and classes) matters if what stands below it varies
+between pages, in its texts or in their order, or if a node below it matters. Branches without importance are dropped whole: a menu of many entries
+goes if it is the same on nearly all pages, whatever its elements are called.
 Copies of a page count once, so a host full of copies keeps its articles.
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from songmood.operators.common import broadcast_if_small
 
+#: The node above all others.
+ROOT = 0
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.1
 
@@ -51,7 +54,7 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
 
 class Block(NamedTuple):
-    style: int
+    path: tuple[int, ...]  # the nodes of the style tree down to this block's own
     in_article: bool
     text: str
     wrapped: bool = False
@@ -83,12 +86,12 @@ def _is_surrounding(tag: str, attrs: str, parent: _Element) -> bool:
 def blocks(page: str) -> list[Block]:
     """The visible blocks of text of a page, in order, with white space made single spaces."""
     found, line = [], []
-    stack = [_Element("", False, False, 0)]
+    stack = [_Element("", False, False, ROOT)]
 
     def end_block() -> None:
         if line:
             if text := " ".join(entities.unescape("".join(line)).split()):
-                found.append(Block(stack[-1].style, stack[-1].in_article, text, stack[-1].wrapped))
+                found.append(Block(tuple(dict.fromkeys(e.style for e in stack)), stack[-1].in_article, text, stack[-1].wrapped))
             line.clear()
 
     at = 0
@@ -136,41 +139,59 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def main_blocks(page: str, unimportant: frozenset[int] = frozenset()) -> list[Block]:
+def important_blocks(found: list[Block], dull: frozenset[int], lively: frozenset[int]) -> list[Block]:
+    """Blocks outside of branches that begin with a ``dull`` node and hold no ``lively`` one."""
+    holding = {node for b in found for k, last in enumerate(b.path) if last in lively for node in b.path[:k + 1]}
+    return [b for b in found if not any(node in dull and node not in holding for node in b.path)]
+
+
+def main_blocks(page: str, dull: frozenset[int] = frozenset(), lively: frozenset[int] = frozenset()) -> list[Block]:
     """The blocks of a page's article, or of its whole body if it marks no article.
 
     An article within an element named like a menu or sidebar counts only if no
     other is marked and it is longer than the rest: it may be a mere teaser.
     """
-    found = [b for b in blocks(page) if b.style not in unimportant]
+    found = important_blocks(blocks(page), dull, lively)
     kept, wrapped = [b for b in found if not b.wrapped], [b for b in found if b.wrapped]
     return [b for b in kept if b.in_article] or max(kept, wrapped, key=lambda part: sum(len(b.text) for b in part))
 
 
-def unimportant_styles(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
-    """(host, styles): the nodes of each host's style tree whose content hardly varies.
+def branch_contents(found: list[Block]) -> dict[int, int]:
+    """For each node of a page a hash of the texts below it, in order. Names that
+    differ by page, such as a number for the current entry, don't count."""
+    contents: dict[int, xxhash.xxh64] = {}
+    for b in found:
+        text = f"{b.text}\n".encode()
+        for node in b.path:
+            contents.setdefault(node, xxhash.xxh64()).update(text)
+    return {node: h.intdigest() >> 1 for node, h in contents.items()}
+
+
+def judged_nodes(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+    """(host, dull, lively): the nodes of each host's style tree whose own content
+    hardly varies, and the others.
 
-    The importance of a node is the entropy of its contents over the different
-    pages that have it, relative to contents that all differ. Nodes on fewer
-    than ``min_pages`` different pages are not judged.
+    A node's variation is the entropy of its contents over the different pages
+    that have it, relative to contents that all differ. Nodes on fewer than
+    ``min_pages`` different pages are not judged; they go or stay with the branch that they are in.
     """
 
-    @F.arrow_udf("array<struct<style:long,content:long,page:long>>")
+    @F.arrow_udf("array<struct<node:long,content:long,page:long>>")
     def nodes(htmls: pa.Array) -> pa.Array:
         rows = []
         for page in htmls:
-            found = main_blocks(page.as_py() or "")
-            whole = xxhash.xxh64_intdigest("\n".join(b.text for b in found)) >> 1
-            rows.append([{"style": s, "content": c, "page": whole} for s, c in {(b.style, xxhash.xxh64_intdigest(b.text) >> 1) for b in found}])
-        return pa.array(rows, pa.list_(pa.struct([("style", pa.int64()), ("content", pa.int64()), ("page", pa.int64())])))
+            contents = branch_contents(main_blocks(page.as_py() or ""))
+            whole = contents.get(ROOT)
+            rows.append([{"node": node, "content": c, "page": whole} for node, c in contents.items() if node != ROOT])
+        return pa.array(rows, pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64()), ("page", pa.int64())])))
 
     seen = pages.select("host", F.explode(nodes("html")).alias("n")).select("host", "n.*").distinct()
-    contents = seen.groupBy("host", "style", "content").agg(F.count("*").alias("c"))
+    contents = seen.groupBy("host", "node", "content").agg(F.count("*").alias("c"))
     total = F.sum("c")
     entropy = 1 - F.sum(F.col("c") * F.log("c")) / (total * F.log(total))
-    return (contents.groupBy("host", "style").agg(total.alias("pages"), entropy.alias("importance"))
-            .filter((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
-            .groupBy("host").agg(F.collect_list("style").alias("styles")))
+    judged = contents.groupBy("host", "node").agg(total.alias("pages"), entropy.alias("varies")).filter(F.col("pages") >= min_pages)
+    low = F.col("varies") < min_importance
+    return judged.groupBy("host").agg(F.collect_list(F.when(low, F.col("node"))).alias("dull"), F.collect_list(F.when(~low, F.col("node"))).alias("lively"))
 
 
 def host_of(url: Column) -> Column:
@@ -181,11 +202,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text`` of every page: its blocks joined by blank lines,
     empty if it has none or its html is null. Pages without a url share a host."""
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    dull = broadcast_if_small(unimportant_styles(hosted))
+    judged = broadcast_if_small(judged_nodes(hosted))
 
     @F.arrow_udf("string")
-    def text(htmls: pa.Array, styles: pa.Array) -> pa.Array:
-        return pa.array(["\n\n".join(b.text for b in main_blocks(page.as_py() or "", frozenset(dull.as_py() or ())))
-                         for page, dull in zip(htmls, styles)], pa.string())
+    def text(htmls: pa.Array, dull: pa.Array, lively: pa.Array) -> pa.Array:
+        return pa.array(["\n\n".join(b.text for b in main_blocks(page.as_py() or "", *(frozenset(x.as_py() or ()) for x in nodes)))
+                         for page, *nodes in zip(htmls, dull, lively)], pa.string())
 
-    return hosted.join(dull, "host", "left").select("page_id", "url", text("html", "styles").alias("text"))
+    return hosted.join(judged, "host", "left").select("page_id", "url", text("html", "dull", "lively").alias("text"))

@@ -13,8 +13,9 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 
 
 def _place(uri: str) -> tuple[FileSystem, str]:
-    """A folder's file system and path; ``file:/x`` and ``/x`` are local paths."""
-    return FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", uri))
+    """A folder's file system and path; ``file:/x`` and ``/x`` are local paths,
+    ``s3a:`` is the name that Spark gives to ``s3:``."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^(file:)?/+", "file:///", uri)))
 
 
 def write_arrays(folder: str, arrays: list[np.ndarray]) -> str:
