@@ -28,7 +28,7 @@ from songmood.session import checkpoint_dir
 COUNTED_BYTES = 8 << 20
 BEGIN, END = np.uint64(0x1D872B41F3C59A67), np.uint64(0x6A09E667F3BCC908)
 #: Text whose pairs are counted together, whatever the size of the corpus.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 10 << 20
 #: Of a word: times seen; distinct words before it; distinct words seen once, twice and more often after it.
 STATS = 5
 SCORES = "n_tokens long, n_known long, base_score double, score double"
