@@ -144,6 +144,29 @@ def approx_distinct_words_by_year(chart_songs, pages, key, rsd: float = 0.01) ->
             .filter(F.col("tokens") > 0))
 
 
+def vocabulary_sketches(chart_songs: DataFrame, pages: DataFrame, key: list[str], log_size: int = 14) -> DataFrame:
+    """(year, words): a theta sketch of the distinct lower-cased tokens of each
+    year's songs. Sketches of 2^14 entries merge and intersect with an error of
+    about 1 % of all words involved."""
+    toks = pages.select(*key, F.array_distinct(lower_token_array(F.col("lyrics"))).alias("tokens"))
+    words = rows_per_page_year(chart_songs, key).join(toks, key).select("year", F.explode("tokens").alias("token"))
+    return words.groupBy("year").agg(F.theta_sketch_agg("token", log_size).alias("words"))
+
+
+def shared_decade_vocabulary(sketches: DataFrame, log_size: int = 14) -> DataFrame:
+    """(decade, other_decade, words, other_words, shared): how many distinct words
+    any two decades have, and have in common, from the years' sketches alone."""
+    four = sketches.filter(F.col("year").rlike(r"^[0-9]{4}$"))
+    decades = (four.groupBy(F.concat(F.substring("year", 1, 3), F.lit("0s")).alias("decade"))
+               .agg(F.theta_union_agg("words", log_size).alias("sketch")))
+    other = decades.select(F.col("decade").alias("other_decade"), F.col("sketch").alias("other"))
+    count = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    # One row per decade on both sides.
+    return decades.join(F.broadcast(other), F.col("decade") < F.col("other_decade")).select(
+        "decade", "other_decade", count("sketch").alias("words"), count("other").alias("other_words"),
+        count(F.theta_intersection("sketch", "other")).alias("shared"))
+
+
 def approx_top_words(pages: DataFrame, k: int = 20, max_items: int = 100_000) -> DataFrame:
     """The ``k`` most frequent lower-cased tokens, estimated by a mergeable
     frequent-items sketch (bounded memory per task, merged across tasks)."""

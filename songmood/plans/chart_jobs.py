@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmood.functions.text import clean_text, has_text
-from songmood.operators import eras, profile, trends, vocabulary
+from songmood.operators import eras, intervals, profile, trends, vocabulary
 from songmood.operators.catalog import KEYS, dedupe_catalog, with_keys
 from songmood.operators.chart import accepted_rows, rejected_rows, repeat_chart_songs as repeats
 from songmood.operators.chart import split_bad_rows as flag_bad_rows
@@ -267,3 +267,16 @@ def release_vs_chart_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_eras(spark: SparkSession, root: str) -> DataFrame:
     """Eras of steady sentiment of each region's and each artist's charted songs."""
     return eras.sentiment_eras(chart_songs(Inputs(spark, root)))
+
+
+def yearly_sentiment_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each chart year's mean sentiment with its 95 % bootstrap interval."""
+    return intervals.yearly_sentiment_intervals(chart_songs(Inputs(spark, root)))
+
+
+def shared_decade_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the charted songs of any two decades have in common. The years'
+    sketches are kept as a table, so pairs never reread lyrics."""
+    inp = Inputs(spark, root)
+    sketches = vocabulary.vocabulary_sketches(chart_rows_with_lyrics(inp), usable_pages(inp), KEYS)
+    return vocabulary.shared_decade_vocabulary(_write_table(sketches, output_dir(spark, "vocabulary_sketches", source_tag(root))))
