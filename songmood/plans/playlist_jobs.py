@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from songmood.operators import playlist as pl
 from songmood.operators.catalog import KEYS
 from songmood.operators.chart import accepted_rows
+from songmood.operators.survival import playlist_stays, survival_by_mood
 from songmood.operators.trends import mean_of
 from songmood.plans.chart_jobs import page_scores
 from songmood.plans.inputs import Inputs
@@ -57,3 +58,10 @@ def playlist_sentiment_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
             .join(scored, "snapshot_id", "left")
             .select("snapshot_id", "playlist", "fetched_at", "n_items",
                     F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "avg_compound"))
+
+
+def playlist_survival_by_mood(spark: SparkSession, root: str) -> DataFrame:
+    """Share of songs still on their playlist after so many days, by mood."""
+    inp = Inputs(spark, root)
+    stays = playlist_stays(_snapshots(spark, root)).checkpoint()
+    return survival_by_mood(stays, page_scores(inp, stays))

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from songmood.functions.text import clean_text, has_text
 from songmood.functions.numeric import scaled_long
+from songmood.operators import bursts
 from songmood.operators.catalog import KEYS, with_keys
 from songmood.operators.sentiment import SCORE_COLUMNS, RuleVocabulary, with_scores
 from songmood.session import output_dir, source_tag
@@ -242,3 +243,8 @@ def stream_sentiment_by_year(spark: SparkSession, root: str) -> DataFrame:
 def daily_release_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per release day: songs, mean compound and the worst arrival delay."""
     return pipeline_for(spark, root).daily_sentiment()
+
+
+def release_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of releases of one artist within days of each other, late events included."""
+    return bursts.release_bursts(pipeline_for(spark, root).events())
