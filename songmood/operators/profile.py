@@ -11,7 +11,7 @@ from songmood.operators.sentiment import RuleVocabulary, score_texts, score_word
 from songmood.operators.tokens import split_words
 
 # Leading or trailing white space, Unicode separators included.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def sentiment_profile(pages: DataFrame, lexicon: DataFrame, rules: RuleVocabulary,
@@ -66,10 +66,10 @@ def section_rows(pages: DataFrame, key: str = "lyric_id") -> DataFrame:
     lines = (pages.select(key, body.alias("_body")).repartition(key)
              .select(key, F.posexplode(F.split(F.col("_body"), "\n")).alias("ln", "line"))
              .withColumn("line", F.replace(F.col("line"), F.lit("\r"), F.lit(""))))
-    trimmed = F.regexp_replace(F.col("line"), _EDGE_SPACE, "")
+    trimmed = F.regexp_replace(F.col("line"), EDGE_SPACE, "")
     is_tag = trimmed.startswith("[") & trimmed.endswith("]") & (F.char_length(trimmed) >= 2)
     inner = trimmed.substr(F.lit(2), F.char_length(trimmed) - 2)
-    tag = F.regexp_replace(F.split(inner, ":", 2).getItem(0), _EDGE_SPACE, "")
+    tag = F.regexp_replace(F.split(inner, ":", 2).getItem(0), EDGE_SPACE, "")
     w = Window.partitionBy(key).orderBy("ln").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines = (lines.withColumn("_tag", F.when(is_tag, tag))
              .withColumn("_is_tag", is_tag)

@@ -12,7 +12,7 @@ from songmood.functions.text import drop_header_line as header_dropped
 from songmood.functions.text import flatten_lines as flattened
 from songmood.functions.text import strip_section_tags as tags_stripped
 from songmood.operators import catalog as cat
-from songmood.operators import cleaning, copies, profile, sentiment, tokens, vocabulary
+from songmood.operators import choruses, cleaning, copies, profile, sentiment, tokens, vocabulary
 from songmood.operators.chart import accepted_rows, assign_song_ids as song_ids
 from songmood.plans.inputs import Inputs
 from songmood.sources.chart import read_chart
@@ -49,6 +49,11 @@ def clean_lyrics(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_lyrics(_catalog(spark, root)).select("lyric_id", "title", "artist", "lyrics")
 
 
+def find_choruses(spark: SparkSession, root: str) -> DataFrame:
+    """The most repeated block of lines of each found, non-empty page."""
+    return choruses.find_choruses(cleaning.drop_missing_lyrics(_catalog(spark, root)))
+
+
 def copied_lyrics(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of lyrics pages that share at least half of their three-word phrases."""
     return copies.copied_lyrics(clean_lyrics(spark, root))
