@@ -20,9 +20,9 @@ MIN_SIMILARITY = 0.5
 BANDS, ROWS = 32, 3
 
 
-def phrases(text: Column, length: int = PHRASE_WORDS) -> Column:
-    """The distinct runs of ``length`` words as sorted hashes; none for shorter texts."""
-    words = F.split(match_key(text), " ")
+def phrases(words: Column, length: int = PHRASE_WORDS) -> Column:
+    """The distinct runs of ``length`` words as sorted hashes; none for shorter texts.
+    ``words`` should be a column of its own, as it is looked at once per run."""
     starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
     return F.array_sort(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, length), " ")))))
 
@@ -58,7 +58,8 @@ def copied_lyrics(pages: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     Pages under three words are left out. Pairs with equal phrases are all
     found; of those that share only half, about one in seventy is missed.
     """
-    keyed = with_keys(pages).select("lyric_id", "title_key", "artist_key", phrases(F.col("lyrics")).alias("phrases")).filter(F.size("phrases") > 0).checkpoint()
+    split = with_keys(pages).select("lyric_id", "title_key", "artist_key", F.split(match_key(F.col("lyrics")), " ").alias("words"))
+    keyed = split.select("lyric_id", "title_key", "artist_key", phrases(F.col("words")).alias("phrases")).checkpoint().filter(F.size("phrases") > 0)
     texts = keyed.groupBy("phrases").agg(F.min("lyric_id").alias("text_id")).checkpoint()
     members = keyed.join(texts, "phrases").select("text_id", "lyric_id", F.struct("title_key", "artist_key").alias("key")).checkpoint()
     same = members.groupBy("text_id").count().filter("count > 1").select(F.col("text_id").alias("a"), F.col("text_id").alias("b"), F.lit(1.0).alias("similarity"))
