@@ -1,4 +1,5 @@
-"""Near duplicates by SimHash fingerprints, found exactly with vantage-point trees.
+"""Near duplicates by SimHash fingerprints, found exactly in cells of agreeing
+segments, of which large ones are split by vantage-point trees.
 
 Random 64-bit fingerprints lie about 32 bits from any vantage point, so a tree
 over whole fingerprints prunes little at a radius of a few bits. Fingerprints
