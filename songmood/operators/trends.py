@@ -67,10 +67,11 @@ def rolling_sentiment_by_year(songs: DataFrame, span: int = 3) -> DataFrame:
     per_year = (songs.filter(F.col("year").rlike(r"^[0-9]+$"))
                 .groupBy("year").agg(F.count("*").alias("n"),
                                      F.sum(scaled_long(F.col("sentiment_compound"), 4)).alias("s")))
+    number = F.col("year").try_cast("long")
     fanned = per_year.select(
-        "year", F.explode(F.sequence(F.col("year").cast("int"), F.col("year").cast("int") + (span - 1))).alias("target"),
+        "year", F.explode(F.sequence(number, number + (span - 1))).alias("target"),
         "n", "s")
-    own = F.when(F.col("year").cast("int") == F.col("target"), F.col("year"))
+    own = F.when(number == F.col("target"), F.col("year"))
     windows = fanned.groupBy("target").agg(F.sum("n").alias("n_songs"), F.sum("s").alias("s"), F.collect_set(own).alias("years"))
     return windows.select(F.explode("years").alias("year"), "n_songs", "s").select(
         "year", "n_songs", (F.col("s") / F.col("n_songs") / F.lit(1e4)).alias("avg_compound"))

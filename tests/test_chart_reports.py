@@ -2,6 +2,7 @@
 
 import pytest
 
+from songmood.operators.trends import rolling_sentiment_by_year
 from songmood.plans import catalog_jobs, chart_jobs
 from songmood.plans.inputs import Inputs
 
@@ -55,3 +56,9 @@ def test_charted_sections_match_the_sections_of_their_pages(spark, tables, songs
     expected = both.groupby(["year", "kind"]).agg(songs=("entry_id", "nunique"), n=("compound", "size"), mean=("compound", "mean"))
     got = {(r.year, r.kind): tuple(r)[2:] for r in chart_jobs.section_sentiment_by_tag_and_year(spark, tables).collect()}
     assert got == {k: (v.songs, v.n, pytest.approx(v["mean"])) for k, v in expected.iterrows()}
+
+
+def test_years_of_any_length_have_a_moving_average(spark):
+    rows = [("1999", 0.5), ("2001", 0.1), ("99999999999", 0.3), ("9" * 30, 0.3), ("x", 0.3)]
+    got = rolling_sentiment_by_year(spark.createDataFrame(rows, "year string, sentiment_compound double")).collect()
+    assert {r.year: (r.n_songs, round(r.avg_compound, 6)) for r in got} == {"1999": (1, 0.5), "2001": (2, 0.3), "99999999999": (1, 0.3)}
