@@ -9,9 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from songmood.plans import catalog_jobs, chart_jobs, corpus_jobs, graph_jobs, playlist_jobs
-from songmood.streaming import listing_delay, playlists, releases, song_index
+from songmood.streaming import listing_delay, playlists, releases, song_index, song_versions
 
-JOB_MODULES = (chart_jobs, catalog_jobs, corpus_jobs, playlist_jobs, graph_jobs, releases, playlists, song_index, listing_delay)
+JOB_MODULES = (chart_jobs, catalog_jobs, corpus_jobs, playlist_jobs, graph_jobs, releases, playlists, song_index, song_versions, listing_delay)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -7,10 +7,12 @@ join guarantees the join cannot multiply chart rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songmood.functions.text import has_text, match_key
+from songmood.functions.text import has_text, main_artist, match_key
 
 KEYS = ["title_key", "artist_key"]
 
@@ -19,6 +21,12 @@ def with_keys(df: DataFrame, title: str = "title", artist: str = "artist") -> Da
     return df.withColumn("title_key", match_key(F.col(title))).withColumn("artist_key", match_key(F.col(artist)))
 
 
+def song_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` with the keys of title and main artist; those without both are left out."""
+    keyed = with_keys(rows.withColumn("artist", main_artist(F.col("artist"))))
+    return keyed.filter((F.col("title_key") != "") & (F.col("artist_key") != ""))
+
+
 def dedupe_catalog(catalog: DataFrame) -> DataFrame:
     """One page per (title_key, artist_key): the longest raw_lyrics (null
     shortest), then the greatest text in code-point order, then the least
@@ -56,3 +64,16 @@ def catalog_key_conflicts(catalog: DataFrame) -> DataFrame:
                  F.min("lyric_id").alias("min_lyric_id"),
                  F.max("lyric_id").alias("max_lyric_id"))
             .filter(F.col("pages") >= 2))
+
+
+def unify_songs(listings: dict[str, DataFrame]) -> DataFrame:
+    """One row per title and main artist over all sources: how often each source
+    lists the song, in a column of the source's name, and how many different
+    artist credits it has. Listings without a title or an artist are left out.
+
+    Equal credits are counted first, before the shuffle, so a song that is listed
+    a million times is a few rows by then."""
+    rows = reduce(DataFrame.unionByName, (df.select("title", "artist", F.lit(name).alias("source")) for name, df in listings.items()))
+    by_credit = song_keys(rows.withColumn("credit", match_key(F.col("artist")))).groupBy(*KEYS, "credit").agg(
+        *(F.count(F.when(F.col("source") == name, 1)).alias(name) for name in listings))
+    return by_credit.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in listings), F.count("*").alias("credits"))

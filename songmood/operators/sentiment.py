@@ -92,6 +92,12 @@ class RuleVocabulary:
         return self._known[lexicon]
 
 
+def further_terms(more: DataFrame, rule_terms: DataFrame) -> DataFrame:
+    """The rule terms of ``more`` that ``rule_terms`` lacks."""
+    usable = more.filter(F.col("term").isNotNull() & F.col("kind").isin("booster", "dampener", "negator", "idiom"))
+    return usable.join(rule_terms.select("term"), "term", "left_anti").select("term", "kind", "weight")
+
+
 def emphasis(text: Column) -> Column:
     """Punctuation emphasis of a text: exclamation and question marks."""
     ep = F.least(count_char(text, "!"), F.lit(EXCLAMATION_CAP)) * F.lit(EXCLAMATION_WEIGHT)

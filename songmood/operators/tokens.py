@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songmood.functions.text import words
+from songmood.operators.common import broadcast_if_small
 
 # Punctuation marks that may be stripped from one edge of a word before it is
 # looked up: the scorer's list of single marks and mark runs.
@@ -85,3 +86,15 @@ def sentiment_tokens(df: DataFrame, key: str = "lyric_id", text: str = "lyrics")
     return df.select(key, F.posexplode(token_array(F.col(text))).alias("i", "token")).select(
         key, (F.col("i") + 1).cast("int").alias("i"), "token"
     )
+
+
+def count_terms(df: DataFrame, terms: DataFrame, key: str = "lyric_id", text: str = "lyrics") -> DataFrame:
+    """(key, places): how often words and phrases of ``terms`` (column ``term``)
+    stand among the lower-cased tokens of ``text``, overlapping ones included.
+    Texts without any are left out."""
+    terms = terms.select("term").distinct()
+    longest = terms.agg(F.max(F.size(F.split("term", " ")))).first()[0] or 1
+    here = F.transform("t", lambda _, i: F.array(*(
+        F.when(i + n <= F.size("t"), F.array_join(F.slice("t", i + 1, n), " ")) for n in range(1, longest + 1))))
+    found = df.select(key, lower_token_array(F.col(text)).alias("t")).select(key, F.explode(F.flatten(here)).alias("term"))
+    return found.join(broadcast_if_small(terms), "term").groupBy(key).agg(F.count("*").alias("places"))

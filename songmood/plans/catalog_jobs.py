@@ -12,10 +12,13 @@ from songmood.functions.text import drop_header_line as header_dropped
 from songmood.functions.text import flatten_lines as flattened
 from songmood.functions.text import strip_section_tags as tags_stripped
 from songmood.operators import catalog as cat
-from songmood.operators import choruses, cleaning, copies, profile, sentiment, tokens, vocabulary
+from songmood.operators import choruses, cleaning, copies, lexicon_growth, profile, sentiment, tokens, vocabulary
 from songmood.operators.chart import accepted_rows, assign_song_ids as song_ids
+from songmood.operators.corpus import explode_songs
+from songmood.operators.playlist import playlist_tracks
 from songmood.plans.inputs import Inputs
 from songmood.sources.chart import read_chart
+from songmood.sources.playlist import distinct_snapshots
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -160,3 +163,32 @@ def lexicon_gap_words(spark: SparkSession, root: str) -> DataFrame:
     """Words of the cleaned pages that the lexicon lacks, and how positive the words around them are."""
     inp = Inputs(spark, root)
     return vocabulary.lexicon_gap_words(clean_lyrics(spark, root), inp.lexicon, inp.table("rule_terms"))
+
+
+def extend_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """A valence for the words that the lexicon lacks, from the words they stand near."""
+    inp = Inputs(spark, root)
+    return lexicon_growth.extend_lexicon(clean_lyrics(spark, root), inp.lexicon, inp.table("rule_terms"))
+
+
+def rule_terms_at_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned page scored with a large further rule vocabulary, and how
+    often its terms occur there."""
+    inp = Inputs(spark, root)
+    added = sentiment.further_terms(inp.table("more_rule_terms"), inp.table("rule_terms"))
+    rules = sentiment.RuleVocabulary.from_table(inp.table("rule_terms").unionByName(added))
+    pages = clean_lyrics(spark, root)
+    return sentiment.score_texts(pages, inp.lexicon, rules).join(tokens.count_terms(pages, added), "lyric_id", "left").select(
+        "lyric_id", F.coalesce("places", F.lit(0)).cast("long").alias("added_terms"), *sentiment.SCORE_COLUMNS)
+
+
+def unify_songs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per song with its number of listings in every source."""
+    inp = Inputs(spark, root)
+    return cat.unify_songs({
+        "chart_rows": accepted_rows(read_chart(inp.table("chart_entries"))),
+        "lyrics_pages": inp.table("lyrics_catalog"),
+        "playlist_items": playlist_tracks(distinct_snapshots(inp.table("playlist_snapshots"))),
+        "corpus_listings": explode_songs(inp.table("corpus_docs")),
+        "releases": inp.table("release_events").select("event_id", "title", "artist").dropDuplicates(["event_id"]),
+    })

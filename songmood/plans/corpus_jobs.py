@@ -171,10 +171,7 @@ HISTORY = ("song string, year string, title string, artist string, lyrics string
 def song_history(inp: Inputs) -> MergedTable:
     """The kept history of a tables folder. Scores of another lexicon or other
     rules are kept apart."""
-    terms = inp.table("rule_terms").select(F.xxhash64("term", "kind", "weight").alias("h"))
-    known = inp.lexicon.select(F.xxhash64("token", "valence").alias("h")).union(terms)
-    version = known.agg(F.sum(F.col("h").cast("decimal(38,0)")).alias("s"), F.count("*").alias("n")).first()
-    return MergedTable(inp.spark, output_dir(inp.spark, "song_history", source_tag(inp.root), source_tag(f"{version.n} {version.s}")), HISTORY, "song")
+    return MergedTable(inp.spark, output_dir(inp.spark, "song_history", source_tag(inp.root), inp.scoring_tag()), HISTORY, "song")
 
 
 def refresh_current(spark: SparkSession, root: str, year: str = "2023", history: DataFrame | None = None) -> DataFrame:

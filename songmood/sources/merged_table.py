@@ -9,7 +9,7 @@ nothing but time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 200_000
@@ -18,7 +18,7 @@ LEAST_BUCKETS = 16
 
 class MergedTable:
     """The table at ``path``, found again by later sessions. ``schema`` is a DDL
-    string and names ``key``, a column whose values identify rows."""
+    string and names ``key``, a column. Rows with equal keys are replaced together."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
@@ -42,17 +42,28 @@ class MergedTable:
         stored = self._stored()
         return self.spark.createDataFrame([], self.schema) if stored is None else stored.drop("buckets", "bucket")
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of ``keys``, from their buckets alone."""
+        stored = self._stored()
+        if stored is None:
+            return self.read()
+        touched = keys.select(self._bucket(self._folders(self.path, "buckets")[0]).alias("b")).distinct().collect()
+        return stored.filter(F.col("bucket").isin([r.b for r in touched])).join(keys.select(self.key), self.key, "left_semi").drop("buckets", "bucket")
+
     def merge(self, rows: DataFrame) -> int:
         """Replace the rows that have the keys of ``rows`` and add the others;
-        returns how many rows were taken in. ``rows`` has distinct keys. The first merge
-        sets the number of buckets by its size."""
+        returns how many rows were taken in. The first merge sets the number of
+        buckets by its size."""
         # Written first: rows may come from a query over this table.
         rows = rows.select(self.read().columns).checkpoint()
         n = rows.count()
         if not n:
             return 0
         buckets = next(iter(self._folders(self.path, "buckets")), max(LEAST_BUCKETS, -(-n // ROWS_PER_BUCKET)))
-        merged = rows.withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")})
+        merged = rows.withColumns({"buckets": F.lit(buckets), "bucket": self._bucket(buckets)})
         stored = self._stored()
         if stored is not None:
             touched = [r.bucket for r in merged.select("bucket").distinct().collect()]

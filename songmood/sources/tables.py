@@ -23,6 +23,12 @@ TRACK = T.StructType([
 ])
 PLAYLIST_ITEM = T.StructType([T.StructField("track", TRACK)])
 
+TERMS = T.StructType([
+    T.StructField("term", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("weight", T.DoubleType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "chart_entries": T.StructType([
         T.StructField("entry_id", T.LongType()),
@@ -65,11 +71,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("sd", T.DoubleType()),
         T.StructField("ratings", T.ArrayType(T.IntegerType())),
     ]),
-    "rule_terms": T.StructType([
-        T.StructField("term", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("weight", T.DoubleType()),
-    ]),
+    "rule_terms": TERMS,
+    "more_rule_terms": TERMS,
 }
 
 

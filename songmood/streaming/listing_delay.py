@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmood.functions.text import main_artist
-from songmood.operators.catalog import KEYS, with_keys
+from songmood.operators.catalog import KEYS, song_keys
 from songmood.operators.playlist import tracks_with_times
 from songmood.session import output_dir, source_tag
 from songmood.sources.playlist import RESPONSE_SCHEMA
@@ -27,12 +26,6 @@ FILES_PER_BATCH = 1000
 SONG = "title_key string, artist_key string"
 
 
-def song_keys(rows: DataFrame) -> DataFrame:
-    """``rows`` with the keys of title and main artist; those without both are left out."""
-    keyed = with_keys(rows.withColumn("artist", main_artist(F.col("artist"))))
-    return keyed.filter((F.col("title_key") != "") & (F.col("artist_key") != ""))
-
-
 class ListingDelay:
     """The two logs below ``out``, where the next session finds them."""
 
