@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songmood.operators.common import broadcast_if_small
+from songmood.operators.common import MAX_BROADCAST_ROWS, broadcast_if_small
 from songmood.operators.tokens import lower_token_array
 
 #: Words at most so many places apart are linked.
@@ -58,18 +58,28 @@ def extend_lexicon(pages: DataFrame, lexicon: DataFrame, rule_terms: DataFrame,
         return start.select("token", "links", F.lit(None).cast("double").alias("valence"))
     fixed = start.select("token", F.col("given").alias("arrived"), F.lit(0.0).alias("open"), "reached")
     state, reached = start.select("token", F.lit(0.0).alias("arrived"), F.lit(1.0).alias("open"), "reached").checkpoint(), -1
+    # Every sweep has one row for each of these words: only the links are many.
+    few = start.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     while True:
         for _ in range(SWEEPS):
             near = state.withColumnRenamed("token", "near")
+            near = F.broadcast(near) if few else near
             moved = shares.join(near, "near").select("token", (F.col("share") * F.col("arrived")).alias("arrived"),
                                                      (F.col("share") * F.col("open")).alias("open"), "reached")
             state = fixed.unionByName(moved).groupBy("token").agg(
                 F.sum("arrived").alias("arrived"), F.sum("open").alias("open"), F.max("reached").alias("reached"))
         state = state.checkpoint()
-        now = state.filter("reached").agg(F.count("*").alias("n"), F.max("open").alias("open")).first()
-        if now.n == reached and (now.open or 0.0) * (greatest - least) / 2 <= tolerance:
-            break
+        # What is open comes from words whose own valences lie between these bounds,
+        # which get closer with every look.
+        settled = lambda bound: F.col("arrived") + F.col("open") * F.lit(bound)
+        now = state.filter("reached").agg(F.count("*").alias("n"), F.max("open").alias("open"), F.min(settled(least)).alias("least"),
+                                          F.max(settled(greatest)).alias("greatest")).first()
+        if now.n == reached:
+            if not now.n:
+                break
+            least, greatest = now.least, now.greatest
+            if now.open * (greatest - least) / 2 <= tolerance:
+                break
         reached = now.n
-    # What is open lies between the least and the greatest valence: take the middle.
     valence = F.col("arrived") + F.col("open") * F.lit((least + greatest) / 2)
     return start.select("token", "links").join(state, "token").select("token", "links", F.when(F.col("reached"), valence).alias("valence"))
