@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songmood.operators.common import broadcast_if_small
@@ -50,30 +50,50 @@ def tokens(url: Column, host: Column, path: Column) -> Column:
     parts = F.split(path, r"[/.]+")
     names = F.regexp_extract_all(F.coalesce(url, F.lit("")), F.lit(r"[?&]([^=&#]+)"), F.lit(1))
     # Hyphenated host names count as a whole and by their words.
+    host = F.regexp_replace(host, r":\d*$", "")
     hosts = F.concat(F.split(host, r"\."), F.split(host, r"[.-]"))
     found = F.concat(marked("host:", hosts), marked("path:", parts), marked("query:", names))
     return F.array_sort(F.array_distinct(F.filter(found, lambda x: ~x.rlike(r":\d*$"))))
 
 
+def joined_tokens(labelled: DataFrame) -> DataFrame:
+    """(token, item): tokens that always occur together, with the first of them.
+
+    Each says as much as any combination of them, but FP-growth would make a rule
+    of every combination, so the first stands for all."""
+    where = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(38,0)").alias("h"))
+    places = where.groupBy("token").agg(F.count("*").alias("n"), F.sum("h").alias("sum"))
+    first = F.min("token").over(Window.partitionBy("n", "sum"))
+    return places.select("token", first.alias("item")).filter("token != item")
+
+
+def with_items(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with their distinct ``items``: the tokens, joined ones by their first."""
+    sets = rows.select("tokens").distinct()
+    items = (sets.select("tokens", F.explode("tokens").alias("token")).join(broadcast_if_small(joined), "token", "left")
+             .groupBy("tokens").agg(F.array_sort(F.collect_set(F.coalesce("item", "token"))).alias("items")))
+    return rows.join(items, "tokens", "left").withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+
+
 def learn_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, verdict, confidence, support): token sets after which ``verdict``
-    (a column of ``labelled``, beside ``tokens``) holds often enough. A set that
+    (a column of ``labelled``, beside ``items``) holds often enough. A set that
     occurs with at least ``min_support`` of the rows bounds their number."""
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    baskets = labelled.select(F.array_append("items", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     return (model.associationRules.filter(F.col("consequent")[0].startswith("verdict:") & ~F.exists("antecedent", lambda x: x.startswith("verdict:")))
             .select(F.col("antecedent").alias("tokens"), F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"), "confidence", "support"))
 
 
 def judge_tokens(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """(tokens, verdict) for the distinct ``tokens`` that fit a rule; the surest decides."""
-    sets = token_sets.select("tokens").distinct()
-    used = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
+    """(tokens, verdict) for the sets (tokens, items) whose items fit a rule; the surest decides."""
+    sets = token_sets.select("tokens", "items")
+    used = sets.select(F.explode("items").alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
     numbered = rules.select(F.struct("confidence", "support", "verdict").alias("rule"), F.col("tokens").alias("needed"))
     index = (numbered.select("rule", "needed", F.explode("needed").alias("token")).join(used, "token")
              .groupBy("rule", "needed").agg(F.min_by("token", F.struct("uses", "token")).alias("token")))
-    hits = (sets.select("tokens", F.explode("tokens").alias("token")).join(broadcast_if_small(index), "token")
-            .filter(F.size(F.array_except("needed", "tokens")) == 0))
+    hits = (sets.select("tokens", "items", F.explode("items").alias("token")).join(broadcast_if_small(index), "token")
+            .filter(F.size(F.array_except("needed", "items")) == 0))
     return hits.groupBy("tokens").agg(F.max("rule").alias("rule")).select("tokens", "rule.verdict")
 
 
@@ -89,7 +109,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[UrlRule]) -> D
         return parsed.select(*columns, "host", "path", tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
 
     judged = with_tokens(pages, "page_id")
-    learnt = judge_tokens(judged, learn_rules(with_tokens(labelled, "verdict")).checkpoint()).withColumnRenamed("verdict", "learnt")
+    taught = with_tokens(labelled, "verdict")
+    joined = joined_tokens(taught).checkpoint()
+    learnt_rules = learn_rules(with_items(taught, joined)).checkpoint()
+    learnt = judge_tokens(with_items(judged.select("tokens").distinct(), joined), learnt_rules).withColumnRenamed("verdict", "learnt")
     explicit = explicit_rule(F.col("host"), F.col("path"), rules)
     return (judged.join(broadcast_if_small(learnt), "tokens", "left")
             .select("page_id", "host", "path", explicit["rule"].alias("rule"),
