@@ -293,6 +293,28 @@ def token_valence(
         *keys, "i", F.col("tok").alias("token"), (F.col("v") * _but_factor()).alias("valence"))
 
 
+def known_token_sums(
+    df: DataFrame,
+    lexicon: DataFrame,
+    rules: RuleVocabulary,
+    key: str | list[str] = "lyric_id",
+    text: str = "lyrics",
+    partition: bool = True,
+) -> DataFrame:
+    """(key..., token, m, n): the number of copies of each token of the lexicon
+    in ``text`` and the sum of their valences, as ``token_valence`` gives them,
+    in millionths."""
+    keys = [key] if isinstance(key, str) else list(key)
+    t = _token_rows(df, lexicon, rules, keys, text, partition, known_only=True).filter(F.col("val0").isNotNull())
+    i, b = F.col("i"), F.col("but_i")
+    per_token = t.groupBy(*keys, F.col("tok").alias("token")).agg(
+        F.min_by("v", "i").alias("v"), F.count("*").alias("n"),
+        F.count(F.when((b > 0) & (i < b), 1)).alias("before"), F.count(F.when((b > 0) & (i > b), 1)).alias("after"))
+    v, plain = F.col("v"), F.col("n") - F.col("before") - F.col("after")
+    return per_token.select(*keys, "token", "n", (
+        F.col("before") * to_micro(v * BUT_BEFORE) + plain * to_micro(v) + F.col("after") * to_micro(v * BUT_AFTER)).alias("m"))
+
+
 def _but_factor() -> Column:
     i, b = F.col("i"), F.col("but_i")
     return (F.when(b == 0, F.lit(1.0)).when(i < b, F.lit(BUT_BEFORE))

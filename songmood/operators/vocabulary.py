@@ -1,9 +1,8 @@
 """Word statistics of charted lyrics: frequencies, coverage, rule usage, length.
 
-Token statistics are computed once per lyrics page and then weighted by the
-number of chart rows that use the page in each year, instead of exploding
-the tokens of every chart row: a page charting in many rows costs one
-explode, and the join multiplies only per-page aggregates.
+The tokens of a lyrics page are split once, however many chart rows use the
+page. Its chart years and the number of rows in each travel with the tokens as
+a short list, which is opened only for the tokens that a report counts.
 """
 
 from __future__ import annotations
@@ -19,28 +18,42 @@ from songmood.functions.text import words
 MODIFIER_KINDS = ["booster", "dampener", "negator"]
 
 
-def page_token_counts(pages: DataFrame, key: list[str], text: str = "lyrics") -> DataFrame:
-    """(key..., token, n): lower-cased sentiment tokens per page with counts.
-
-    Clustered by ``key`` when ``pages`` is partitioned by it, so the
-    aggregate adds no shuffle."""
-    return (pages.select(*key, F.explode(token_array(F.col(text))).alias("t"))
-            .groupBy(*key, F.lower("t").alias("token")).agg(F.count("*").alias("n")))
-
-
 def rows_per_page_year(chart_songs: DataFrame, key: list[str]) -> DataFrame:
     """(key..., year, n_rows): chart rows of each page per year."""
     return chart_songs.groupBy(*key, "year").agg(F.count("*").alias("n_rows"))
 
 
-def year_token_counts(chart_songs: DataFrame, pages: DataFrame, key: list[str]) -> DataFrame:
-    """(year, token, occurrences, songs) over the year's chart rows."""
-    weights = rows_per_page_year(chart_songs, key)
-    counts = page_token_counts(pages, key)
-    return (weights.join(counts, key)
-            .groupBy("year", "token")
-            .agg(F.sum(F.col("n") * F.col("n_rows")).alias("occurrences"),
-                 F.sum("n_rows").alias("songs")))
+def charted_pages(chart_songs: DataFrame, pages: DataFrame, key: list[str]) -> DataFrame:
+    """The ``pages`` that charted, with ``years``: a list of their years and the rows in each."""
+    years = rows_per_page_year(chart_songs, key).groupBy(*key).agg(F.collect_list(F.struct("year", "n_rows")).alias("years"))
+    return pages.join(years, key)
+
+
+def charted_tokens(chart_songs: DataFrame, pages: DataFrame, key: list[str]) -> DataFrame:
+    """(years, token, again): each lower-cased token of the pages that charted;
+    ``again`` tells that the page has it in another row too.
+
+    Sorting a page's tokens brings equal ones together, so no table of all
+    pages and their words is ever held."""
+    tokens = charted_pages(chart_songs, pages, key).select("years", F.sort_array(lower_token_array(F.col("lyrics"))).alias("token"))
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), F.col("token")), 1, F.size("token"))
+    return (tokens.select("years", "token", before.alias("before"))
+            .select("years", F.inline_outer(F.arrays_zip("token", "before"))).filter(F.col("token").isNotNull())
+            .select("years", "token", F.col("token").eqNullSafe(F.col("before")).alias("again")))
+
+
+def count_by_year(tokens: DataFrame, *group: str) -> DataFrame:
+    """(year, group..., occurrences, songs) over the chart rows of ``tokens``.
+    Choose the tokens first: what a task holds grows with the number of groups."""
+    return (tokens.select(*group, "again", F.inline("years")).groupBy("year", *group)
+            .agg(F.sum("n_rows").alias("occurrences"), F.sum(F.when(~F.col("again"), F.col("n_rows"))).alias("songs")))
+
+
+def year_token_counts(chart_songs: DataFrame, pages: DataFrame, key: list[str], terms: DataFrame | None = None) -> DataFrame:
+    """(year, token, occurrences, songs) over the year's chart rows, for the
+    tokens in ``terms`` or for all."""
+    tokens = charted_tokens(chart_songs, pages, key)
+    return count_by_year(tokens if terms is None else tokens.join(terms, "token", "left_semi"), "token")
 
 
 def year_token_totals(chart_songs: DataFrame, pages: DataFrame, key: list[str]) -> DataFrame:
@@ -52,7 +65,7 @@ def year_token_totals(chart_songs: DataFrame, pages: DataFrame, key: list[str])
 
 def word_frequency_by_year(chart_songs, pages, key, lexicon) -> DataFrame:
     lex = broadcast_if_small(lexicon.select(F.col("token")))
-    freq = year_token_counts(chart_songs, pages, key).join(lex, "token")
+    freq = year_token_counts(chart_songs, pages, key, lex)
     totals = year_token_totals(chart_songs, pages, key)
     return (freq.join(totals, "year")
             .select("year", F.col("token").alias("word"), "occurrences", "songs",
@@ -76,7 +89,7 @@ def decade_top_words(chart_songs, pages, key, lexicon, k: int = 10) -> DataFrame
     words of each decade (ties: code-point order) and their share of all its tokens."""
     dated = (chart_songs.filter(F.col("year").rlike(r"^[0-9]{4}$"))
              .withColumn("year", F.concat(F.substring("year", 1, 3), F.lit("0s"))))
-    words = year_token_counts(dated, pages, key).join(broadcast_if_small(lexicon.select("token")), "token")
+    words = year_token_counts(dated, pages, key, broadcast_if_small(lexicon.select("token")))
     w = Window.partitionBy("year").orderBy(F.col("occurrences").desc(), F.col("token"))
     top = words.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.join(year_token_totals(dated, pages, key), "year").select(
@@ -85,9 +98,9 @@ def decade_top_words(chart_songs, pages, key, lexicon, k: int = 10) -> DataFrame
 
 
 def lexicon_coverage_by_year(chart_songs, pages, key, lexicon) -> DataFrame:
-    lex = broadcast_if_small(lexicon.select(F.col("token"), F.lit(True).alias("_known")))
-    known = (year_token_counts(chart_songs, pages, key).join(lex, "token")
-             .groupBy("year").agg(F.sum("occurrences").alias("in_lexicon")))
+    lex = broadcast_if_small(lexicon.select("token"))
+    known = count_by_year(charted_tokens(chart_songs, pages, key).join(lex, "token", "left_semi")).select(
+        "year", F.col("occurrences").alias("in_lexicon"))
     totals = year_token_totals(chart_songs, pages, key)
     out = totals.join(known, "year", "left").select(
         "year", "tokens", F.coalesce("in_lexicon", F.lit(0)).cast("long").alias("in_lexicon"))
@@ -99,15 +112,12 @@ def modifier_usage_by_year(chart_songs, pages, key, rule_terms: DataFrame) -> Da
     token containing n't as a negator) per year and kind; all three kinds
     appear for every year."""
     single = rule_terms.filter(F.col("kind").isin(*MODIFIER_KINDS) & ~F.col("term").contains(" "))
-    terms = broadcast_if_small(single.select(F.col("term").alias("token"), "kind").distinct())
-    counts = year_token_counts(chart_songs, pages, key)
-    listed = counts.join(terms, "token")
+    terms = broadcast_if_small(single.groupBy(F.col("term").alias("token")).agg(F.collect_set("kind").alias("kinds")))
     # A token with n't that is not itself a listed negator still negates.
-    listed_negators = terms.filter(F.col("kind") == "negator").select("token", F.lit(True).alias("_l"))
-    nt = (counts.filter(F.col("token").contains("n't")).join(listed_negators, "token", "left")
-          .filter(F.col("_l").isNull()).select("year", "token", "occurrences", F.lit("negator").alias("kind")))
-    used = (listed.select("year", "token", "occurrences", "kind").unionByName(nt)
-            .groupBy("year", "kind").agg(F.sum("occurrences").alias("occurrences")))
+    negates = F.when(F.col("token").contains("n't"), F.array(F.lit("negator"))).otherwise(F.array().cast("array<string>"))
+    kind = F.explode(F.array_union(F.coalesce("kinds", F.array().cast("array<string>")), negates))
+    used = count_by_year(charted_tokens(chart_songs, pages, key).join(terms, "token", "left")
+                         .select("years", "again", kind.alias("kind")), "kind")
     totals = year_token_totals(chart_songs, pages, key)
     kinds = totals.select("year", "tokens", F.explode(F.array(*[F.lit(k) for k in MODIFIER_KINDS])).alias("kind"))
     return (kinds.join(used, ["year", "kind"], "left")
@@ -210,17 +220,16 @@ def word_sentiment_contribution_by_year(chart_songs: DataFrame, pages: DataFrame
     """Per chart year and lower-cased token, the summed valence it adds to the
     year's songs after the context rules (repeats, negation, 'but' ...).
 
-    Valences are summed per page once (clustered by page, no shuffle), in
+    Valences are summed per page once, in
     integer millionths, then weighted by the page's chart rows per year.
-    Rows with a zero contribution are left out.
+    Rows with a zero contribution are left out, so only words of the lexicon
+    are followed.
     """
-    from songmood.operators.sentiment import token_valence
+    from songmood.operators.sentiment import known_token_sums
 
-    vals = token_valence(pages, lexicon, rules, key, "lyrics", partition=False)
-    per_page = vals.groupBy(*key, F.lower("token").alias("word")).agg(
-        F.sum(to_micro(F.col("valence"))).alias("m"), F.count("*").alias("n"))
-    weights = rows_per_page_year(chart_songs, key)
-    out = (weights.join(per_page, key)
+    # The years ride along in the key, so the words needn't be joined to them.
+    sums = known_token_sums(charted_pages(chart_songs, pages, key), lexicon, rules, [*key, "years"])
+    out = (sums.select(F.lower("token").alias("word"), "m", "n", F.inline("years"))
            .groupBy("year", "word")
            .agg(F.sum(F.col("m") * F.col("n_rows")).alias("m"),
                 F.sum(F.col("n") * F.col("n_rows")).alias("occurrences")))

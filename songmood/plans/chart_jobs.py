@@ -243,7 +243,7 @@ def word_sentiment_contribution_by_year(spark: SparkSession, root: str) -> DataF
     """Per chart year, how much each word adds to or takes from the songs' valence."""
     inp = Inputs(spark, root)
     return vocabulary.word_sentiment_contribution_by_year(
-        chart_rows_with_lyrics(inp), usable_pages(inp), KEYS, inp.lexicon, inp.rules)
+        accepted_chart(inp), usable_pages(inp), KEYS, inp.lexicon, inp.rules)
 
 
 def release_vs_chart_sentiment(spark: SparkSession, root: str) -> DataFrame:

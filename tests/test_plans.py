@@ -2,6 +2,7 @@
 
 import pytest
 
+from songmood.plans import chart_jobs
 from songmood.plans.chart_jobs import chart_songs, page_scores, scored_pages
 from songmood.plans.inputs import Inputs
 
@@ -42,3 +43,8 @@ def test_chart_rows_meet_scored_pages_with_one_more_shuffle(spark, data_dir, lar
     # The page scores need no join back to the pages.
     assert "SortMergeJoin" not in _plan(page_scores(Inputs(spark, f"{data_dir}/sf0.01")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_word_contributions_sort_no_tokens(spark, data_dir, large_table_planning):
+    plan = _plan(chart_jobs.word_sentiment_contribution_by_year(spark, f"{data_dir}/sf0.01"))
+    assert "Window" not in plan
