@@ -208,7 +208,7 @@ def lyrics_length_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def word_frequency_by_year(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return vocabulary.word_frequency_by_year(chart_rows_with_lyrics(inp), usable_pages(inp), KEYS, inp.lexicon)
+    return vocabulary.word_frequency_by_year(accepted_chart(inp), usable_pages(inp), KEYS, inp.lexicon)
 
 
 def top_words_by_year(spark: SparkSession, root: str) -> DataFrame:

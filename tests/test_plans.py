@@ -1,5 +1,7 @@
 """Plan shapes the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from songmood.plans import chart_jobs
@@ -48,3 +50,10 @@ def test_chart_rows_meet_scored_pages_with_one_more_shuffle(spark, data_dir, lar
 def test_word_contributions_sort_no_tokens(spark, data_dir, large_table_planning):
     plan = _plan(chart_jobs.word_sentiment_contribution_by_year(spark, f"{data_dir}/sf0.01"))
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["top_words_by_year"])
+def test_word_counts_hold_no_table_of_pages_and_words(spark, data_dir, large_table_planning, name):
+    plan = _plan(getattr(chart_jobs, name)(spark, f"{data_dir}/sf0.01"))
+    # Pages are grouped for the dedupe and with their chart years, never with their words.
+    assert not re.search(r"keys=\[title_key#\d+, artist_key#\d+, (?!year#)", plan)
