@@ -140,7 +140,7 @@ def sentiment_by_chart_rank(spark: SparkSession, root: str) -> DataFrame:
 def decade_top_words(spark: SparkSession, root: str) -> DataFrame:
     """The most frequent lexicon words in charted lyrics of each decade."""
     inp = Inputs(spark, root)
-    return vocabulary.decade_top_words(chart_rows_with_lyrics(inp), usable_pages(inp), KEYS, inp.lexicon)
+    return vocabulary.decade_top_words(accepted_chart(inp), usable_pages(inp), KEYS, inp.lexicon)
 
 
 def sentiment_arc_by_decade(spark: SparkSession, root: str) -> DataFrame:
