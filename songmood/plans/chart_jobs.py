@@ -218,7 +218,7 @@ def top_words_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def lexicon_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return vocabulary.lexicon_coverage_by_year(chart_rows_with_lyrics(inp), usable_pages(inp), KEYS, inp.lexicon)
+    return vocabulary.lexicon_coverage_by_year(accepted_chart(inp), usable_pages(inp), KEYS, inp.lexicon)
 
 
 def modifier_usage_by_year(spark: SparkSession, root: str) -> DataFrame:
