@@ -223,7 +223,7 @@ def lexicon_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def modifier_usage_by_year(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return vocabulary.modifier_usage_by_year(chart_rows_with_lyrics(inp), usable_pages(inp), KEYS,
+    return vocabulary.modifier_usage_by_year(accepted_chart(inp), usable_pages(inp), KEYS,
                                              inp.table("rule_terms"))
 
 
