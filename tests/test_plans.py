@@ -52,7 +52,7 @@ def test_word_contributions_sort_no_tokens(spark, data_dir, large_table_planning
     assert "Window" not in plan
 
 
-@pytest.mark.parametrize("name", ["top_words_by_year", "decade_top_words", "lexicon_coverage_by_year", "modifier_usage_by_year"])
+@pytest.mark.parametrize("name", ["top_words_by_year", "decade_top_words", "lexicon_coverage_by_year", "modifier_usage_by_year", "word_frequency_by_year"])
 def test_word_counts_hold_no_table_of_pages_and_words(spark, data_dir, large_table_planning, name):
     plan = _plan(getattr(chart_jobs, name)(spark, f"{data_dir}/sf0.01"))
     # Pages are grouped for the dedupe and with their chart years, never with their words.
