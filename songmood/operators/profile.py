@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songmood.functions.numeric import scaled_long
 from songmood.functions.text import drop_header_line, words
-from songmood.operators.sentiment import RuleVocabulary, score_texts, score_words
+from songmood.operators.sentiment import RuleVocabulary, score_texts, score_words, song_partitions
 from songmood.operators.tokens import split_words
 
 # Leading or trailing white space, Unicode separators included.
@@ -58,38 +58,32 @@ def profile_matrix(profile: DataFrame, width: int = 10, key: str = "lyric_id") -
 def section_rows(pages: DataFrame, key: str = "lyric_id") -> DataFrame:
     """(key, section_no, tag, text): the tagged sections of each page.
 
-    Lines are numbered by exploding the page body; a running count of tag
-    lines over the page's lines (a window clustered by page) assigns each
-    line to its section.  A page is bounded, so is each window partition.
+    A page is cut up where it lies, without a row for each of its lines: a
+    section runs from its tag line to the next one.
     """
-    body = drop_header_line(F.col("raw_lyrics"))
-    lines = (pages.select(key, body.alias("_body")).repartition(key)
-             .select(key, F.posexplode(F.split(F.col("_body"), "\n")).alias("ln", "line"))
-             .withColumn("line", F.replace(F.col("line"), F.lit("\r"), F.lit(""))))
-    trimmed = F.regexp_replace(F.col("line"), EDGE_SPACE, "")
-    is_tag = trimmed.startswith("[") & trimmed.endswith("]") & (F.char_length(trimmed) >= 2)
-    inner = trimmed.substr(F.lit(2), F.char_length(trimmed) - 2)
-    tag = F.regexp_replace(F.split(inner, ":", 2).getItem(0), EDGE_SPACE, "")
-    w = Window.partitionBy(key).orderBy("ln").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = (lines.withColumn("_tag", F.when(is_tag, tag))
-             .withColumn("_is_tag", is_tag)
-             .withColumn("sec", F.sum(F.when(is_tag, 1).otherwise(0)).over(w))
-             .withColumn("_blank", ~F.col("line").rlike(r"[^\s\p{Z}]")))
-    sections = lines.groupBy(key, "sec").agg(
-        F.max("_tag").alias("tag"),
-        F.array_sort(F.collect_list(F.when(~F.col("_is_tag"), F.struct("ln", "line")))).alias("_ls"),
-        F.count(F.when(~F.col("_is_tag") & ~F.col("_blank"), 1)).alias("_content"),
-    )
-    has_pre = Window.partitionBy(key)
-    sections = sections.withColumn(
-        "_pre", F.max(F.when((F.col("sec") == 0) & (F.col("_content") > 0), 1).otherwise(0)).over(has_pre))
-    sections = sections.filter((F.col("sec") > 0) | (F.col("_content") > 0))
-    return sections.select(
-        key,
-        (F.col("sec") + F.col("_pre")).cast("int").alias("section_no"),
-        "tag",
-        F.array_join(F.transform("_ls", lambda s: s["line"]), " ").alias("text"),
-    )
+    body = F.replace(drop_header_line(F.col("raw_lyrics")), F.lit("\r"), F.lit(""))
+    lines = song_partitions(pages.select(key, body.alias("_body")), [key]).select(key, F.split("_body", "\n").alias("lines"))
+
+    def tag_of(line):
+        trimmed = F.regexp_replace(line, EDGE_SPACE, "")
+        inner = trimmed.substr(F.lit(2), F.char_length(trimmed) - 2)
+        return F.when(trimmed.startswith("[") & trimmed.endswith("]") & (F.char_length(trimmed) >= 2),
+                      F.regexp_replace(F.split(inner, ":", 2).getItem(0), EDGE_SPACE, ""))
+
+    # Places count from 1; the lines before the first tag follow place 0.
+    tags = F.filter(F.transform("lines", lambda line, i: F.struct((i + 1).alias("at"), tag_of(line).alias("tag"))), lambda t: t["tag"].isNotNull())
+    start = F.array(F.struct(F.lit(0).alias("at"), F.lit(None).cast("string").alias("tag")))
+    cut = lines.select(key, "lines", F.concat(start, tags).alias("tags"))
+
+    def section(t, k):
+        stop = F.coalesce(F.get(F.col("tags"), k + 1)["at"], F.size("lines") + 1)
+        return F.struct(t["tag"].alias("tag"), F.array_join(F.slice("lines", t["at"] + 1, stop - t["at"] - 1), " ").alias("text"))
+
+    sections = cut.select(key, F.transform("tags", section).alias("sections"))
+    opening = F.get("sections", F.lit(0))["text"].rlike(r"[^\s\p{Z}]")
+    rows = sections.select(key, opening.alias("opening"), F.posexplode_outer("sections").alias("sec", "s"))
+    return rows.filter((F.col("sec") > 0) | F.col("opening")).select(
+        key, (F.col("sec") + F.col("opening").cast("int")).alias("section_no"), "s.tag", "s.text")
 
 
 def section_sentiment(pages: DataFrame, lexicon: DataFrame, rules: RuleVocabulary,

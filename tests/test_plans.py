@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from songmood.plans import chart_jobs
+from songmood.plans import catalog_jobs, chart_jobs
 from songmood.plans.chart_jobs import chart_songs, page_scores, scored_pages
 from songmood.plans.inputs import Inputs
 
@@ -57,3 +57,9 @@ def test_word_counts_hold_no_table_of_pages_and_words(spark, data_dir, large_tab
     plan = _plan(getattr(chart_jobs, name)(spark, f"{data_dir}/sf0.01"))
     # Pages are grouped for the dedupe and with their chart years, never with their words.
     assert not re.search(r"keys=\[title_key#\d+, artist_key#\d+, (?!year#)", plan)
+
+
+@pytest.mark.parametrize("job", [catalog_jobs.section_sentiment])
+def test_sections_are_cut_without_sorting_lines(spark, data_dir, large_table_planning, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.01"))
+    assert "Window" not in plan and "collect_list" not in plan
