@@ -59,7 +59,8 @@ def test_word_counts_hold_no_table_of_pages_and_words(spark, data_dir, large_tab
     assert not re.search(r"keys=\[title_key#\d+, artist_key#\d+, (?!year#)", plan)
 
 
-@pytest.mark.parametrize("job", [catalog_jobs.section_sentiment, catalog_jobs.section_tag_sentiment])
+@pytest.mark.parametrize("job", [catalog_jobs.section_sentiment, catalog_jobs.section_tag_sentiment,
+                                 chart_jobs.section_sentiment_by_tag_and_year])
 def test_sections_are_cut_without_sorting_lines(spark, data_dir, large_table_planning, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.01"))
     assert "Window" not in plan and "collect_list" not in plan
