@@ -2,8 +2,8 @@
 
 Two pages are as alike as the share of three-word phrases they have in common.
 Distinct texts get MinHash signatures, cut into bands; texts that agree in a
-whole band are compared exactly.  Pages with equal phrases are grouped first,
-so a text that was copied a thousand times is compared once.
+whole band are compared exactly.  Pages with equal phrases have one text id, a
+hash of them, so a text that was copied a thousand times is compared once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from songmood.functions.text import match_key
 from songmood.operators.catalog import with_keys
+from songmood.operators.common import broadcast_if_small
 
 PHRASE_WORDS = 3
 MIN_SIMILARITY = 0.5
@@ -38,16 +39,20 @@ def signature_bands(hashes: Column, bands: int = BANDS, rows: int = ROWS) -> Col
 
 def similar_texts(texts: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """(a, b, similarity) with a < b for the pairs of ``texts`` (text_id, phrases)
-    that are at least ``least`` alike, but for the few that agree in no band."""
-    signed = texts.select("text_id", signature_bands(F.col("phrases")).alias("bands")).checkpoint()
-    banded = signed.select("text_id", "bands", F.posexplode("bands").alias("band", "value"))
-    one, other = banded.withColumnRenamed("text_id", "a"), banded.select(F.col("text_id").alias("b"), F.col("bands").alias("others"), "band", "value")
-    # Texts that agree in several bands meet in the first of them only.
-    equal = F.zip_with("bands", "others", lambda x, y: x == y)
-    met = one.join(other, ["band", "value"]).filter((F.col("a") < F.col("b")) & (F.array_position(equal, True) == F.col("band") + 1))
-    first, second = texts.select(F.col("text_id").alias("a"), F.col("phrases").alias("pa")), texts.select(F.col("text_id").alias("b"), F.col("phrases").alias("pb"))
+    that are at least ``least`` alike, but for the few that agree in no band.
+    Texts may be listed more than once.
+
+    Only ids and single hashes are shuffled to find the pairs; the phrases are
+    then fetched for texts in a pair alone."""
+    signed = texts.select("text_id", signature_bands(F.col("phrases")).alias("bands")).dropDuplicates(["text_id"]).checkpoint()
+    banded = signed.select("text_id", F.posexplode("bands").alias("band", "value"))
+    one, other = (banded.withColumnRenamed("text_id", name) for name in "ab")
+    met = one.join(other, ["band", "value"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct().checkpoint()
+    paired = broadcast_if_small(met.select(F.explode(F.array("a", "b")).alias("text_id")).distinct())
+    needed = texts.join(paired, "text_id", "left_semi").dropDuplicates(["text_id"])
+    first, second = (needed.select(F.col("text_id").alias(name), F.col("phrases").alias(f"p{name}")) for name in "ab")
     shared = F.size(F.array_intersect("pa", "pb"))
-    return (met.select("a", "b").join(first, "a").join(second, "b")
+    return (met.join(first, "a").join(second, "b")
             .select("a", "b", (shared / (F.size("pa") + F.size("pb") - shared)).alias("similarity")).filter(F.col("similarity") >= least))
 
 
@@ -59,12 +64,12 @@ def copied_lyrics(pages: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     found; of those that share only half, about one in seventy is missed.
     """
     split = with_keys(pages).select("lyric_id", "title_key", "artist_key", F.split(match_key(F.col("lyrics")), " ").alias("words"))
-    keyed = split.select("lyric_id", "title_key", "artist_key", phrases(F.col("words")).alias("phrases")).checkpoint().filter(F.size("phrases") > 0)
-    texts = keyed.groupBy("phrases").agg(F.min("lyric_id").alias("text_id")).checkpoint()
-    members = keyed.join(texts, "phrases").select("text_id", "lyric_id", F.struct("title_key", "artist_key").alias("key")).checkpoint()
+    keyed = (split.select("lyric_id", "title_key", "artist_key", phrases(F.col("words")).alias("phrases"))
+             .withColumn("text_id", F.xxhash64("phrases")).checkpoint().filter(F.size("phrases") > 0))
+    members = keyed.select("text_id", "lyric_id", F.struct("title_key", "artist_key").alias("key"))
     same = members.groupBy("text_id").count().filter("count > 1").select(F.col("text_id").alias("a"), F.col("text_id").alias("b"), F.lit(1.0).alias("similarity"))
     ones, others = (members.select(F.col("text_id").alias(t), F.struct("lyric_id", "key").alias(f"page_{t}")) for t in "ab")
-    pairs = (similar_texts(texts, least).union(same).join(ones, "a").join(others, "b")
+    pairs = (similar_texts(keyed.select("text_id", "phrases"), least).union(same).join(ones, "a").join(others, "b")
              .filter((F.col("a") != F.col("b")) | (F.col("page_a.lyric_id") < F.col("page_b.lyric_id"))))
     return pairs.select(
         F.least("page_a.lyric_id", "page_b.lyric_id").alias("lyric_id"), F.greatest("page_a.lyric_id", "page_b.lyric_id").alias("other_lyric_id"), "similarity",

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from songmood.operators.copies import copied_lyrics
+from songmood.operators.copies import copied_lyrics, similar_texts
 
 
 def grams(text):
@@ -45,3 +45,9 @@ def test_copies_match_all_pairs(spark, pages):
 
 def test_no_pages(spark):
     assert copied_lyrics(spark.createDataFrame([], "lyric_id long, title string, artist string, lyrics string")).count() == 0
+
+
+def test_texts_listed_twice_are_paired_once(spark):
+    texts = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [7, 8]), (2, [1, 2, 3, 4, 5]), (1, [1, 2, 3, 4])],
+                                  "text_id long, phrases array<long>")
+    assert [tuple(r) for r in similar_texts(texts).collect()] == [(1, 2, 0.8)]
