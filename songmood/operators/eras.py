@@ -11,7 +11,6 @@ from __future__ import annotations
 from fractions import Fraction
 from itertools import accumulate
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +52,14 @@ def sentiment_eras(songs: DataFrame) -> DataFrame:
     years = usable.select("year", c.alias("c"), series).groupBy("series.scope", "series.name", "year").agg(
         F.count("*").alias("n"), F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("q"))
 
-    def eras(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("year", ignore_index=True)
+    @F.udf("array<struct<first_year string, last_year string, n_songs long, avg_compound double>>")
+    def eras(rows):
         found = []
-        for a, b in split_years(rows.n.tolist(), rows.s.tolist(), rows.q.tolist()):
-            n = int(rows.n[a:b].sum())
-            found.append((rows.scope[0], rows.name_[0], rows.year[a], rows.year[b - 1], n, int(rows.s[a:b].sum()) / n / 1e4))
-        return pd.DataFrame(found, columns=["scope", "name", "first_year", "last_year", "n_songs", "avg_compound"])
+        for a, b in split_years(*([r[k] for r in rows] for k in "nsq")):
+            n = sum(r["n"] for r in rows[a:b])
+            found.append((rows[a]["year"], rows[b - 1]["year"], n, sum(r["s"] for r in rows[a:b]) / n / 1e4))
+        return found
 
-    return years.withColumnRenamed("name", "name_").groupBy("scope", "name_").applyInPandas(
-        eras, "scope string, name string, first_year string, last_year string, n_songs long, avg_compound double")
+    # Most artists have a year or two, so series pass through Python in batches, a row each.
+    series = years.groupBy("scope", "name").agg(F.sort_array(F.collect_list(F.struct("year", "n", "s", "q"))).alias("years"))
+    return series.select("scope", "name", eras("years").alias("eras")).select("scope", "name", F.inline_outer("eras"))

@@ -64,3 +64,7 @@ def test_word_counts_hold_no_table_of_pages_and_words(spark, data_dir, large_tab
 def test_sections_are_cut_without_sorting_lines(spark, data_dir, large_table_planning, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.01"))
     assert "Window" not in plan and "collect_list" not in plan
+
+
+def test_eras_need_no_python_call_for_each_artist(spark, data_dir, large_table_planning):
+    assert "FlatMapGroupsInPandas" not in _plan(chart_jobs.sentiment_eras(spark, f"{data_dir}/sf0.01"))
