@@ -53,8 +53,9 @@ def clean_text(raw: Column) -> Column:
     return strip_section_tags(flatten_lines(drop_header_line(raw)))
 
 
-# Runs of white space, the complement of a word.
-SPACE_RUN = r"[\s\p{Z}\x0B\x1C-\x1F\x85]+"
+# Runs of white space, the complement of a word.  The ranges hold all white
+# space; a letter outside them is told by these alone, without the longer test.
+SPACE_RUN = r"[\x00-\x20\x7F-\x{3000}&&[\s\p{Z}\x0B\x1C-\x1F\x85]]+"
 
 
 def words(c: Column) -> Column:

@@ -118,26 +118,17 @@ def compound_of(s: Column) -> Column:
     return s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA))
 
 
-def _shifted(arr: Column, n: Column, d: int) -> Column:
-    """``arr`` shifted by ``d`` places (d > 0: element k is arr[k-d]; d < 0:
-    arr[k-d]), padded with nulls, same length ``n``."""
-    pad = F.array_repeat(F.lit(None).cast("string"), abs(d))
-    if d > 0:
-        return F.slice(F.concat(pad, arr), 1, n)
-    return F.slice(F.concat(arr, pad), 1 - d, n)
-
-
 def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
     """Per song: tokens, caps differential, first 'but', emphasis; then one
     row per token with its neighbours at distance 1-3 before and 1-2 after.
 
-    The neighbour arrays are shifted copies of the token array zipped
-    together, so no per-element lambda runs.  A song without tokens (or with
-    null text) keeps one row with a null token, so that its scores can be
-    produced without joining back to the songs.
+    The neighbours are read from the song's token arrays by place, which costs
+    nothing for the tokens that the lexicon lacks, as these go before theirs are
+    asked for.  A song without tokens (or with null text) keeps one row with a
+    null token, so that its scores can be produced without joining back to the
+    songs.
     """
-    toks, n = F.col("tok"), F.size(F.col("tok"))
-    n_upper = F.size(F.filter(toks, is_upper))
+    toks = F.col("_toks")
     stripped = df.select(
         *key,
         strip_edge_marks(F.col(text)).alias("_s"),
@@ -145,26 +136,20 @@ def _song_context(df: DataFrame, key: list[str], text: str) -> DataFrame:
         F.col(text).isNull().alias("_null"),
     )
     per_song = stripped.select(
-        *key,
-        split_on_space(F.col("_s")).alias("tok"),
-        split_on_space(F.lower(F.col("_s"))).alias("_l0"),
-        "_e", "_null",
+        *key, "_e", "_null",
+        split_on_space(F.col("_s")).alias("_toks"),
+        split_on_space(F.lower(F.col("_s"))).alias("_lows"),
     ).select(
-        *key, "tok", "_l0", "_e", "_null",
-        ((n_upper > 0) & (n_upper < n)).alias("cap_diff"),
-        n.alias("_n"),
-        F.coalesce(F.array_position(F.col("_l0"), BUT).cast("int"), F.lit(0)).alias("but_i"),
-        _shifted(toks, n, 1).alias("p1"), _shifted(toks, n, 2).alias("p2"), _shifted(toks, n, 3).alias("p3"),
-        _shifted(toks, n, -1).alias("n1"), _shifted(toks, n, -2).alias("n2"),
-        _shifted(F.col("_l0"), n, 1).alias("_l1"), _shifted(F.col("_l0"), n, 2).alias("_l2"),
-        _shifted(F.col("_l0"), n, 3).alias("_l3"), _shifted(F.col("_l0"), n, -1).alias("_ln1"),
+        *key, "_e", "_null", "_toks", "_lows", F.size(toks).alias("_n"),
+        (F.exists(toks, is_upper) & F.exists(toks, lambda t: ~is_upper(t))).alias("cap_diff"),
+        F.coalesce(F.array_position("_lows", BUT).cast("int"), F.lit(0)).alias("but_i"),
     )
-    fields = ("tok", "_l0", "p1", "p2", "p3", "n1", "n2", "_l1", "_l2", "_l3", "_ln1")
-    zipped = F.arrays_zip(*[F.col(c) for c in fields])
-    rows = per_song.select(*key, "_e", "_null", "_n", "cap_diff", "but_i", F.posexplode_outer(zipped).alias("_k", "z"))
+    rows = per_song.select("*", F.posexplode_outer("_toks").alias("_k", "tok"))
+    near = lambda words, d: F.get(words, F.col("_k") + d)
     return rows.select(
-        *key, "_e", "_null", "_n", "cap_diff", "but_i", (F.col("_k") + 1).cast("int").alias("i"),
-        *[F.col(f"z.{c}").alias(c) for c in fields],
+        *key, "_e", "_null", "_n", "cap_diff", "but_i", (F.col("_k") + 1).cast("int").alias("i"), "tok",
+        near("_lows", 0).alias("_l0"), *(near("_toks", -d).alias(f"p{d}") for d in (1, 2, 3)), *(near("_toks", d).alias(f"n{d}") for d in (1, 2)),
+        *(near("_lows", -d).alias(f"_l{d}") for d in (1, 2, 3)), near("_lows", 1).alias("_ln1"),
     )
 
 

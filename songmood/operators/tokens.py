@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmood.functions.text import words
+from songmood.functions.text import SPACE_RUN, words
 from songmood.operators.common import broadcast_if_small
 
 # Punctuation marks that may be stripped from one edge of a word before it is
@@ -33,7 +33,6 @@ _MARKS = rf"(?:{_marks_alternation()})"
 _EDGE_MARK_WORD = rf"(?<![^{_SPACE}])(?:{_CORE}{_MARKS}|{_MARKS}{_CORE})(?![^{_SPACE}])"
 # The same, plus a word of one character, which is removed.
 _TOKEN_REWRITE = rf"(?<![^{_SPACE}])(?:{_CORE}{_MARKS}|{_MARKS}{_CORE}|[^{_SPACE}])(?![^{_SPACE}])"
-SPACE_RUN = rf"[{_SPACE}]+"
 
 
 def strip_edge_marks(text: Column) -> Column:

@@ -59,6 +59,11 @@ def test_word_counts_hold_no_table_of_pages_and_words(spark, data_dir, large_tab
     assert not re.search(r"keys=\[title_key#\d+, artist_key#\d+, (?!year#)", plan)
 
 
+def test_neighbours_are_read_by_place(spark, data_dir, large_table_planning):
+    # No copy of the token array for each neighbour.
+    assert "arrays_zip" not in _plan(page_scores(Inputs(spark, f"{data_dir}/sf0.01")))
+
+
 @pytest.mark.parametrize("job", [catalog_jobs.section_sentiment, catalog_jobs.section_tag_sentiment,
                                  chart_jobs.section_sentiment_by_tag_and_year])
 def test_sections_are_cut_without_sorting_lines(spark, data_dir, large_table_planning, job):

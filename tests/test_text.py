@@ -35,6 +35,12 @@ def test_words_split_on_unicode_space(spark):
     assert _one(spark, words, ["", "   "]) == [[], []]
 
 
+def test_every_white_space_character_parts_words(spark):
+    spaces = [chr(c) for c in range(0x10000) if chr(c).isspace()]
+    others = ["\x00", "\x7f", "\xad", "\u200b", "\u2060", "\ufeff", "\U0001f3b5"]
+    assert _one(spark, words, [f"a{c}b" for c in spaces + others]) == [["a", "b"]] * len(spaces) + [[f"a{c}b"] for c in others]
+
+
 def test_match_key(spark):
     got = _one(spark, match_key, ["Salt, Smoke ", "salt  smoke", "Béa Lune feat. Kit", None])
     assert got == ["salt smoke", "salt smoke", "béa lune feat kit", None]
