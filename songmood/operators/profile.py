@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from songmood.functions.numeric import scaled_long
 from songmood.functions.text import drop_header_line, words
-from songmood.operators.sentiment import RuleVocabulary, score_texts, score_words, song_partitions
+from songmood.operators.sentiment import RuleVocabulary, score_texts, score_words, song_partitions, text_partitions
 from songmood.operators.tokens import split_words
 
 # Leading or trailing white space, Unicode separators included.
@@ -62,7 +62,7 @@ def section_rows(pages: DataFrame, key: str = "lyric_id") -> DataFrame:
     section runs from its tag line to the next one.
     """
     body = F.replace(drop_header_line(F.col("raw_lyrics")), F.lit("\r"), F.lit(""))
-    lines = song_partitions(pages.select(key, body.alias("_body")), [key]).select(key, F.split("_body", "\n").alias("lines"))
+    lines = song_partitions(pages.select(key, body.alias("_body")), [key], text_partitions(pages, "raw_lyrics")).select(key, F.split("_body", "\n").alias("lines"))
 
     def tag_of(line):
         trimmed = F.regexp_replace(line, EDGE_SPACE, "")

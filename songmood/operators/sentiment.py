@@ -43,6 +43,9 @@ QUESTION_CAP_VALUE = 0.96
 BUT_BEFORE = 0.5
 BUT_AFTER = 1.5
 
+# Text that one task scores at most; the task holds a row for each known word of it.
+PARTITION_BYTES = 4 << 20
+
 # Case-sensitive words of the hard-wired 'never so/this' and 'at/very least' patterns.
 NEVER = "never"
 SO_THIS = ("so", "this")
@@ -306,16 +309,22 @@ def _but_factor() -> Column:
             .when(i > b, F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
 
 
-def song_partitions(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition songs by ``keys`` into ``spark.sql.shuffle.partitions``
-    partitions.
+def text_partitions(df: DataFrame, text: str) -> int:
+    """How many partitions to score the texts in: ``spark.sql.shuffle.partitions``,
+    or more if they would each get over ``PARTITION_BYTES`` of text."""
+    total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PARTITION_BYTES))
+
+
+def song_partitions(df: DataFrame, keys: list[str], n: int | None = None) -> DataFrame:
+    """Hash-partition songs by ``keys`` into ``n`` partitions, by default
+    ``spark.sql.shuffle.partitions``.
 
     Scoring costs CPU per character, not per shuffled byte, so the count is
     fixed rather than left to adaptive coalescing, which would pack a small
     but expensive input into a few tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
+    return df.repartition(n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _token_rows(df, lexicon, rules, keys, text, partition, known_only) -> DataFrame:

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from songmood.operators import sentiment
+from songmood.operators.profile import section_rows
 from songmood.plans import catalog_jobs, chart_jobs
 from songmood.plans.chart_jobs import chart_songs, page_scores, scored_pages
 from songmood.plans.inputs import Inputs
@@ -64,6 +66,14 @@ def test_neighbours_are_read_by_place(spark, data_dir, large_table_planning):
     assert "arrays_zip" not in _plan(page_scores(Inputs(spark, f"{data_dir}/sf0.01")))
 
 
+def test_longer_texts_are_cut_into_sections_in_more_tasks(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, "Song Lyrics\n[Verse]\n" + "good day " * 100) for i in range(40)], "lyric_id long, raw_lyrics string")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert section_rows(pages).rdd.getNumPartitions() == least
+    monkeypatch.setattr(sentiment, "PARTITION_BYTES", 40 * 920 // (3 * least))
+    assert section_rows(pages).rdd.getNumPartitions() >= 3 * least
+
+
 @pytest.mark.parametrize("job", [catalog_jobs.section_sentiment, catalog_jobs.section_tag_sentiment,
                                  chart_jobs.section_sentiment_by_tag_and_year])
 def test_sections_are_cut_without_sorting_lines(spark, data_dir, large_table_planning, job):
