@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmood.llm.words import SLICE_BYTES, Words, arrow_rows, mix, shard_of, sharded, unpacked, window_hashes, word_hashes, words_of
+from songmood.llm.words import SLICE_BYTES, Words, arrow_rows, mix, release_memory, shard_of, sharded, unpacked, window_hashes, word_hashes, words_of
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8
@@ -130,6 +130,7 @@ def _as_rows(runs: pa.RecordBatch, hashed: pa.RecordBatch, beaten: pa.RecordBatc
 
 def _compare_windows(window: int):
     def compare(table: pa.Table) -> pa.Table:
+        release_memory()
         settled = {k: unpacked(table, f"beaten_{k}", t) for k, t in (("doc", np.int64), ("text_key", np.int64), ("start", np.int32), ("stop", np.int32))}
         anchor = unpacked(table, "anchor", np.uint64)
         length = unpacked(table, "length", np.int32).astype(np.int64)
@@ -192,6 +193,7 @@ def without_spans(text: Column, spans: Column) -> Column:
                 n_removed[-1] = len(words) - len(kept)
                 text = b" ".join(kept).decode()
             out.append(text)
+        release_memory()
         return pa.StructArray.from_arrays(
             [pa.array(out, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
             ["text", "n_words", "n_removed"])

@@ -42,6 +42,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), self.per_text)
 
 
+def release_memory() -> None:
+    """Return what freed columns held to the system. Spark keeps its Python
+    workers for later tasks, and each would hold on to it meanwhile."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts with at most ``limit``
     bytes, or of one longer text. Nulls are empty texts."""
@@ -54,6 +60,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
         row = stop
+    del column, offsets, data
+    release_memory()
 
 
 def words_of(texts: pa.Array, lower: bool = False, limit: int = SLICE_BYTES) -> Iterator[Words]:
