@@ -1,9 +1,9 @@
 """Similarity search for songs whose exact title and artist have no lyrics page.
 
 Two texts are alike by the share of three-character substrings they have in
-common.  Distinct names are compared, not songs: similar titles and similar
-artists are found first, and only pages that have both are looked up, so an
-artist with very many songs adds no candidates.
+common.  Similar artists are found first, among their distinct names.  Titles
+are compared only within them, and only those that share a rare substring, so
+neither a common word nor an artist with very many songs adds many candidates.
 """
 
 from __future__ import annotations
@@ -24,30 +24,45 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda i: F.substring(text, i, F.lit(3))))
 
 
-def similar_names(wanted: DataFrame, known: DataFrame, name: str, least: float = MIN_SIMILARITY) -> DataFrame:
-    """(name, found, likeness) for all pairs of distinct texts that are at least
-    ``least`` alike.
-
-    Two such texts share one of their rarest substrings: of n, all but
-    ``least`` x n of the most frequent, plus one.  So only these are joined."""
-    both = (wanted.select(name, F.lit(True).alias("asks")).union(known.select(name, F.lit(False))).distinct()
-            .withColumn("grams", trigrams(F.col(name))))
-    single = both.select(name, "asks", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
-    uses = broadcast_if_small(single.groupBy("gram").agg(F.count("*").alias("uses")))
-    ranked = (single.join(uses, "gram").groupBy(name, "asks", "n")
-              .agg(F.array_sort(F.collect_list(F.struct("uses", "gram"))).alias("ranked")))
+def rare_grams(names: DataFrame, name: str, least: float) -> DataFrame:
+    """(name, n, grams, place, gram) for each distinct text: its ``n`` substrings as
+    numbers, and a row for each of the rarest ones with its ``place`` among them.
+
+    Two texts that are at least ``least`` alike share one of their rarest
+    substrings: of n, all but ``least`` x n of the most frequent, plus one."""
+    single = names.select(name).distinct().withColumn("grams", trigrams(F.col(name))).select(name, F.explode("grams").alias("text"))
+    uses = single.groupBy("text").agg(F.count("*").alias("uses")).withColumn("gram", F.monotonically_increasing_id()).checkpoint()
+    ranked = (single.join(broadcast_if_small(uses), "text").groupBy(name)
+              .agg(F.array_sort(F.collect_list(F.struct("uses", "gram")))["gram"].alias("grams")).withColumn("n", F.size("grams")))
     # The small amount keeps a product such as 0.6 x 35 from rounding up.
     needed = F.ceil(F.col("n") * F.lit(least) - F.lit(1e-6)).cast("int")
-    rare = ranked.select(name, "asks", "n", F.col("ranked.gram").alias("grams"),
-                         F.explode(F.slice("ranked.gram", F.lit(1), F.col("n") - needed + 1)).alias("gram"))
-    asked = rare.filter("asks").drop("asks")
-    found = rare.filter(~F.col("asks")).select(F.col(name).alias("found"), F.col("n").alias("m"), F.col("grams").alias("others"), "gram")
-    # Equal counts of substrings are not needed, but one text can't have far more than the other.
-    near = (F.least("n", "m") >= F.greatest("n", "m") * F.lit(least) - F.lit(1e-6))
+    return ranked.select(name, "n", "grams", F.posexplode(F.slice("grams", F.lit(1), F.col("n") - needed + 1)).alias("place", "gram"))
+
+
+def alike(asked: DataFrame, known: DataFrame, on: list[str], least: float) -> DataFrame:
+    """Rows of ``asked`` and ``known``, both with the columns of ``rare_grams``,
+    that are equal in ``on`` and at least ``least`` alike, with their ``likeness``.
+    A pair comes once for each rare substring that it shares.
+
+    Comparing costs far more than the few bytes shuffled tell, so the number of
+    tasks is fixed."""
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    other = known.withColumnsRenamed({"n": "m", "grams": "others", "place": "other_place"})
+    pairs = asked.repartition(tasks, *on, "gram").join(other.repartition(tasks, *on, "gram"), [*on, "gram"])
+    # If this is the first substring that they share, only later ones can follow.
+    most = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("other_place"))
     shared = F.size(F.array_intersect("grams", "others"))
-    return (asked.join(found, "gram").filter(near)
-            .select(name, "found", (shared / (F.col("n") + F.col("m") - shared)).alias("likeness"))
-            .filter(F.col("likeness") >= least).distinct())
+    return (pairs.filter(most >= (F.col("n") + F.col("m")) * F.lit(least / (1 + least)) - F.lit(1e-6))
+            .withColumn("likeness", shared / (F.col("n") + F.col("m") - shared)).filter(F.col("likeness") >= least)
+            .drop("gram", "n", "m", "grams", "others", "place", "other_place"))
+
+
+def similar_names(wanted: DataFrame, known: DataFrame, name: str, least: float = MIN_SIMILARITY) -> DataFrame:
+    """(name, found, likeness) for all pairs of distinct texts that are at least
+    ``least`` alike."""
+    grams = rare_grams(wanted.select(name).union(known.select(name)), name, least).checkpoint()
+    asked, found = (grams.join(df.select(name).distinct(), name, "left_semi") for df in (wanted, known))
+    return alike(asked, found.withColumnRenamed(name, "found"), [], least).distinct()
 
 
 def similar_pages(songs: DataFrame, pages: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
@@ -56,10 +71,11 @@ def similar_pages(songs: DataFrame, pages: DataFrame, least: float = MIN_SIMILAR
     artist are both most alike, or nulls if none is ``least`` alike."""
     missing = songs.groupBy(*KEYS).agg(F.count("*").alias("chart_rows")).join(pages.select(*KEYS), KEYS, "left_anti").checkpoint()
     usable = pages.filter(has_text(F.col("raw_lyrics"))).select(*KEYS, "lyric_id").checkpoint()
-    titles, artists = (similar_names(missing, usable, key, least).select(
-        key, F.col("found").alias(f"found_{key}"), F.col("likeness").alias(f"like_{key}")) for key in KEYS)
-    names = usable.select(*(F.col(key).alias(f"found_{key}") for key in KEYS), "lyric_id")
-    hits = (missing.join(artists, "artist_key").join(titles, "title_key").join(names, [f"found_{key}" for key in KEYS])
-            .select(*KEYS, F.least(*(f"like_{key}" for key in KEYS)).alias("similarity"), "lyric_id"))
-    best = hits.groupBy(*KEYS).agg(F.max(F.struct("similarity", (-F.col("lyric_id")).alias("last"))).alias("b"))
+    artists = similar_names(missing, usable, "artist_key", least).withColumnRenamed("likeness", "like_artist").checkpoint()
+    asked = missing.select(*KEYS).join(artists, "artist_key")
+    known = usable.withColumnRenamed("artist_key", "found").join(artists.select("found").distinct(), "found", "left_semi")
+    titles = rare_grams(asked.select("title_key").union(known.select("title_key")), "title_key", least).checkpoint()
+    hits = alike(asked.join(titles, "title_key"), known.join(titles, "title_key").drop("title_key"), ["found"], least)
+    best = (hits.withColumn("similarity", F.least("likeness", "like_artist")).groupBy(*KEYS)
+            .agg(F.max(F.struct("similarity", (-F.col("lyric_id")).alias("last"))).alias("b")))
     return missing.join(best, KEYS, "left").select(*KEYS, "chart_rows", (-F.col("b.last")).alias("lyric_id"), "b.similarity")
