@@ -63,9 +63,9 @@ class RuleVocabulary:
 
     ``words`` has the single words: ``token``, its ``weight`` if it is a booster
     (positive) or dampener (negative), and ``negator``.  ``phrases`` has the
-    longer terms by their first word, ``token``: a list ``starts`` of each
-    ``phrase``, the valence ``idiom`` that replaces the word's own, and
-    ``modifier`` for a booster or dampener of several words.
+    longer terms by their first word, ``token``: ``starts`` has the phrases in one
+    text, ``listed``, and by phrase the valence ``idiom`` that replaces the
+    word's own, and ``modifier`` for a booster or dampener of several words.
     """
 
     words: DataFrame
@@ -83,7 +83,9 @@ class RuleVocabulary:
         longer = (terms.filter(F.col("term").contains(" ")).groupBy(F.col("term").alias("phrase"))
                   .agg(F.max(F.when(idiom, weight)).alias("idiom"), F.max(modifier).alias("modifier")))
         first = F.lower(F.substring_index("phrase", " ", 1))
-        return cls(single, longer.groupBy(first.alias("token")).agg(F.collect_list(F.struct("phrase", "idiom", "modifier")).alias("starts")))
+        listed = F.concat(F.lit("\n"), F.array_join(F.collect_list("phrase"), "\n"), F.lit("\n"))
+        by_phrase = F.map_from_entries(F.collect_list(F.struct("phrase", F.struct("idiom", "modifier"))))
+        return cls(single, longer.groupBy(first.alias("token")).agg(F.struct(listed.alias("listed"), by_phrase.alias("by_phrase")).alias("starts")))
 
     def known(self, lexicon: DataFrame) -> DataFrame:
         """(token, valence, weight, negator, starts) of all words that the lexicon
@@ -246,10 +248,11 @@ MODIFIER_PLACES = (("p3", "p2"), ("p2", "p1"))
 
 def _phrase_at(place: tuple[str, ...]) -> Column:
     """The rules' entry for the phrase that stands at ``place``, or null.  Few
-    words start a phrase, so most tokens end with the first test."""
+    words start a phrase, so most tokens end with the first test; of a word that
+    starts many, a text search rules out nearly all without a look at each."""
     starts = F.col("_s0" if place[0] == "tok" else f"_s{place[0][1]}")
     phrase = F.concat(*[part for name in place for part in (F.lit(" "), F.col(name))][1:])
-    return F.when(starts.isNotNull(), F.get(F.filter(starts, lambda x: x["phrase"] == phrase), 0))
+    return F.when(starts["listed"].contains(F.concat(F.lit("\n"), phrase, F.lit("\n"))), starts["by_phrase"][phrase])
 
 
 def token_valence(

@@ -93,7 +93,10 @@ def count_terms(df: DataFrame, terms: DataFrame, key: str = "lyric_id", text: st
     Texts without any are left out."""
     terms = terms.select("term").distinct()
     longest = terms.agg(F.max(F.size(F.split("term", " ")))).first()[0] or 1
-    here = F.transform("t", lambda _, i: F.array(*(
-        F.when(i + n <= F.size("t"), F.array_join(F.slice("t", i + 1, n), " ")) for n in range(1, longest + 1))))
-    found = df.select(key, lower_token_array(F.col(text)).alias("t")).select(key, F.explode(F.flatten(here)).alias("term"))
+    # The outer forms keep Spark from splitting each text once more to test for tokens.
+    # What starts at a token, word by word; null where the text ends before.
+    words = [F.get("t", F.col("k") + n) for n in range(longest)]
+    here = F.array(*(F.concat(words[0], *(part for w in words[1:n] for part in (F.lit(" "), w))) for n in range(1, longest + 1)))
+    tokens = df.select(key, lower_token_array(F.col(text)).alias("t")).select(key, "t", F.posexplode_outer("t").alias("k", "token"))
+    found = tokens.select(key, F.explode_outer(here).alias("term"))
     return found.join(broadcast_if_small(terms), "term").groupBy(key).agg(F.count("*").alias("places"))

@@ -57,3 +57,15 @@ def test_terms_count_wherever_they_stand(spark):
     terms = spark.createDataFrame([("zulo",), ("cold zulo",), ("Cold",)], "term string")
     assert rows(count_terms(texts, terms)) == [(1, 3)]
     assert rows(count_terms(texts, terms.limit(0))) == []
+    # Each text is split once, and no function runs for each token by itself.
+    plan = count_terms(texts, terms)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and "lambda" not in plan
+
+
+def test_a_word_that_starts_many_phrases(spark):
+    made_up = [(f"stay zu{i}lo", "idiom", 1.0) for i in range(50)] + [("stay cold", "idiom", -3.0)]
+    rules = RuleVocabulary.from_table(spark.createDataFrame(made_up, SCHEMAS["rule_terms"]))
+    assert rules.phrases.select("starts.listed").first().listed.count("\n") == 52
+    lexicon = spark.createDataFrame([("good", 2.0), ("stay", 1.0)], "token string, valence double")
+    texts = spark.createDataFrame([(1, "we all did stay cold"), (2, "we all did stay colder"), (3, "we all did stay zu7lo")], "lyric_id long, lyrics string")
+    assert [c for _, c in rows(score_texts(texts, lexicon, rules).select("lyric_id", "sentiment_compound"))] == [-0.6124, 0.25, 0.25]
