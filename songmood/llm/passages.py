@@ -130,7 +130,11 @@ def _as_rows(runs: pa.RecordBatch, hashed: pa.RecordBatch, beaten: pa.RecordBatc
 
 def _compare_windows(window: int):
     def compare(table: pa.Table) -> pa.Table:
+        found = beaten_spans(table)
         release_memory()
+        return found
+
+    def beaten_spans(table: pa.Table) -> pa.Table:
         settled = {k: unpacked(table, f"beaten_{k}", t) for k, t in (("doc", np.int64), ("text_key", np.int64), ("start", np.int32), ("stop", np.int32))}
         anchor = unpacked(table, "anchor", np.uint64)
         length = unpacked(table, "length", np.int32).astype(np.int64)

@@ -7,6 +7,8 @@ the slice size (or its one longest text), never the partition.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -43,9 +45,13 @@ class Words(NamedTuple):
 
 
 def release_memory() -> None:
-    """Return what freed columns held to the system. Spark keeps its Python
-    workers for later tasks, and each would hold on to it meanwhile."""
+    """Return what freed columns and arrays held to the system. Spark keeps its
+    Python workers for later tasks, and each would hold on to it meanwhile."""
     pa.default_memory_pool().release_unused()
+    # Arrays lie in the C library's memory, which keeps free parts until asked for them.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
