@@ -199,14 +199,15 @@ def _rule_valence(t: DataFrame) -> DataFrame:
     t = t.select(*t.columns, *[(~F.col("_skip") & p[d].isNotNull() & F.col(f"in{d}").isNull()).alias(f"_open{d}")
                                for d in (1, 2, 3)])
     open_ = {d: F.col(f"_open{d}") for d in (1, 2, 3)}
+    begun = open_[3] & F.coalesce("_s0", "_s1", "_s2", "_s3").isNotNull()
     facts = [
         *[F.when(open_[d], F.col(f"_b{d}")).alias(f"_w{d}") for d in (1, 2, 3)],
         *[F.when(open_[d] & F.col(f"_b{d}").isNotNull(), cap & is_upper(p[d])).alias(f"_up{d}") for d in (1, 2, 3)],
         *[F.when(open_[d], F.coalesce(f"_n{d}", F.lit(False)) | low[d].contains("n't")).alias(f"_neg{d}") for d in (1, 2, 3)],
         F.when(open_[2] & never2, F.lit(1.5)).alias("_never2"),
         F.when(open_[3] & never3, F.lit(1.25)).alias("_never3"),
-        F.when(open_[3], F.coalesce(*(_phrase_at(place)["idiom"] for place in IDIOM_PLACES))).alias("_idiom"),
-        F.when(open_[3], F.coalesce(*(F.when(_phrase_at(place)["modifier"], F.lit(True)) for place in MODIFIER_PLACES))).alias("_phrase"),
+        F.when(begun, F.get(F.filter(_phrases_at(IDIOM_PLACES), lambda x: x["idiom"].isNotNull()), F.lit(0))["idiom"]).alias("_idiom"),
+        F.when(begun, F.exists(_phrases_at(MODIFIER_PLACES), lambda x: x["modifier"])).alias("_phrase"),
         (open_[1] & (low[1] == LEAST)
          & F.when(p[2].isNotNull(), ~low[2].isin(*LEAST_EXCEPTIONS)).otherwise(F.lit(True))).alias("_least"),
         (~F.col("_skip") & cap & is_upper(tok)).alias("_up0"),
@@ -255,6 +256,15 @@ def _phrase_at(place: tuple[str, ...]) -> Column:
     return F.when(starts["listed"].contains(F.concat(F.lit("\n"), phrase, F.lit("\n"))), starts["by_phrase"][phrase])
 
 
+def _phrases_at(places: tuple[tuple[str, ...], ...]) -> Column:
+    """The entries at ``places``, null where no phrase stands.
+
+    Searching them with array functions also ends the Java method that Spark
+    generates for the steps before; one method for all steps is over 8,000
+    bytes, which the JVM never compiles."""
+    return F.array(*map(_phrase_at, places))
+
+
 def token_valence(
     df: DataFrame,
     lexicon: DataFrame,

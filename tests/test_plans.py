@@ -83,3 +83,11 @@ def test_sections_are_cut_without_sorting_lines(spark, data_dir, large_table_pla
 
 def test_eras_need_no_python_call_for_each_artist(spark, data_dir, large_table_planning):
     assert "FlatMapGroupsInPandas" not in _plan(chart_jobs.sentiment_eras(spark, f"{data_dir}/sf0.01"))
+
+
+@pytest.mark.parametrize("job", [lambda spark, root: page_scores(Inputs(spark, root)), catalog_jobs.score_songs,
+                                 catalog_jobs.section_sentiment])
+def test_scoring_is_generated_in_methods_that_the_jvm_compiles(spark, data_dir, large_table_planning, capsys, job):
+    job(spark, f"{data_dir}/sf0.01").explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
