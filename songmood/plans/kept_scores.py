@@ -36,11 +36,16 @@ class KeptScores:
         before = self.words.read().select("token", F.col("valence").alias("old"))
         changed = lexicon.select("token", "valence").join(before, "token", "full").filter(
             ~F.col("valence").eqNullSafe(F.col("old"))).select("token", "valence").checkpoint()
-        affected = (pages.select("lyric_id", F.explode(F.array_distinct(lower_token_array(F.col("lyrics")))).alias("token"))
-                    .join(broadcast_if_small(changed.select("token")), "token").groupBy("lyric_id").agg(F.count("*").alias("changed_words")))
         held = self.scores.read().select("lyric_id", F.col("sentiment_compound").alias("old_compound"), F.lit(True).alias("held"))
-        due = (pages.select("lyric_id", "lyrics").join(affected, "lyric_id", "left").join(held, "lyric_id", "left")
-               .filter("changed_words is not null or held is null").checkpoint())
+        if held.isEmpty():
+            # All pages are due, whatever their words.
+            due = pages.select("lyric_id", "lyrics", F.lit(None).cast("long").alias("changed_words"),
+                               F.lit(None).cast("double").alias("old_compound"), F.lit(False).alias("held"))
+        else:
+            affected = (pages.select("lyric_id", F.explode(F.array_distinct(lower_token_array(F.col("lyrics")))).alias("token"))
+                        .join(broadcast_if_small(changed.select("token")), "token").groupBy("lyric_id").agg(F.count("*").alias("changed_words")))
+            due = (pages.select("lyric_id", "lyrics").join(affected, "lyric_id", "left").join(held, "lyric_id", "left")
+                   .filter("changed_words is not null or held is null").checkpoint())
         scored = score_texts(due, lexicon, rules).checkpoint()
         self.scores.merge(scored)
         self.words.merge(changed)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from songmood.operators.sentiment import SCORE_COLUMNS, RuleVocabulary, score_texts
 from songmood.operators.tokens import count_terms
+from songmood.plans import kept_scores
 from songmood.plans.catalog_jobs import clean_lyrics
 from songmood.plans.inputs import Inputs
 from songmood.plans.kept_scores import KeptScores
@@ -32,6 +33,15 @@ def test_only_pages_with_a_changed_word_are_scored_again(spark, tmp_out):
     assert rows(again.update(pages, revised, rules)) == []
 
 
+def test_first_scores_need_no_search_for_changed_words(spark, tmp_out, monkeypatch):
+    rules = RuleVocabulary.from_table(spark.createDataFrame([("very", "booster", 0.293)], SCHEMAS["rule_terms"]))
+    pages = spark.createDataFrame([(1, "good day"), (2, None)], "lyric_id long, lyrics string")
+    monkeypatch.setattr(kept_scores, "lower_token_array", None)
+    kept = KeptScores(spark, tmp_out)
+    assert rows(kept.update(pages, spark.createDataFrame([("good", 2.0)], "token string, valence double"), rules)) == []
+    assert [r.lyric_id for r in kept.scores.read().orderBy("lyric_id").collect()] == [1, 2]
+
+
 def test_late_pages_split_versions(spark, tmp_out):
     """Made-up pages of two songs; each file is a micro-batch, in a new run."""
     spark.createDataFrame([(1, "good", 2.0, 0.1, None), (2, "bad", -2.5, 0.1, None)], SCHEMAS["valence_lexicon"]).write.parquet(f"{tmp_out}/valence_lexicon.parquet")
